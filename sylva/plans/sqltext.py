@@ -68,3 +68,63 @@ binned AS (SELECT id, label, site_id, {BINNED_EXPR} AS features FROM samples, bi
 tagged AS (SELECT *, {unit_draw_sql('id')} AS u FROM binned),
 train AS (SELECT * FROM tagged WHERE u < 0.6),
 test AS (SELECT * FROM tagged WHERE u >= 0.6)"""
+
+
+# Validity of raw CSV lines and the numbered samples of the valid ones.
+CSV_CHECKED_CTES = r"""csv_fields AS (
+  SELECT line_id, file_name, line_no, line,
+         string_split(regexp_replace(line, '\r\z', ''), ',') AS fields
+  FROM plot_lines),
+csv_ints AS (
+  SELECT *, list_transform(fields, lambda x: CASE WHEN regexp_full_match(x, '[ \t]*-?[0-9]+[ \t]*')
+              THEN TRY_CAST(regexp_replace(x, '[ \t]', '', 'g') AS INTEGER) END) AS ints
+  FROM csv_fields),
+csv_checked AS (
+  SELECT *, CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+                 WHEN len(fields) <> 55 THEN 'field_count'
+                 WHEN list_count(ints) <> 55 THEN 'not_integer'
+                 WHEN ints[55] NOT BETWEEN 1 AND 7 THEN 'label_range' END AS reason
+  FROM csv_ints),
+csv_samples AS (
+  SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, line_id,
+         ints[55] AS label, list_transform(ints[1:54], lambda x: x::DOUBLE) AS features
+  FROM csv_checked WHERE reason IS NULL)"""
+
+
+def knn_set_ctes(n: int) -> str:
+    """CTEs up to ``kset``: K(n) with scaled features and is_train."""
+    return f"""{CSV_CHECKED_CTES},
+kset_rows AS (SELECT * FROM csv_samples WHERE id < {n}),
+{ranges_cte('kset_ranges', 'kset_rows')},
+kset AS (
+  SELECT id, label, {SCALED_EXPR} AS features,
+         id < floor((SELECT count(*) FROM kset_rows)::DOUBLE * 0.7::DOUBLE) AS is_train
+  FROM kset_rows, kset_ranges)"""
+
+
+def squared_distance_sql(a: str, b: str, d: int = N_FEATURES) -> str:
+    """Sum of squared differences in element order."""
+    return (f"list_reduce(list_transform(range(1, {d + 1}), lambda j: "
+            f"({a}[j] - {b}[j]) * ({a}[j] - {b}[j])), lambda x, y: x + y)")
+
+
+def neighbours_cte(source: str, k: int, keys: str = "") -> str:
+    """CTE ``nb``: k nearest training rows of each query of ``source``."""
+    on = " AND ".join([f"q.{c} = t.{c}" for c in keys.split(",") if c] + ["NOT q.is_train", "t.is_train"])
+    part = ", ".join([f"q_{c}" for c in keys.split(",") if c] + ["query_id"])
+    sel = ", ".join([f"q.{c} AS q_{c}" for c in keys.split(",") if c] + ["q.id AS query_id"])
+    return f"""nb_pairs AS (
+  SELECT {sel}, t.id AS neighbor_id, t.label AS neighbor_label, q.label AS query_label,
+         {squared_distance_sql('q.features', 't.features')} AS d2
+  FROM {source} q JOIN {source} t ON {on}),
+nb AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY d2, neighbor_id) AS rank
+                 FROM nb_pairs) WHERE rank <= {k})"""
+
+
+VOTE_CTE = """votes AS (
+  SELECT query_id, neighbor_label, count(*) AS v FROM nb GROUP BY ALL),
+knn_pred AS (
+  SELECT query_id AS id, neighbor_label AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY v DESC, neighbor_label) AS rn FROM votes)
+  WHERE rn = 1)"""
