@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.operators import neighbors
+from sylva.operators import neighbors, spatial
 from sylva.operators.metrics import accuracy, accuracy_by
 from sylva.operators.scaling import fit_ranges, minmax_scale
 from sylva.operators.splits import ordered_split
-from sylva.plans.common import K, KNN_PRUNED_ROWS, KNN_ROWS, store
+from sylva.plans.common import CELL_DEPTH, K, KNN_PRUNED_ROWS, KNN_ROWS, store
 from sylva.plans.sqltext import VOTE_CTE, knn_set_ctes, neighbours_cte, squared_distance_sql
 from sylva.session import read_table, work_dir
 from sylva.sources import delimited, feed
@@ -245,3 +245,81 @@ SELECT query_id, neighbor_id, sqrt(d2) AS distance, rank::INT AS rank FROM nb"""
 EMBEDDINGS_KNN_CLASSIFY_SQL = f"""WITH {_emb_neighbours('AND label IS NOT NULL')},
 {VOTE_CTE}
 SELECT q.id, q.label, p.prediction FROM emb q LEFT JOIN knn_pred p USING (id) WHERE NOT q.is_train"""
+
+
+# --- spatial cells and the pruned search --------------------------------------
+
+def _train_cells(ks: DataFrame, by: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Training rows with their cell_id, and the cells table (both stored)."""
+    train = ks.where("is_train").drop("is_train")
+    assigned = spatial.assign_cells(train, CELL_DEPTH, by)
+    cells = store(spatial.cell_boxes(assigned, by), "cells")
+    return assigned, cells
+
+
+def median_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K(5,000) training rows split at the lower median of feature 1."""
+    train = knn_set(spark, data_dir, KNN_ROWS).where("is_train")
+    return spatial.median_split(train, 0).select("id", "side")
+
+
+def spatial_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the K(5,000) training rows, depth 5: cell_id, n, lo, hi."""
+    assigned, cells = _train_cells(knn_set(spark, data_dir, KNN_ROWS))
+    store(assigned.select("id", "cell_id"), "cell_members")
+    return cells.select("cell_id", "n", "lo", "hi")
+
+
+def cell_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each K(5,000) query to each cell's box."""
+    ks = knn_set(spark, data_dir, KNN_ROWS).cache()
+    _, cells = _train_cells(ks)
+    return (spatial.cell_distances(ks.where("NOT is_train"), cells)
+            .select("query_id", "cell_id", "distance"))
+
+
+def _pruned(ks: DataFrame, k: int = K, by: list[str] | None = None,
+            query_id: str = "id") -> DataFrame:
+    assigned, cells = _train_cells(ks, by)
+    return spatial.knn_join_pruned(ks.where("NOT is_train"), assigned, cells, k, by,
+                                   query_id=query_id)
+
+
+def knn_join_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """6 nearest training rows of each K(50,000) query through cells, stored."""
+    ks = knn_set(spark, data_dir, KNN_PRUNED_ROWS).cache()
+    nb = _pruned(ks).select("query_id", "neighbor_id", "distance", "rank")
+    return store(nb, "pruned_neighbours")
+
+
+def knn_kdtree_job(spark: SparkSession, data_dir: str, n: int = KNN_PRUNED_ROWS,
+                   k: int = K) -> DataFrame:
+    """Whole pruned kNN job: CSV lines to holdout accuracy, searched through cells."""
+    ks = _written_and_read(knn_set(spark, data_dir, n)).cache()
+    nb = store(_pruned(ks, k), "pruned_job_neighbours")
+    return store(accuracy(knn_predictions(ks, nb)), "pruned_job_score")
+
+
+def knn_kdtree_test_from_text(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Per indexed-text file: the pruned search, cells built per file."""
+    ks = _per_file_set(spark, data_dir).cache()
+    nb = store(_pruned(ks, k, by=["file_name"], query_id="line_id"), "file_pruned_neighbours")
+    return store(_per_file_score(ks, nb), "file_pruned_scores")
+
+
+_K50 = knn_set_ctes(KNN_PRUNED_ROWS)
+
+# Reference SQL: the pruned search must equal brute force over K(50,000).
+KNN_JOIN_PRUNED_SQL = f"""WITH {_K50},
+{neighbours_cte('kset', K)}
+SELECT query_id, neighbor_id, sqrt(d2) AS distance, rank::INT AS rank FROM nb"""
+
+# Reference SQL: score row of the pruned job (brute force over K(50,000)).
+KNN_KDTREE_JOB_SQL = KNN_JOB_SQL.replace(_K5, _K50)
+
+# Reference SQL: lower-median split of feature 1 over K(5,000) training rows.
+MEDIAN_SPLIT_SQL = f"""WITH {_K5},
+tr AS (SELECT id, features[1] AS x FROM kset WHERE is_train),
+m AS (SELECT x AS median FROM (SELECT x, row_number() OVER (ORDER BY x) AS r FROM tr)
+      WHERE r = (SELECT (count(*) + 1) // 2 FROM tr))
+SELECT id, (CASE WHEN x <= median THEN 0 ELSE 1 END)::INT AS side FROM tr, m"""
