@@ -32,19 +32,17 @@ def _ints(fields: Column) -> Column:
 
 def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATURES) -> DataFrame:
     """Lines with ``reason`` (null when valid), ``label`` and ``features``."""
-    fields = _fields(line)
-    ints = _ints(fields)
+    staged = (lines.withColumn("_fields", _fields(line))
+              .withColumn("_ints", _ints(F.col("_fields"))))
+    fields, ints = F.col("_fields"), F.col("_ints")
     label = F.get(ints, n_features)
     reason = (F.when(F.col(line).rlike(BLANK), F.lit("blank"))
               .when(F.size(fields) != n_features + 1, F.lit("field_count"))
               .when(~F.forall(ints, lambda x: x.isNotNull()), F.lit("not_integer"))
               .when(~label.between(1, 7), F.lit("label_range")))
-    return lines.select(
-        "*",
-        reason.alias("reason"),
-        label.alias("label"),
-        F.transform(F.slice(ints, 1, n_features), lambda x: x.cast("double")).alias("features"),
-    )
+    return (staged.withColumn("reason", reason).withColumn("label", label)
+            .withColumn("features", F.transform(F.slice(ints, 1, n_features), lambda x: x.cast("double")))
+            .drop("_fields", "_ints"))
 
 
 def read_labeled_csv(lines: DataFrame) -> DataFrame:

@@ -47,12 +47,14 @@ def _to_label(text: Column) -> Column:
 # --- labeled text -----------------------------------------------------------
 
 def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    body = _body()
-    head = F.substring_index(body, ",", 1)
-    tail = F.substring(body, F.length(head) + 2, 1 << 30)
-    tokens = F.split(tail, " ", -1)
-    values = F.transform(tokens, lambda t: t.try_cast("double"))
-    label = _to_label(head)
+    # Each step is its own column, so the checks below read stored values
+    # instead of re-running the text parse inside every lambda.
+    staged = (lines.withColumn("_body", _body())
+              .withColumn("_head", F.substring_index("_body", ",", 1))
+              .withColumn("_tokens", F.split(F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30), " ", -1))
+              .withColumn("_values", F.transform("_tokens", lambda t: t.try_cast("double")))
+              .withColumn("_label", _to_label(F.col("_head"))))
+    body, head, tokens, values, label = (F.col(c) for c in ["_body", "_head", "_tokens", "_values", "_label"])
     reason = (F.when(F.col("line").rlike(r"^\s*\z"), F.lit("blank"))
               .when(~body.contains(","), F.lit("missing comma"))
               .when(~head.rlike(r"^" + LABEL + r"\z"), F.lit("label not an integer"))
@@ -61,8 +63,9 @@ def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
               .when(~F.forall(tokens, lambda t: t.rlike(r"^" + UNSIGNED + r"\z")),
                     F.lit("value not a non-negative number"))
               .when(~_finite(values), F.lit("value not finite")))
-    return lines.select("*", reason.alias("reason"), label.alias("label"),
-                        values.alias("features"))
+    return (staged.withColumn("reason", reason).withColumn("label", label)
+            .withColumn("features", values)
+            .drop("_body", "_head", "_tokens", "_values", "_label"))
 
 
 def read_labeled_text(lines: DataFrame) -> DataFrame:
@@ -83,20 +86,21 @@ def format_labeled(samples: DataFrame) -> DataFrame:
 # --- LIBSVM -------------------------------------------------------------------
 
 def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    body = _body()
-    head = F.substring_index(body, " ", 1)
-    rest = F.substring(body, F.length(head) + 2, 1 << 30)
-    pairs = F.when(rest == "", F.array().cast("array<string>")).otherwise(F.split(rest, " ", -1))
-    idx = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int"))
-    vals = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    label = _to_label(head)
-    increasing = F.when(F.size(idx) <= 1, F.lit(True)).otherwise(
-        F.forall(F.sequence(F.lit(1), F.size(idx) - 1),
-                 lambda i: F.get(idx, i) > F.get(idx, i - 1)))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(n_features)),
-        lambda j: F.coalesce(F.try_element_at(vals, F.nullif(F.array_position(idx, j), F.lit(0)).cast("int")),
-                             F.lit(0.0)))
+    staged = (lines.withColumn("_body", _body())
+              .withColumn("_head", F.substring_index("_body", " ", 1))
+              .withColumn("_rest", F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30))
+              .withColumn("_pairs", F.when(F.col("_rest") == "", F.array().cast("array<string>"))
+                          .otherwise(F.split("_rest", " ", -1)))
+              .withColumn("_idx", F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int")))
+              .withColumn("_vals", F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double")))
+              .withColumn("_label", _to_label(F.col("_head"))))
+    head, pairs, idx, vals, label = (F.col(c) for c in ["_head", "_pairs", "_idx", "_vals", "_label"])
+    # Lambdas touch only their own elements: a filter on ``reason`` may be
+    # pushed below the staged columns, inlining the parse into the check.
+    pairs_after = F.greatest(F.size(idx) - 1, F.lit(0))
+    steps = F.zip_with(F.slice(idx, F.lit(2), pairs_after), F.slice(idx, F.lit(1), pairs_after),
+                       lambda a, b: a > b)
+    increasing = F.forall(steps, lambda up: up)
     pair_ok = F.forall(pairs, lambda p: p.rlike(r"^[0-9]+:" + SIGNED + r"\z"))
     reason = (F.when(F.col("line").rlike(r"^\s*\z"), F.lit("blank"))
               .when(~head.rlike(r"^" + LABEL + r"\z"), F.lit("label not an integer"))
@@ -106,8 +110,14 @@ def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
                     F.lit(f"index outside 1..{n_features}"))
               .when(~increasing, F.lit("indices not increasing"))
               .when(~_finite(vals), F.lit("value not finite")))
-    return lines.select("*", reason.alias("reason"), label.alias("label"),
-                        F.when(reason.isNull(), dense).alias("features"))
+    checked = staged.withColumn("reason", reason)
+    dense = F.transform(
+        F.sequence(F.lit(1), F.lit(n_features)),
+        lambda j: F.coalesce(F.try_element_at(vals, F.nullif(F.array_position(idx, j), F.lit(0)).cast("int")),
+                             F.lit(0.0)))
+    return (checked.withColumn("label", label)
+            .withColumn("features", F.when(F.col("reason").isNull(), dense))
+            .drop("_body", "_head", "_rest", "_pairs", "_idx", "_vals", "_label"))
 
 
 def read_libsvm(lines: DataFrame) -> DataFrame:
@@ -129,11 +139,12 @@ def format_libsvm(samples: DataFrame) -> DataFrame:
 # --- indexed text -------------------------------------------------------------
 
 def indexed_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    body = _body()
-    tokens = F.split(body, " ", -1)
+    staged = (lines.withColumn("_tokens", F.split(_body(), " ", -1))
+              .withColumn("_values", F.transform(F.slice("_tokens", 3, n_features),
+                                                 lambda t: t.try_cast("double"))))
+    tokens, values = F.col("_tokens"), F.col("_values")
     written_id = F.get(tokens, 0).try_cast("bigint")
     label = F.get(tokens, 1).try_cast("int")
-    values = F.transform(F.slice(tokens, 3, n_features), lambda t: t.try_cast("double"))
     reason = (F.when(F.col("line").rlike(r"^\s*\z"), F.lit("blank"))
               .when(F.size(tokens) != n_features + 2, F.lit(f"not {n_features + 2} tokens"))
               .when(~F.get(tokens, 0).rlike(r"^[0-9]+\z") | written_id.isNull(),
@@ -143,8 +154,9 @@ def indexed_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
               .when(~F.forall(F.slice(tokens, 3, n_features), lambda t: t.rlike(r"^" + SIGNED + r"\z")),
                     F.lit("value not a number"))
               .when(~_finite(values), F.lit("value not finite")))
-    return lines.select("*", reason.alias("reason"), written_id.alias("id"),
-                        label.alias("label"), values.alias("features"))
+    return (staged.withColumn("reason", reason).withColumn("id", written_id)
+            .withColumn("label", label).withColumn("features", values)
+            .drop("_tokens", "_values"))
 
 
 def indexed_with_copies(lines: DataFrame) -> DataFrame:
