@@ -15,7 +15,13 @@ from sylva.operators.metrics import (accuracy, accuracy_by, confusion_counts as
                                      per_class_recall as _recall)
 from sylva.plans.common import (BAYES_WEIGHTS, SMOOTHING, binned_samples, split_samples,
                                 store)
-from sylva.plans.sqltext import BAYES_SPLIT_CTES, nb_predictions_ctes
+from sylva.operators.scaling import equal_width_bins, fit_ranges
+from sylva.plans.common import BINS
+from sylva.plans.sqltext import (BAYES_SPLIT_CTES, BINNED_EXPR, CSV_CHECKED_CTES, nb_predictions_ctes,
+                                 ranges_cte, unit_draw_sql)
+from sylva.session import read_table, work_dir
+from sylva.sources import delimited, feed
+from sylva.sources.text import read_text_lines, write_text_lines
 
 _NB = f"WITH {BAYES_SPLIT_CTES},\n{nb_predictions_ctes('train', 'test')}"
 
@@ -107,3 +113,86 @@ def nb_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed
         row = accuracy(preds).select(F.lit(f).alias("fold"), "*")
         scores = row if scores is None else scores.unionByName(row)
     return scores
+
+
+# --- whole jobs over the delivered lines ----------------------------------------
+
+def _csv_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid CSV lines, numbered, with the measures binned over them."""
+    lines = read_table(spark, data_dir, "plot_lines")
+    store(delimited.csv_line_errors(lines), "csv_quarantine")
+    s = store(delimited.read_labeled_csv(lines).select("id", "label", "features"), "csv_samples")
+    return equal_width_bins(s, fit_ranges(s), bins=BINS)
+
+
+def prepare_bayes_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All valid CSV lines as labeled text with 3 bins, written in id order."""
+    lines = store(feed.format_labeled(_csv_binned(spark, data_dir)), "labeled_rows")
+    write_text_lines(lines, work_dir(spark, "labeled_text"))
+    return lines
+
+
+def _score_bayes(samples_df: DataFrame) -> DataFrame:
+    train, test = split_samples(samples_df.cache(), BAYES_WEIGHTS)
+    model = nb_fit(train, SMOOTHING)
+    store(model.params(samples_df.sparkSession), "nb_params")
+    preds = store(nb_predict(model, test), "nb_predictions")
+    return store(accuracy(preds), "nb_score")
+
+
+def bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole naive Bayes job: CSV lines -> labeled text folder -> model -> score."""
+    path = work_dir(spark, "labeled_input")
+    write_text_lines(feed.format_labeled(_csv_binned(spark, data_dir)), path)
+    back = store(feed.read_labeled_text(read_text_lines(spark, path)), "labeled_samples")
+    return _score_bayes(back)
+
+
+def bayes_test_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive Bayes scoring job over the delivered labeled-text feed."""
+    lines = read_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "labeled")
+    store(feed.text_line_errors(lines), "labeled_quarantine")
+    return _score_bayes(store(feed.read_labeled_text(lines), "feed_labeled_samples"))
+
+
+_CSV_BAYES = f"""WITH {CSV_CHECKED_CTES},
+{ranges_cte('bin_ranges', 'csv_samples')},
+binned AS (SELECT id, label, {BINNED_EXPR} AS features FROM csv_samples, bin_ranges),
+tagged AS (SELECT *, {unit_draw_sql('id')} AS u FROM binned),
+train AS (SELECT * FROM tagged WHERE u < 0.6),
+test AS (SELECT * FROM tagged WHERE u >= 0.6),
+{nb_predictions_ctes('train', 'test')}"""
+
+_SCORE = """SELECT count(*)::BIGINT AS n_test, count(*) FILTER (WHERE prediction = label)::BIGINT AS n_correct,
+       (count(*) FILTER (WHERE prediction = label))::DOUBLE / nullif(count(*), 0) AS accuracy
+FROM nb_pred"""
+
+# Reference SQL: score row of the whole naive Bayes job.
+BAYES_JOB_SQL = f"{_CSV_BAYES}\n{_SCORE}"
+
+# Reference SQL: labeled-text lines of all valid CSV lines.
+PREPARE_BAYES_TEXT_SQL = f"""WITH {CSV_CHECKED_CTES},
+{ranges_cte('bin_ranges', 'csv_samples')},
+binned AS (SELECT id, label, {BINNED_EXPR} AS features FROM csv_samples, bin_ranges)
+SELECT id, label::VARCHAR || ',' || array_to_string(list_transform(features, lambda x: trunc(x)::BIGINT::VARCHAR), ' ') AS line
+FROM binned"""
+
+_U = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+# Reference SQL: the naive Bayes scoring job over the labeled-text feed.
+BAYES_TEST_FROM_TEXT_SQL = f"""WITH lab AS (
+  SELECT file_name, line_no, regexp_replace(regexp_replace(line, '\\r\\z', ''), ' +\\z', '') AS body
+  FROM feed_lines WHERE fmt = 'labeled'),
+parsed AS (
+  SELECT file_name, line_no,
+         TRY_CAST(regexp_replace(split_part(body, ',', 1), '\\.0\\z', '') AS INTEGER) AS label,
+         list_transform(string_split(substr(body, strpos(body, ',') + 1), ' '), lambda t: TRY_CAST(t AS DOUBLE)) AS features
+  FROM lab WHERE regexp_full_match(body, '-?[0-9]+(\\.0)?,{_U}( {_U}){{53}}')),
+valid AS (
+  SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, label, features FROM parsed
+  WHERE label BETWEEN 1 AND 7 AND list_bool_and(list_transform(features, lambda x: isfinite(x)))),
+tagged AS (SELECT *, {unit_draw_sql('id')} AS u FROM valid),
+train AS (SELECT * FROM tagged WHERE u < 0.6),
+test AS (SELECT * FROM tagged WHERE u >= 0.6),
+{nb_predictions_ctes('train', 'test')}
+{_SCORE}"""

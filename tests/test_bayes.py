@@ -46,3 +46,17 @@ def test_theta_rows_sum_to_one(spark, sf0001):
     params = plans.bayes_params(spark, sf0001)
     sums = params.groupBy("label").agg(F.sum(F.exp("log_theta")).alias("s")).collect()
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in sums)
+
+
+def test_bayes_jobs_match_sql(spark, sf001):
+    con = duck(sf001)
+    assert_same(plans.bayes_job(spark, sf001), con, plans.BAYES_JOB_SQL)
+    assert_same(plans.prepare_bayes_text(spark, sf001), con, plans.PREPARE_BAYES_TEXT_SQL)
+    assert_same(plans.bayes_test_from_text(spark, sf001), con, plans.BAYES_TEST_FROM_TEXT_SQL)
+
+
+def test_cross_validation_folds(spark, sf0001):
+    rows = plans.nb_cross_validation(spark, sf0001).collect()
+    assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
+    total = plans.binned_samples(spark, sf0001).count()
+    assert sum(r.n_test for r in rows) == total
