@@ -50,27 +50,41 @@ def median_split(rows: DataFrame, feature: int = 0, by: list[str] | None = None,
 
 
 def _split_choice(active: DataFrame, by: list[str], level: int, n_features: int,
-                  features: str) -> DataFrame:
-    """Per cell: the feature to split on and its lower median (no row if none)."""
+                  features: str, approximate: bool = False) -> DataFrame:
+    """Per cell: the feature to split on and its lower median (no row if none).
+
+    ``approximate`` takes medians from mergeable quantile sketches (one
+    aggregate, bounded state per group) instead of exact value counts.
+    """
     keys = by + ["cell_id"]
     exploded = active.select(*keys, F.posexplode(features).alias("feature", "value"))
-    med = kth_smallest(exploded, keys + ["feature"], "value").withColumnRenamed("value", "median")
-    top = exploded.groupBy(*keys, "feature").agg(F.max("value").alias("maximum"))
-    ok = med.join(top, keys + ["feature"]).where(F.col("median") < F.col("maximum"))
+    if approximate:
+        ok = exploded.groupBy(*keys, "feature").agg(
+            F.percentile_approx("value", 0.5, 1000).alias("median"), F.max("value").alias("maximum"))
+    else:
+        med = kth_smallest(exploded, keys + ["feature"], "value").withColumnRenamed("value", "median")
+        top = exploded.groupBy(*keys, "feature").agg(F.max("value").alias("maximum"))
+        ok = med.join(top, keys + ["feature"])
+    ok = ok.where(F.col("median") < F.col("maximum"))
     order = F.pmod(F.col("feature") - F.lit(level), F.lit(n_features))
     return ok.groupBy(*keys).agg(
         F.min_by(F.struct(F.col("feature").alias("f"), F.col("median").alias("m")), order).alias("c")
     ).select(*keys, F.col("c.f").alias("_f"), F.col("c.m").alias("_m"))
 
 
-def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
-                 features: str = "features", n_features: int = N_FEATURES) -> DataFrame:
-    """``rows`` with ``cell_id`` after ``depth`` levels of lower-median splits."""
+def build_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
+                features: str = "features", n_features: int = N_FEATURES,
+                approximate: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(rows with cell_id, splits table: level, by..., cell_id, _f, _m)."""
     by = list(by or [])
     keys = by + ["cell_id"]
     cur = rows.withColumn("cell_id", F.lit(1).cast("bigint")).withColumn("_final", F.lit(False))
+    splits = None
     for level in range(depth):
-        choice = _split_choice(cur.where(~F.col("_final")), by, level, n_features, features)
+        choice = materialize(_split_choice(cur.where(~F.col("_final")), by, level, n_features,
+                                           features, approximate))
+        tagged = choice.withColumn("level", F.lit(level))
+        splits = tagged if splits is None else splits.unionByName(tagged)
         x = F.col(features).getItem(F.col("_f"))
         cur = (cur.join(choice, keys, "left")
                .withColumn("_final", F.col("_final") | F.col("_f").isNull())
@@ -80,7 +94,37 @@ def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
                ).otherwise(F.col("cell_id")).cast("bigint"))
                .drop("_f", "_m"))
         cur = materialize(cur)
-    return cur.drop("_final")
+    return cur.drop("_final"), splits
+
+
+def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
+                 features: str = "features", n_features: int = N_FEATURES) -> DataFrame:
+    """``rows`` with ``cell_id`` after ``depth`` levels of lower-median splits."""
+    return build_cells(rows, depth, by, features, n_features)[0]
+
+
+def route(rows: DataFrame, splits: DataFrame, depth: int, by: list[str] | None = None,
+          features: str = "features") -> DataFrame:
+    """Send new rows down the same splits: ``rows`` with the cell_id they reach.
+
+    The splits table has at most 2^depth rows per group, one level joined
+    at a time.
+    """
+    by = list(by or [])
+    keys = by + ["cell_id"]
+    cur = rows.withColumn("cell_id", F.lit(1).cast("bigint"))
+    for level in range(depth):
+        level_splits = splits.where(F.col("level") == level).drop("level")
+        if not by:
+            level_splits = F.broadcast(level_splits)
+        x = F.col(features).getItem(F.col("_f"))
+        cur = (cur.join(level_splits, keys, "left")
+               .withColumn("cell_id", F.when(
+                   F.col("_f").isNotNull(),
+                   F.col("cell_id") * 2 + F.when(x > F.col("_m"), 1).otherwise(0)
+               ).otherwise(F.col("cell_id")).cast("bigint"))
+               .drop("_f", "_m"))
+    return cur
 
 
 def cell_boxes(assigned: DataFrame, by: list[str] | None = None, features: str = "features",

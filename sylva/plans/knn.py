@@ -323,3 +323,36 @@ tr AS (SELECT id, features[1] AS x FROM kset WHERE is_train),
 m AS (SELECT x AS median FROM (SELECT x, row_number() OVER (ORDER BY x) AS r FROM tr)
       WHERE r = (SELECT (count(*) + 1) // 2 FROM tr))
 SELECT id, (CASE WHEN x <= median THEN 0 ELSE 1 END)::INT AS side FROM tr, m"""
+
+
+# --- approximate kNN over the whole samples table ------------------------------------
+
+def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
+                        leaf_rows: int = 2048) -> DataFrame:
+    """kNN labels for the 30% test samples, searching only each query's own cell.
+
+    The samples (measures min-max scaled over all of them) are split 70/30
+    by the seeded hash.  Training rows are cut into cells by approximate
+    median splits deep enough for about ``leaf_rows`` rows per cell; each
+    test row follows the same splits to one cell and takes the majority
+    label of its k nearest training rows there.  Neighbours in other cells
+    are missed, which is the approximation: the work is about
+    queries x leaf_rows instead of queries x training rows.
+    """
+    import math
+
+    from sylva.operators.splits import random_split
+    from sylva.plans.common import TREE_WEIGHTS, SEED, samples as _samples
+
+    s = _samples(spark, data_dir).select("id", "label", "features")
+    scaled = random_split(minmax_scale(s, fit_ranges(s)), TREE_WEIGHTS, SEED)
+    scaled = store(scaled, "approx_knn_samples")
+    train = scaled.where("part = 0").drop("part")
+    test = scaled.where("part = 1").drop("part")
+    depth = max(1, math.ceil(math.log2(max(2, train.count()) / leaf_rows)))
+    assigned, splits = spatial.build_cells(train, depth, approximate=True)
+    routed = spatial.route(test, splits, depth)
+    nb = neighbors.knn_join(routed, assigned, k, keys=["cell_id"])
+    votes = neighbors.vote(nb.drop("cell_id"), train.select("id", "label"))
+    return (test.select("id", "label").join(votes.withColumnRenamed("query_id", "id"), "id", "left")
+            .select("id", "label", "prediction"))

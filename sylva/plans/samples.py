@@ -172,3 +172,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY site_id, feature ORDER BY value)
              count(*) OVER (PARTITION BY site_id, feature) AS n FROM v)
 SELECT site_id, feature, value FROM r WHERE rn = (n + 1) // 2"""
 
+
+
+def select_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Rank the 54 attributes by Cramer's V against the cover type.
+
+    The measures are cut into the same 3 equal-width bins as the naive
+    Bayes input, so every attribute is discrete; the k strongest are
+    marked selected.  Constant attributes score 0.
+    """
+    from sylva.operators.selection import chi_squared, select_top
+    s = _plain(spark, data_dir)
+    binned = _bins(s, fit_ranges(s))
+    return select_top(chi_squared(binned), k).select(
+        "feature", "chi2", "dof", "cramers_v", "rank", "selected")
