@@ -47,6 +47,43 @@ def squared_distances(q: np.ndarray, t_by_feature: np.ndarray) -> np.ndarray:
     return d
 
 
+def shortlist_top_k(q: np.ndarray, t: np.ndarray, t_by_feature: np.ndarray, t_norm: np.ndarray,
+                    k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exact k nearest columns per query row, via a BLAS shortlist.
+
+    |q|^2 + |t|^2 - 2 q.t (one matrix product) approximates every squared
+    distance within a bound m that follows from the rounding error of
+    length-d sums.  Every true top-k row has an approximate value within
+    2m of the approximate k-th smallest, so only those candidates get the
+    exact feature-order sum; the selection then equals ``local_top_k`` on
+    the exact matrix, ties included.
+    """
+    n_rows, n_cols = q.shape[0], t.shape[0]
+    kk = min(k, n_cols)
+    if kk <= 0 or n_rows == 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    d = q.shape[1]
+    q_norm = np.einsum("ij,ij->i", q, q)
+    approx = q_norm[:, None] + t_norm[None, :] - 2.0 * (q @ t.T)
+    # Rounding bound of both sums, with a wide safety factor.
+    scale = q_norm + t_norm.max() + 2.0 * np.sqrt(q_norm * t_norm.max())
+    margin = 16.0 * (d + 4) * np.finfo(np.float64).eps * scale + 1e-300
+    if kk < n_cols:
+        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
+        rows, cols = np.nonzero(approx <= (kth + 2.0 * margin)[:, None])
+    else:
+        rows, cols = np.nonzero(np.ones_like(approx, dtype=bool))
+    exact = np.zeros(len(rows))
+    for j in range(d):
+        diff = q[rows, j] - t_by_feature[j][cols]
+        exact += diff * diff
+    order = np.lexsort((cols, exact, rows))
+    rows, cols, exact = rows[order], cols[order], exact[order]
+    starts = np.searchsorted(rows, rows, side="left")
+    keep = (np.arange(len(rows)) - starts) < kk
+    return rows[keep], cols[keep], exact[keep]
+
+
 def local_top_k(d: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row of ``d``, the k smallest columns by (value, column index).
 
@@ -82,19 +119,21 @@ def _tile_function(k: int | None, keys: list[str], schema_cols: list[str]):
             return pd.DataFrame({c: [] for c in schema_cols})
         train = train.sort_values("_tid", kind="stable")
         t_ids = train["_tid"].to_numpy()
-        t_by_feature = np.ascontiguousarray(_matrix(train["_tvec"]).T)
+        t = _matrix(train["_tvec"])
+        t_by_feature = np.ascontiguousarray(t.T)
+        t_norm = np.einsum("ij,ij->i", t, t)
         q_ids = queries["_qid"].to_numpy()
         q = _matrix(queries["_qvec"])
         chunk = max(1, CELLS_PER_CHUNK // max(1, len(t_ids)))
         parts = []
         for s in range(0, len(q_ids), chunk):
-            d = squared_distances(q[s:s + chunk], t_by_feature)
             if k is None:
+                d = squared_distances(q[s:s + chunk], t_by_feature)
                 rows = np.repeat(np.arange(d.shape[0]), d.shape[1])
                 cols = np.tile(np.arange(d.shape[1]), d.shape[0])
                 vals = d.ravel()
             else:
-                rows, cols, vals = local_top_k(d, k)
+                rows, cols, vals = shortlist_top_k(q[s:s + chunk], t, t_by_feature, t_norm, k)
             parts.append(pd.DataFrame({"_qid": q_ids[s + rows], "_tid": t_ids[cols], "_d2": vals}))
         out = pd.concat(parts, ignore_index=True)
         for c in keys:

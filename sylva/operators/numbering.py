@@ -10,6 +10,7 @@ table with one row per partition gives each partition its starting offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +25,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
     p = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(p, *order_cols)
+    # The range partitioner samples its input in a job of its own; persist
+    # the input so the upstream plan runs once.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (src.repartitionByRange(p, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     # Partition ids and positions must be read twice (counts and rows):
     # store them once so a retried task cannot renumber rows.
-    return materialize(ranged)
+    stored = materialize(ranged)
+    src.unpersist()
+    return stored
 
 
 def with_row_id(df: DataFrame, order_cols: list[str], id_col: str = "row_id",

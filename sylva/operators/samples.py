@@ -28,16 +28,20 @@ def clean_plots(plots: DataFrame) -> DataFrame:
     row per plot_id (re-delivered rows are exact copies).  No other cleaning:
     sentinel values and flag rows that are not one-hot stay as delivered.
     The de-duplication is a hash aggregate on plot_id with map-side
-    combining, so repeated keys are collapsed before the shuffle.
+    combining, run on the raw integer columns before they are widened to a
+    double vector, so repeated keys collapse before the shuffle and the
+    shuffled rows stay narrow.
     """
     complete = F.col("cover_type").isNotNull()
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    rows = plots.where(complete).select(
+    raw = (plots.where(complete)
+           .select("plot_id", "cover_type", *FEATURE_COLUMNS, "site_id", "surveyed_at")
+           .dropDuplicates(["plot_id"]))
+    return raw.select(
         F.col("plot_id").cast("bigint").alias("id"),
         F.col("cover_type").cast("int").alias("label"),
         feature_array().alias("features"),
         F.col("site_id").cast("bigint").alias("site_id"),
         F.col("surveyed_at"),
     )
-    return rows.dropDuplicates(["id"])

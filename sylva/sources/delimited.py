@@ -9,11 +9,13 @@ ASCII spaces and tabs around each field, it splits on commas into exactly
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import head_in_order, with_row_id
+from sylva.session import spread
 
 INTEGER_FIELD = r"^[ \t]*-?[0-9]+[ \t]*\z"
 BLANK = r"^\s*\z"
@@ -32,7 +34,7 @@ def _ints(fields: Column) -> Column:
 
 def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATURES) -> DataFrame:
     """Lines with ``reason`` (null when valid), ``label`` and ``features``."""
-    staged = (lines.withColumn("_fields", _fields(line))
+    staged = (spread(lines).withColumn("_fields", _fields(line))
               .withColumn("_ints", _ints(F.col("_fields"))))
     fields, ints = F.col("_fields"), F.col("_ints")
     label = F.get(ints, n_features)
@@ -45,19 +47,35 @@ def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATUR
             .drop("_fields", "_ints"))
 
 
+def _valid(checked: DataFrame) -> DataFrame:
+    return (checked.where(F.col("reason").isNull())
+            .select("line_id", "file_name", "line_no", "label", "features"))
+
+
 def read_labeled_csv(lines: DataFrame) -> DataFrame:
-    """Valid lines as samples (id, line_id, label, features), id in file order."""
-    valid = csv_checked(lines).where(F.col("reason").isNull())
-    return (with_row_id(valid.select("line_id", "file_name", "line_no", "label", "features"),
-                        ["file_name", "line_no"], "id")
-            .select("id", "line_id", "label", "features"))
+    """Valid lines as samples (id, line_id, label, features), id in file order.
+
+    The checked lines are persisted while they are numbered, so the parse
+    runs once (a filter on ``reason`` would otherwise be pushed below it and
+    repeat it); numbering checkpoints its result, after which they are
+    released.
+    """
+    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (with_row_id(_valid(checked), ["file_name", "line_no"], "id")
+                .select("id", "line_id", "label", "features"))
+    finally:
+        checked.unpersist()
 
 
 def first_valid_csv(lines: DataFrame, n: int) -> DataFrame:
     """The first ``n`` valid lines in file order, numbered 0..n-1."""
-    valid = (csv_checked(lines).where(F.col("reason").isNull())
-             .select("line_id", "file_name", "line_no", "label", "features"))
-    return head_in_order(valid, n, id_col="id").select("id", "line_id", "label", "features")
+    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return (head_in_order(_valid(checked), n, id_col="id")
+                .select("id", "line_id", "label", "features"))
+    finally:
+        checked.unpersist()
 
 
 def csv_line_errors(lines: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ without a fractional part and doubles in their shortest exact form.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import with_row_id
+from sylva.session import spread
 
 # A finite, unsigned decimal number, optionally with an exponent.
 UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -49,7 +51,7 @@ def _to_label(text: Column) -> Column:
 def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     # Each step is its own column, so the checks below read stored values
     # instead of re-running the text parse inside every lambda.
-    staged = (lines.withColumn("_body", _body())
+    staged = (spread(lines).withColumn("_body", _body())
               .withColumn("_head", F.substring_index("_body", ",", 1))
               .withColumn("_tokens", F.split(F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30), " ", -1))
               .withColumn("_values", F.transform("_tokens", lambda t: t.try_cast("double")))
@@ -68,12 +70,19 @@ def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
             .drop("_body", "_head", "_tokens", "_values", "_label"))
 
 
+def _numbered(checked: DataFrame) -> DataFrame:
+    """Valid rows numbered in (file_name, line_no) order; parse once."""
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
+        return with_row_id(valid, ["file_name", "line_no"], "id").select("id", "label", "features")
+    finally:
+        checked.unpersist()
+
+
 def read_labeled_text(lines: DataFrame) -> DataFrame:
     """Valid labeled lines as (id, label, features); ids in file order."""
-    valid = labeled_checked(lines).where(F.col("reason").isNull())
-    return (with_row_id(valid.select("file_name", "line_no", "label", "features"),
-                        ["file_name", "line_no"], "id")
-            .select("id", "label", "features"))
+    return _numbered(labeled_checked(lines))
 
 
 def format_labeled(samples: DataFrame) -> DataFrame:
@@ -86,7 +95,7 @@ def format_labeled(samples: DataFrame) -> DataFrame:
 # --- LIBSVM -------------------------------------------------------------------
 
 def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    staged = (lines.withColumn("_body", _body())
+    staged = (spread(lines).withColumn("_body", _body())
               .withColumn("_head", F.substring_index("_body", " ", 1))
               .withColumn("_rest", F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30))
               .withColumn("_pairs", F.when(F.col("_rest") == "", F.array().cast("array<string>"))
@@ -122,10 +131,7 @@ def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
 
 def read_libsvm(lines: DataFrame) -> DataFrame:
     """Valid LIBSVM lines as dense (id, label, features); ids in file order."""
-    valid = libsvm_checked(lines).where(F.col("reason").isNull())
-    return (with_row_id(valid.select("file_name", "line_no", "label", "features"),
-                        ["file_name", "line_no"], "id")
-            .select("id", "label", "features"))
+    return _numbered(libsvm_checked(lines))
 
 
 def format_libsvm(samples: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def format_libsvm(samples: DataFrame) -> DataFrame:
 # --- indexed text -------------------------------------------------------------
 
 def indexed_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    staged = (lines.withColumn("_tokens", F.split(_body(), " ", -1))
+    staged = (spread(lines).withColumn("_tokens", F.split(_body(), " ", -1))
               .withColumn("_values", F.transform(F.slice("_tokens", 3, n_features),
                                                  lambda t: t.try_cast("double"))))
     tokens, values = F.col("_tokens"), F.col("_values")

@@ -54,3 +54,17 @@ def test_blocking_does_not_change_result(spark):
         want = sorted(range(200), key=lambda j: (d2[j], j))[:6]
         got = [r[1] for r in sorted((r for r in a if r[0] == qi), key=lambda r: r[3])]
         assert got == want
+
+
+def test_shortlist_equals_full_selection():
+    rng = np.random.default_rng(11)
+    for trial in range(20):
+        t = np.round(rng.random((300, 5)), 1)      # many exact ties
+        q = np.round(rng.random((40, 5)), 1)
+        if trial % 2:
+            t, q = t * 1000.0 - 300.0, q * 1000.0 - 300.0  # large, signed values
+        tf = np.ascontiguousarray(t.T)
+        full = neighbors.local_top_k(neighbors.squared_distances(q, tf), 6)
+        short = neighbors.shortlist_top_k(q, t, tf, np.einsum("ij,ij->i", t, t), 6)
+        for a, b in zip(full, short):
+            assert np.array_equal(a, b)
