@@ -196,3 +196,25 @@ train AS (SELECT * FROM tagged WHERE u < 0.6),
 test AS (SELECT * FROM tagged WHERE u >= 0.6),
 {nb_predictions_ctes('train', 'test')}
 {_SCORE}"""
+
+_FOLD_SUMS = ", ".join(f"sum(features[{j + 1}])" for j in range(54))
+
+# Reference SQL: five-fold cross-validated accuracy.
+NB_CROSS_VALIDATION_SQL = f"""WITH {BAYES_SPLIT_CTES},
+folded AS (SELECT *, floor(u * 5.0)::INT AS fold FROM tagged),
+folds AS (SELECT range::INT AS f FROM range(0, 5)),
+cls AS (SELECT f, label, count(*) AS n, [{_FOLD_SUMS}] AS s
+        FROM folds JOIN folded ON fold <> f GROUP BY f, label),
+tot AS (SELECT f, sum(n) AS total, count(*) AS c FROM cls GROUP BY f),
+params AS (SELECT f, label, ln(n + 1) - ln(total + c) AS log_prior,
+                  list_transform(s, lambda v: ln(v + 1) - ln(list_sum(s) + 54)) AS theta
+           FROM cls JOIN tot USING (f)),
+scores AS (SELECT t.fold AS f, t.id, t.label, p.label AS cls,
+                  list_reduce(list_concat([p.log_prior], list_transform(range(1, 55),
+                              lambda j: t.features[j] * p.theta[j])), lambda a, b: a + b) AS score
+           FROM folded t JOIN params p ON p.f = t.fold),
+pred AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY f, id ORDER BY score DESC, cls) AS rn
+                        FROM scores) WHERE rn = 1)
+SELECT f AS fold, count(*)::BIGINT AS n_test, count(*) FILTER (WHERE cls = label)::BIGINT AS n_correct,
+       (count(*) FILTER (WHERE cls = label))::DOUBLE / count(*) AS accuracy
+FROM pred GROUP BY f"""

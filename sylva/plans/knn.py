@@ -16,7 +16,8 @@ from sylva.operators.metrics import accuracy, accuracy_by
 from sylva.operators.scaling import fit_ranges, minmax_scale
 from sylva.operators.splits import ordered_split
 from sylva.plans.common import CELL_DEPTH, K, KNN_PRUNED_ROWS, KNN_ROWS, store
-from sylva.plans.sqltext import VOTE_CTE, knn_set_ctes, neighbours_cte, squared_distance_sql
+from sylva.plans.sqltext import (INDEXED_VALID_CTES, VOTE_CTE, knn_set_ctes, neighbours_cte,
+                                 squared_distance_sql)
 from sylva.session import read_table, work_dir
 from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
@@ -356,3 +357,31 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
     votes = neighbors.vote(nb.drop("cell_id"), train.select("id", "label"))
     return (test.select("id", "label").join(votes.withColumnRenamed("query_id", "id"), "id", "left")
             .select("id", "label", "prediction"))
+
+
+# Reference SQL: per-file brute-force 6-NN scores over the indexed feed.
+KNN_TEST_FROM_TEXT_SQL = f"""WITH {INDEXED_VALID_CTES},
+fset AS (
+  SELECT file_name, line_id, id, label, features,
+         id < floor((count(*) OVER (PARTITION BY file_name))::DOUBLE * 0.7::DOUBLE) AS is_train
+  FROM idx_rows),
+pairs AS (
+  SELECT q.file_name, q.line_id AS query_id, t.id AS neighbor_id, t.label AS neighbor_label,
+         {squared_distance_sql('q.features', 't.features')} AS d2
+  FROM fset q JOIN fset t ON q.file_name = t.file_name AND NOT q.is_train AND t.is_train),
+nb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, query_id ORDER BY d2, neighbor_id) AS rank
+                      FROM pairs) WHERE rank <= 6),
+votes AS (SELECT file_name, query_id, neighbor_label, count(*) AS v FROM nb GROUP BY ALL),
+pred AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, query_id ORDER BY v DESC, neighbor_label) AS rn
+                        FROM votes) WHERE rn = 1),
+scored AS (
+  SELECT q.file_name, q.label, p.neighbor_label AS prediction
+  FROM fset q LEFT JOIN pred p ON p.file_name = q.file_name AND p.query_id = q.line_id WHERE NOT q.is_train),
+files AS (SELECT DISTINCT file_name FROM fset)
+SELECT f.file_name, count(s.label)::BIGINT AS n_test,
+       count(*) FILTER (WHERE s.prediction = s.label)::BIGINT AS n_correct,
+       (count(*) FILTER (WHERE s.prediction = s.label))::DOUBLE / nullif(count(s.label), 0) AS accuracy
+FROM files f LEFT JOIN scored s USING (file_name) GROUP BY f.file_name"""
+
+# Reference SQL: the pruned per-file job must equal the brute-force one.
+KNN_KDTREE_TEST_FROM_TEXT_SQL = KNN_TEST_FROM_TEXT_SQL

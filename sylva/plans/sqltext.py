@@ -128,3 +128,63 @@ knn_pred AS (
   SELECT query_id AS id, neighbor_label AS prediction FROM (
     SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY v DESC, neighbor_label) AS rn FROM votes)
   WHERE rn = 1)"""
+
+
+# Feed-line readers (DuckDB): a finite decimal, unsigned and signed.
+UNSIGNED_RE = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+SIGNED_RE = "-?" + UNSIGNED_RE
+
+
+def feed_body(fmt: str) -> str:
+    return (f"SELECT line_id, file_name, line_no, line, "
+            f"regexp_replace(regexp_replace(line, '\\r\\z', ''), ' +\\z', '') AS body "
+            f"FROM feed_lines WHERE fmt = '{fmt}'")
+
+
+LABELED_VALID_CTES = f"""lab AS ({feed_body('labeled')}),
+lab_parsed AS (
+  SELECT file_name, line_no,
+         TRY_CAST(regexp_replace(split_part(body, ',', 1), '\\.0\\z', '') AS INTEGER) AS label,
+         list_transform(string_split(substr(body, strpos(body, ',') + 1), ' '), lambda t: TRY_CAST(t AS DOUBLE)) AS features
+  FROM lab WHERE regexp_full_match(body, '-?[0-9]+(\\.0)?,{UNSIGNED_RE}( {UNSIGNED_RE}){{53}}')),
+lab_valid AS (
+  SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, label, features FROM lab_parsed
+  WHERE label BETWEEN 1 AND 7 AND list_bool_and(list_transform(features, lambda x: isfinite(x))))"""
+
+LIBSVM_VALID_CTES = f"""svm AS ({feed_body('libsvm')}),
+svm_split AS (
+  SELECT file_name, line_no,
+         TRY_CAST(regexp_replace(split_part(body, ' ', 1), '\\.0\\z', '') AS INTEGER) AS label,
+         CASE WHEN strpos(body, ' ') = 0 THEN []::VARCHAR[]
+              ELSE string_split(substr(body, strpos(body, ' ') + 1), ' ') END AS pairs
+  FROM svm WHERE regexp_full_match(body, '-?[0-9]+(\\.0)?( [0-9]+:{SIGNED_RE})*')),
+svm_parsed AS (
+  SELECT file_name, line_no, label,
+         list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 1) AS INTEGER)) AS idx,
+         list_transform(pairs, lambda p: TRY_CAST(split_part(p, ':', 2) AS DOUBLE)) AS vals
+  FROM svm_split),
+svm_valid AS (
+  SELECT (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS id, label,
+         list_transform(range(1, 55), lambda j: coalesce(vals[list_position(idx, j)], 0.0)) AS features
+  FROM svm_parsed
+  WHERE label BETWEEN 1 AND 7
+    AND list_bool_and(list_transform(idx, lambda i: i BETWEEN 1 AND 54))
+    AND idx = list_sort(idx) AND len(list_distinct(idx)) = len(idx)
+    AND list_bool_and(list_transform(vals, lambda x: isfinite(x))))"""
+
+INDEXED_VALID_CTES = f"""idx_lines AS ({feed_body('indexed')}),
+idx_tok AS (SELECT *, string_split(body, ' ') AS tokens FROM idx_lines),
+idx_ok AS (
+  SELECT file_name, line_no, line_id, line, TRY_CAST(tokens[1] AS BIGINT) AS id,
+         TRY_CAST(tokens[2] AS INTEGER) AS label,
+         list_transform(tokens[3:], lambda t: TRY_CAST(t AS DOUBLE)) AS features
+  FROM idx_tok
+  WHERE len(tokens) = 56 AND regexp_full_match(tokens[1], '[0-9]+')
+    AND regexp_full_match(tokens[2], '-?[0-9]+')
+    AND list_bool_and(list_transform(tokens[3:], lambda t: regexp_full_match(t, '{SIGNED_RE}')))),
+idx_valid AS (
+  SELECT * FROM idx_ok
+  WHERE id IS NOT NULL AND label BETWEEN 1 AND 7 AND list_bool_and(list_transform(features, lambda x: isfinite(x)))),
+idx_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line ORDER BY line_no) AS copy_no FROM idx_valid)
+  WHERE copy_no = 1)"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sylva.operators import trees
 from sylva.operators.metrics import accuracy
 from sylva.plans.common import SEED, TREE_ROWS, TREE_WEIGHTS, samples, split_samples, store
+from sylva.plans.sqltext import CSV_CHECKED_CTES
 from sylva.session import read_table, work_dir
 from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
@@ -141,3 +142,10 @@ def score_with_saved_forest(spark: SparkSession, path: str, samples_df: DataFram
     """Score samples with a forest stored by ``save_model``."""
     model, _ = trees.load_model(spark, path)
     return trees.forest_predict(model, samples_df)
+
+
+# Reference SQL: LIBSVM lines of the first 20,000 valid CSV lines.
+PREPARE_LIBSVM_TEXT_SQL = f"""WITH {CSV_CHECKED_CTES}
+SELECT id, label::VARCHAR || ' ' || array_to_string(list_transform(range(1, 55),
+         lambda j: j::VARCHAR || ':' || trunc(features[j])::BIGINT::VARCHAR), ' ') AS line
+FROM csv_samples WHERE id < 20000"""
