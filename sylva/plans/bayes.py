@@ -120,8 +120,8 @@ def nb_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed
 def _csv_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid CSV lines, numbered, with the measures binned over them."""
     lines = read_table(spark, data_dir, "plot_lines")
-    store(delimited.csv_line_errors(lines), "csv_quarantine")
-    s = store(delimited.read_labeled_csv(lines).select("id", "label", "features"), "csv_samples")
+    numbered = delimited.read_labeled_csv(lines, quarantine=lambda e: store(e, "csv_quarantine"))
+    s = store(numbered.select("id", "label", "features"), "csv_samples")
     return equal_width_bins(s, fit_ranges(s), bins=BINS)
 
 

@@ -23,9 +23,14 @@ from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
 
 
-def knn_set(spark: SparkSession, data_dir: str, n: int = KNN_ROWS) -> DataFrame:
-    """K(n): id, line_id, label, scaled features and is_train."""
-    rows = delimited.first_valid_csv(read_table(spark, data_dir, "plot_lines"), n)
+def knn_set(spark: SparkSession, data_dir: str, n: int = KNN_ROWS, quarantine: bool = False
+            ) -> DataFrame:
+    """K(n): id, line_id, label, scaled features and is_train.
+
+    With ``quarantine`` the rejected lines are stored from the same parse.
+    """
+    sink = (lambda e: store(e, "csv_quarantine")) if quarantine else None
+    rows = delimited.first_valid_csv(read_table(spark, data_dir, "plot_lines"), n, quarantine=sink)
     rows = store(rows, f"knn_rows_{n}")
     scaled = minmax_scale(rows, fit_ranges(rows))
     return ordered_split(scaled, 0.7)
@@ -101,7 +106,7 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str, max_k: int = 15) -> Da
 
 def prepare_knn_text(spark: SparkSession, data_dir: str, n: int = KNN_PRUNED_ROWS) -> DataFrame:
     """K(n) as indexed-text lines, written as a text folder in id order."""
-    ks = knn_set(spark, data_dir, n).select("id", "label", "features")
+    ks = knn_set(spark, data_dir, n, quarantine=True).select("id", "label", "features")
     lines = store(feed.format_indexed(ks), "knn_text_rows")
     write_text_lines(lines, work_dir(spark, "knn_text"))
     return lines
@@ -118,7 +123,7 @@ def _written_and_read(ks: DataFrame) -> DataFrame:
 
 def knn_job(spark: SparkSession, data_dir: str, n: int = KNN_ROWS, k: int = K) -> DataFrame:
     """Whole brute-force kNN job: CSV lines to holdout accuracy."""
-    ks = _written_and_read(knn_set(spark, data_dir, n)).cache()
+    ks = _written_and_read(knn_set(spark, data_dir, n, quarantine=True)).cache()
     train, queries = _sides(ks)
     nb = store(neighbors.knn_join(queries, train, k), "knn_job_neighbours")
     return store(accuracy(knn_predictions(ks, nb)), "knn_job_score")
@@ -296,7 +301,7 @@ def knn_join_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_kdtree_job(spark: SparkSession, data_dir: str, n: int = KNN_PRUNED_ROWS,
                    k: int = K) -> DataFrame:
     """Whole pruned kNN job: CSV lines to holdout accuracy, searched through cells."""
-    ks = _written_and_read(knn_set(spark, data_dir, n)).cache()
+    ks = _written_and_read(knn_set(spark, data_dir, n, quarantine=True)).cache()
     nb = store(_pruned(ks, k), "pruned_job_neighbours")
     return store(accuracy(knn_predictions(ks, nb)), "pruned_job_score")
 

@@ -64,8 +64,8 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _first_rows(spark: SparkSession, data_dir: str, n: int = TREE_ROWS) -> DataFrame:
     lines = read_table(spark, data_dir, "plot_lines")
-    store(delimited.csv_line_errors(lines), "csv_quarantine")
-    return delimited.first_valid_csv(lines, n).select("id", "label", "features")
+    rows = delimited.first_valid_csv(lines, n, quarantine=lambda e: store(e, "csv_quarantine"))
+    return rows.select("id", "label", "features")
 
 
 def prepare_libsvm_text(spark: SparkSession, data_dir: str, n: int = TREE_ROWS) -> DataFrame:

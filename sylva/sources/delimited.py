@@ -9,6 +9,8 @@ ASCII spaces and tabs around each field, it splits on commas into exactly
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,26 +54,38 @@ def _valid(checked: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "label", "features"))
 
 
-def read_labeled_csv(lines: DataFrame) -> DataFrame:
+def _errors(checked: DataFrame) -> DataFrame:
+    return (checked.where(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "line_no", "reason"))
+
+
+def read_labeled_csv(lines: DataFrame,
+                     quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
     """Valid lines as samples (id, line_id, label, features), id in file order.
 
     The checked lines are persisted while they are numbered, so the parse
     runs once (a filter on ``reason`` would otherwise be pushed below it and
-    repeat it); numbering checkpoints its result, after which they are
-    released.
+    repeat it); ``quarantine``, when given, receives the rejected lines from
+    the same parse.  Numbering checkpoints its result, after which the
+    checked lines are released.
     """
     checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if quarantine is not None:
+            quarantine(_errors(checked))
         return (with_row_id(_valid(checked), ["file_name", "line_no"], "id")
                 .select("id", "line_id", "label", "features"))
     finally:
         checked.unpersist()
 
 
-def first_valid_csv(lines: DataFrame, n: int) -> DataFrame:
+def first_valid_csv(lines: DataFrame, n: int,
+                    quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
     """The first ``n`` valid lines in file order, numbered 0..n-1."""
     checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if quarantine is not None:
+            quarantine(_errors(checked))
         return (head_in_order(_valid(checked), n, id_col="id")
                 .select("id", "line_id", "label", "features"))
     finally:
@@ -80,5 +94,4 @@ def first_valid_csv(lines: DataFrame, n: int) -> DataFrame:
 
 def csv_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: line_id, file_name, line_no and the first broken rule."""
-    return (csv_checked(lines).where(F.col("reason").isNotNull())
-            .select("line_id", "file_name", "line_no", "reason"))
+    return _errors(csv_checked(lines))
