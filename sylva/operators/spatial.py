@@ -8,11 +8,11 @@ qualifies keeps its id and stops splitting.  Each level reads the rows once
 (medians come from partially aggregated value counts) and its result is
 checkpointed, so the lineage stays short.
 
-The pruned search is exact: for each query, the k-th distance within the
-nearest cell holding at least k rows bounds the true k-th distance, and a
-cell's box distance is a lower bound for every row in it (also in floating
-point, because rounding is monotonic), so skipping cells whose box distance
-exceeds that radius never loses a neighbour, ties included.
+The pruned search is exact: for each query, the far-corner distance of any
+cell holding at least k rows bounds the true k-th distance from above, and
+a cell's box distance is a lower bound for every row in it (both also in
+floating point, because rounding is monotonic), so skipping cells whose box
+distance exceeds that radius never loses a neighbour, ties included.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def build_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
                                            features, approximate))
         tagged = choice.withColumn("level", F.lit(level))
         splits = tagged if splits is None else splits.unionByName(tagged)
-        x = F.col(features).getItem(F.col("_f"))
+        x = F.get(F.col(features), F.col("_f"))
         cur = (cur.join(choice, keys, "left")
                .withColumn("_final", F.col("_final") | F.col("_f").isNull())
                .withColumn("cell_id", F.when(
@@ -117,7 +117,7 @@ def route(rows: DataFrame, splits: DataFrame, depth: int, by: list[str] | None =
         level_splits = splits.where(F.col("level") == level).drop("level")
         if not by:
             level_splits = F.broadcast(level_splits)
-        x = F.col(features).getItem(F.col("_f"))
+        x = F.get(F.col(features), F.col("_f"))
         cur = (cur.join(level_splits, keys, "left")
                .withColumn("cell_id", F.when(
                    F.col("_f").isNotNull(),
@@ -156,6 +156,20 @@ def box_distance2(x: Column, lo, hi, n_features: int = N_FEATURES) -> Column:
     return total
 
 
+def far_distance2(x: Column, lo: Column, hi: Column, n_features: int = N_FEATURES) -> Column:
+    """sum_j max(|x_j - lo_j|, |x_j - hi_j|)^2: no row of the box is farther.
+
+    Rounding is monotonic, so this bounds the computed squared distance of
+    every row in the box from above, as ``box_distance2`` bounds it below.
+    """
+    total = F.lit(0.0)
+    for j in range(n_features):
+        xj = x.getItem(j)
+        g = F.greatest(F.abs(xj - lo.getItem(j)), F.abs(xj - hi.getItem(j)))
+        total = total + g * g
+    return total
+
+
 def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None = None,
                    query_id: str = "id", features: str = "features",
                    n_features: int = N_FEATURES) -> DataFrame:
@@ -165,8 +179,9 @@ def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None =
     if by:
         pairs = q.join(cells, by)
         d2 = box_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
+        far = far_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
         return pairs.select(*by, "query_id", "cell_id", "n", d2.alias("distance2"),
-                            F.sqrt(d2).alias("distance"))
+                            F.sqrt(d2).alias("distance"), far.alias("far2"))
     # Without groups there is one cell table of at most 2^depth rows: each
     # query expands to the cell ids and meets the broadcast cells on cell_id.
     ids = [r["cell_id"] for r in cells.select("cell_id").collect()]
@@ -176,41 +191,58 @@ def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None =
         ids_col = F.array(*[F.lit(int(i)).cast("bigint") for i in ids])
     pairs = q.withColumn("cell_id", F.explode(ids_col)).join(F.broadcast(cells), "cell_id")
     d2 = box_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
+    far = far_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
     return pairs.select("query_id", "cell_id", "n", d2.alias("distance2"),
-                        F.sqrt(d2).alias("distance"))
+                        F.sqrt(d2).alias("distance"), far.alias("far2"))
 
 
 def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k: int = 6,
                     by: list[str] | None = None, query_id: str = "id", train_id: str = "id",
-                    features: str = "features", n_features: int = N_FEATURES) -> DataFrame:
+                    features: str = "features", n_features: int = N_FEATURES,
+                    max_scan_share: float = 0.5) -> DataFrame:
     """Exact k nearest rows searched through cells; equals ``knn_join``.
 
     ``assigned`` holds the training rows with their cell_id, ``cells`` the
-    boxes.  Returns by..., query_id, neighbor_id, distance, rank, distance2
-    and also the share of training rows scanned per query (``scanned``).
+    boxes.  For each query, a cell with at least k rows has all of them
+    within its far-corner distance, so the smallest such distance bounds
+    the k-th neighbour's; only cells whose box distance is within that
+    bound (``<=``, so ties are kept) are searched, in one blocked pass
+    keyed by cell, and the per-cell top-k lists are merged.  If the surviving
+    cells hold more than ``max_scan_share`` of all (query, training row)
+    pairs, as with many wide features, one blocked scan is cheaper than
+    replicating queries to cells and is used instead.  Returns by...,
+    query_id, neighbor_id, distance, rank and the exact squared distance.
     """
     by = list(by or [])
-    cd = cell_distances(queries, cells, by, query_id, features, n_features)
-    big_enough = F.when(F.col("n") >= k, F.struct("distance2", "cell_id"))
-    home = cd.groupBy(*by, "query_id").agg(F.min(big_enough).alias("_h")).select(
-        *by, "query_id", F.col("_h.cell_id").alias("home"))
+    # Read by the bound, the candidates and the scan-share check: store once.
+    cd = materialize(cell_distances(queries, cells, by, query_id, features, n_features))
+    bound = cd.groupBy(*by, "query_id").agg(
+        F.min(F.when(F.col("n") >= k, F.col("far2"))).alias("_r2"))
+    cand = (cd.join(bound, by + ["query_id"])
+            .where(F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
+            .select(*by, "query_id", "cell_id"))
     q = queries.select(*by, F.col(query_id).alias("query_id"), F.col(features).alias("features"))
     train = assigned.select(*by, "cell_id", F.col(train_id).alias("id"), F.col(features).alias("features"))
-    # First pass: each query against its home cell gives the radius.
-    q_home = q.join(home.where(F.col("home").isNotNull()), by + ["query_id"]).withColumnRenamed("home", "cell_id")
-    first = knn_join(q_home, train, k, keys=by + ["cell_id"], query_id="query_id")
-    first = materialize(first)
-    radius = first.groupBy(*by, "query_id").agg(F.max("distance2").alias("_r2"),
-                                                F.count(F.lit(1)).alias("_found"))
-    # Second pass: the other cells whose box is not farther than the radius
-    # (all cells when a query has no home cell).
-    cand = (cd.join(home, by + ["query_id"]).join(radius, by + ["query_id"], "left")
-            .where((F.col("home").isNull() | (F.col("cell_id") != F.col("home")))
-                   & (F.col("_r2").isNull() | (F.col("_found") < k) | (F.col("distance2") <= F.col("_r2"))))
-            .select(*by, "query_id", "cell_id"))
-    q_more = q.join(cand, by + ["query_id"])
-    second = knn_join(q_more, train, k, keys=by + ["cell_id"], query_id="query_id")
-    both = first.unionByName(second)
+    if max_scan_share < 1.0:
+        # Share of (query, training row) pairs the surviving cells hold: one
+        # small aggregate.  When pruning cannot pay for the replication of
+        # queries to cells, the blocked scan gives the same exact answer.
+        sizes = cells.select(*by, "cell_id", "n")
+        scanned = cand.join(sizes, by + ["cell_id"]).agg(F.sum("n")).collect()[0][0] or 0
+        per_group_q = cd.select(*by, "query_id").distinct().groupBy(*by).count()
+        per_group_t = sizes.groupBy(*by).agg(F.sum("n").alias("nt"))
+        if by:
+            total = (per_group_q.join(per_group_t, by)
+                     .agg(F.sum(F.col("count") * F.col("nt"))).collect()[0][0] or 0)
+        else:
+            nq = per_group_q.collect()
+            nt = per_group_t.collect()
+            total = (nq[0]["count"] * (nt[0]["nt"] or 0)) if nq and nt else 0
+        if total and scanned > max_scan_share * total:
+            per_cell = knn_join(q, train.drop("cell_id"), k, keys=by, query_id="query_id")
+            return per_cell.select(*by, "query_id", "neighbor_id", "distance", "rank", "distance2")
+    per_cell = knn_join(q.join(cand, by + ["query_id"]), train, k, keys=by + ["cell_id"],
+                        query_id="query_id")
     order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (per_cell.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(*by, "query_id", "neighbor_id", "distance", F.col("rank").cast("int"), "distance2"))

@@ -58,7 +58,7 @@ def test_pruned_equals_brute_force_where_cells_are_skipped(spark):
     pts = np.round(rng.random((600, 3)), 2)  # rounded: many exact ties
     rows = [(i, int(i % 7) + 1, p.tolist()) for i, p in enumerate(pts)]
     train, queries = rows[:450], rows[450:]
-    got, assigned, cells = _pruned(spark, train, queries, 6, 5, 3)
+    got, assigned, cells = _pruned(spark, train, queries, 6, 5, 3)  # cells prune here
     brute = neighbors.knn_join(_samples(spark, queries), _samples(spark, train), 6)
     cols = ["query_id", "neighbor_id", "rank"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, brute.select(cols).collect()))
@@ -84,3 +84,16 @@ def test_per_file_pruned_equals_brute_force(spark, sf0001):
     a = plans.knn_test_from_text(spark, sf0001).collect()
     b = plans.knn_kdtree_test_from_text(spark, sf0001).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_cell_search_in_54_dimensions_equals_brute_force(spark, sf0001):
+    ks = plans.knn_set(spark, sf0001, 5000).cache()
+    train = ks.where("is_train").drop("is_train")
+    queries = ks.where("NOT is_train")
+    assigned = spatial.assign_cells(train, 5)
+    cells = spatial.cell_boxes(assigned)
+    cols = ["query_id", "neighbor_id", "rank"]
+    brute = sorted(map(tuple, neighbors.knn_join(queries, train, 6).select(cols).collect()))
+    for share in (1.0, 0.0):  # always through cells / always the blocked scan
+        got = spatial.knn_join_pruned(queries, assigned, cells, 6, max_scan_share=share)
+        assert sorted(map(tuple, got.select(cols).collect())) == brute
