@@ -53,23 +53,33 @@ def _split_choice(active: DataFrame, by: list[str], level: int, n_features: int,
                   features: str, approximate: bool = False) -> DataFrame:
     """Per cell: the feature to split on and its lower median (no row if none).
 
-    ``approximate`` takes medians from mergeable quantile sketches (one
-    aggregate, bounded state per group) instead of exact value counts.
+    Features are tried in cyclic order from ``level mod d``, one pass per
+    feature over the cells still without a split, so a level usually reads
+    one feature rather than all d.  ``approximate`` takes medians from
+    mergeable quantile sketches instead of exact value counts.
     """
     keys = by + ["cell_id"]
-    exploded = active.select(*keys, F.posexplode(features).alias("feature", "value"))
-    if approximate:
-        ok = exploded.groupBy(*keys, "feature").agg(
-            F.percentile_approx("value", 0.5, 1000).alias("median"), F.max("value").alias("maximum"))
-    else:
-        med = kth_smallest(exploded, keys + ["feature"], "value").withColumnRenamed("value", "median")
-        top = exploded.groupBy(*keys, "feature").agg(F.max("value").alias("maximum"))
-        ok = med.join(top, keys + ["feature"])
-    ok = ok.where(F.col("median") < F.col("maximum"))
-    order = F.pmod(F.col("feature") - F.lit(level), F.lit(n_features))
-    return ok.groupBy(*keys).agg(
-        F.min_by(F.struct(F.col("feature").alias("f"), F.col("median").alias("m")), order).alias("c")
-    ).select(*keys, F.col("c.f").alias("_f"), F.col("c.m").alias("_m"))
+    pending = active.select(*keys, features)
+    found = None
+    for offset in range(n_features):
+        f = (level + offset) % n_features
+        vals = pending.select(*keys, F.get(F.col(features), F.lit(f)).alias("value"))
+        if approximate:
+            stats = vals.groupBy(*keys).agg(F.percentile_approx("value", 0.5, 1000).alias("_m"),
+                                            F.max("value").alias("_max"))
+        else:
+            med = kth_smallest(vals, keys, "value").withColumnRenamed("value", "_m")
+            stats = med.join(vals.groupBy(*keys).agg(F.max("value").alias("_max")), keys)
+        stats = materialize(stats.select(*keys, F.lit(f).alias("_f"), "_m",
+                                         (F.col("_m") < F.col("_max")).alias("_ok")))
+        ok = stats.where("_ok").select(*keys, "_f", "_m")
+        found = ok if found is None else found.unionByName(ok)
+        # Cells whose median equals their maximum try the next feature.
+        blocked = stats.where(~F.col("_ok")).select(*keys)
+        if blocked.isEmpty():
+            break
+        pending = pending.join(blocked, keys, "left_semi")
+    return found
 
 
 def build_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
