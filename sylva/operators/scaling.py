@@ -23,7 +23,7 @@ class Ranges:
     maximum: list[float | None]
 
 
-def range_columns(features: str, positions: list[int], by: list[str] | None = None) -> list[Column]:
+def range_columns(features: str, positions: list[int]) -> list[Column]:
     vec = F.col(features)
     cols: list[Column] = []
     for j in positions:

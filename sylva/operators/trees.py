@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 from sylva.session import checkpoint_dir, work_dir
 
-NODES_SCHEMA = ("tree_id INT, node_id INT, feature INT, threshold DOUBLE, left_id INT, "
-                "right_id INT, prediction INT, impurity DOUBLE, n BIGINT")
-
-
 def _ml_input(samples: DataFrame, features: str = "features") -> DataFrame:
     return samples.select("*", array_to_vector(F.col(features)).alias("_vec"),
                           F.col("label").cast("double").alias("_label"))

@@ -8,14 +8,18 @@ id < floor(n * 0.7) and the rest are queries.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import neighbors, spatial
+from sylva.operators.numbering import with_row_id
 from sylva.operators.metrics import accuracy, accuracy_by
 from sylva.operators.scaling import fit_ranges, minmax_scale
-from sylva.operators.splits import ordered_split
-from sylva.plans.common import CELL_DEPTH, K, KNN_PRUNED_ROWS, KNN_ROWS, store
+from sylva.operators.splits import ordered_split, random_split
+from sylva.plans.common import (CELL_DEPTH, K, KNN_PRUNED_ROWS, KNN_ROWS, SEED, TREE_WEIGHTS,
+                                samples, store)
 from sylva.plans.sqltext import (INDEXED_VALID_CTES, VOTE_CTE, knn_set_ctes, neighbours_cte,
                                  squared_distance_sql)
 from sylva.session import read_table, work_dir
@@ -166,7 +170,6 @@ def _embeddings(spark: SparkSession, data_dir: str, labelled: bool) -> DataFrame
         ok = ok & F.col("label").isNotNull()
     rows = e.where(ok).select(F.col("vec_id").alias("id"), "label",
                               F.col("embedding").cast("array<double>").alias("features"))
-    from sylva.operators.numbering import with_row_id
     numbered = with_row_id(rows, ["id"], "_rank")
     return ordered_split(numbered, 0.7, id_col="_rank").drop("_rank")
 
@@ -345,12 +348,7 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
     are missed, which is the approximation: the work is about
     queries x leaf_rows instead of queries x training rows.
     """
-    import math
-
-    from sylva.operators.splits import random_split
-    from sylva.plans.common import TREE_WEIGHTS, SEED, samples as _samples
-
-    s = _samples(spark, data_dir).select("id", "label", "features")
+    s = samples(spark, data_dir).select("id", "label", "features")
     scaled = random_split(minmax_scale(s, fit_ranges(s)), TREE_WEIGHTS, SEED)
     scaled = store(scaled, "approx_knn_samples")
     train = scaled.where("part = 0").drop("part")
