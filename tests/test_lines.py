@@ -43,6 +43,7 @@ def _lines(spark, texts, file_name="f.csv"):
 
 
 def test_csv_rules_on_odd_lines(spark):
+    # Made-up survey lines for the test, one per rule.
     good = ",".join(["1"] * 54 + ["7"])
     texts = [
         good,                                   # valid
@@ -73,6 +74,7 @@ def test_csv_rules_on_odd_lines(spark):
 
 
 def test_feed_rules_on_odd_lines(spark):
+    # Made-up feed lines for the test.
     vals = " ".join(["1"] * 54)
     labeled = [f"3,{vals}", f"3,{vals}  ", f"3.0,{vals}\r", f"8,{vals}", f"3,{vals} NaN",
                f"3,{vals[:-2]}", "3," + vals.replace("1", "", 1), ""]
