@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import FEATURE_COLUMNS, feature_array
+from sylva.session import spread
 
 
 def assemble_features(plots: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def clean_plots(plots: DataFrame) -> DataFrame:
     complete = F.col("cover_type").isNotNull()
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    raw = (plots.where(complete)
+    raw = (spread(plots).where(complete)
            .select("plot_id", "cover_type", *FEATURE_COLUMNS, "site_id", "surveyed_at")
            .dropDuplicates(["plot_id"]))
     return raw.select(
