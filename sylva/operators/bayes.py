@@ -108,3 +108,15 @@ def nb_predict(model: NaiveBayesModel, samples: DataFrame, features: str = "feat
     keep = keep or []
     return samples.select("id", "label", *keep,
                           nb_prediction(model, features).alias("prediction"))
+
+
+def save_nb(model: NaiveBayesModel, path: str) -> None:
+    """Store a fitted model: its parameters table and its labels and smoothing."""
+    spark = SparkSession.getActiveSession()
+    model.params(spark).write.parquet(f"{path}/params")
+    spark.createDataFrame([(model.to_json(),)], "model STRING").coalesce(1).write.text(f"{path}/model")
+
+
+def load_nb(spark: SparkSession, path: str) -> NaiveBayesModel:
+    """Load a model stored by ``save_nb``."""
+    return NaiveBayesModel.from_json(spark.read.text(f"{path}/model").collect()[0][0])

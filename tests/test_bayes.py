@@ -60,3 +60,15 @@ def test_cross_validation_folds(spark, sf0001):
     assert sorted(r.fold for r in rows) == [0, 1, 2, 3, 4]
     total = plans.binned_samples(spark, sf0001).count()
     assert sum(r.n_test for r in rows) == total
+
+
+def test_saved_model_scores_identically(spark, sf0001, scratch_dir):
+    from sylva.operators.bayes import load_nb, save_nb
+    from sylva.plans.common import binned_samples, split_samples
+    train, test = split_samples(binned_samples(spark, sf0001), (0.6, 0.4))
+    model = nb_fit(train)
+    save_nb(model, scratch_dir + "/nb")
+    again = load_nb(spark, scratch_dir + "/nb")
+    a = {r.id: r.prediction for r in nb_predict(model, test).collect()}
+    b = {r.id: r.prediction for r in nb_predict(again, test).collect()}
+    assert a == b and again.labels == model.labels

@@ -131,3 +131,14 @@ def test_text_folder_round_trip(spark, scratch_dir):
     back = read_text_lines(spark, path).orderBy("line_id").collect()
     assert [r.line for r in back] == texts
     assert [r.line_id for r in back] == list(range(len(texts)))
+
+
+def test_csv_files_read_like_the_lines_table(spark, scratch_dir):
+    from sylva.sources.folders import read_labeled_csv_files
+    good = ",".join(["1"] * 54 + ["3"])
+    texts = ["elevation,aspect", good, "", good.replace("1,", "2,", 1) + "\r"]  # made-up lines
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id BIGINT, line STRING")
+    path = os.path.join(scratch_dir, "csv")
+    write_text_lines(df.coalesce(1), path)
+    rows = read_labeled_csv_files(spark, path).orderBy("id").collect()
+    assert [(r.id, r.label, r.features[0]) for r in rows] == [(0, 3, 1.0), (1, 3, 2.0)]
