@@ -19,34 +19,36 @@ from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import head_in_order, with_row_id
 from sylva.session import spread
 
-INTEGER_FIELD = r"^[ \t]*-?[0-9]+[ \t]*\z"
+INTEGER_FIELD = r"[ \t]*-?[0-9]+[ \t]*"
 BLANK = r"^\s*\z"
 N_FIELDS = N_FEATURES + 1
 
 
-def _fields(line: str = "line") -> Column:
-    body = F.regexp_replace(F.col(line), r"\r\z", "")
-    return F.split(body, ",", -1)
-
-
-def _ints(fields: Column) -> Column:
-    return F.transform(fields, lambda x: F.when(
-        x.rlike(INTEGER_FIELD), F.regexp_replace(x, r"[ \t]", "").try_cast("int")))
-
-
 def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATURES) -> DataFrame:
-    """Lines with ``reason`` (null when valid), ``label`` and ``features``."""
-    staged = (spread(lines).withColumn("_fields", _fields(line))
-              .withColumn("_ints", _ints(F.col("_fields"))))
-    fields, ints = F.col("_fields"), F.col("_ints")
+    """Lines with ``reason`` (null when valid), ``label`` and ``features``.
+
+    Once a line has n + 1 fields, one anchored regex over the whole line
+    checks every field's form, and a single array cast (null where a value
+    does not fit INT) yields the integers; no per-field lambda runs.
+    """
+    well_formed = (r"^(?:" + INTEGER_FIELD + r",){" + str(n_features) + r"}"
+                   + INTEGER_FIELD + r"\z")
+    staged = (spread(lines)
+              .withColumn("_body", F.regexp_replace(F.col(line), r"\r\z", ""))
+              .withColumn("_n_fields", F.size(F.split("_body", ",", -1)))
+              .withColumn("_formed", F.col("_body").rlike(well_formed))
+              .withColumn("_ints", F.when(F.col("_formed"), F.split(
+                  F.regexp_replace("_body", r"[ \t]", ""), ",", -1).try_cast("array<int>"))))
+    ints = F.col("_ints")
     label = F.get(ints, n_features)
     reason = (F.when(F.col(line).rlike(BLANK), F.lit("blank"))
-              .when(F.size(fields) != n_features + 1, F.lit("field_count"))
-              .when(~F.forall(ints, lambda x: x.isNotNull()), F.lit("not_integer"))
+              .when(F.col("_n_fields") != n_features + 1, F.lit("field_count"))
+              .when(~F.col("_formed") | (F.size(F.array_compact(ints)) != n_features + 1),
+                    F.lit("not_integer"))
               .when(~label.between(1, 7), F.lit("label_range")))
     return (staged.withColumn("reason", reason).withColumn("label", label)
-            .withColumn("features", F.transform(F.slice(ints, 1, n_features), lambda x: x.cast("double")))
-            .drop("_fields", "_ints"))
+            .withColumn("features", F.slice(ints, 1, n_features).cast("array<double>"))
+            .drop("_body", "_n_fields", "_formed", "_ints"))
 
 
 def _valid(checked: DataFrame) -> DataFrame:
