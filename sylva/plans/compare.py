@@ -1,4 +1,4 @@
-"""One score row per classifier job, each with its own reference settings."""
+"""One score row per classifier job, each with its own standard settings."""
 
 from __future__ import annotations
 
