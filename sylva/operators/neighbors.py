@@ -19,12 +19,18 @@ squared distance the smaller training id wins.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The tile kernel runs in Python workers: ship this module's functions by
+# value so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QUERY_BLOCK = 4096
 TRAIN_BLOCK = 16384
 CELLS_PER_CHUNK = 4_000_000
