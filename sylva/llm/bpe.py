@@ -200,7 +200,7 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     kept = docs.drop("token_ids", "n_tokens")
-    at = kept.columns.index(text_col)
+    names, at = kept.columns, kept.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(table.value, pattern)
@@ -211,7 +211,7 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
                 ids += encoder.encode([text or "" for text in texts])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
-                [*kept.columns, "token_ids", "n_tokens"])
+                [*names, "token_ids", "n_tokens"])
 
     schema = StructType([*kept.schema, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())])
     return kept.mapInArrow(run, schema)
@@ -221,13 +221,12 @@ def detokenize(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_i
     """Add ``decoded binary``, the bytes that packed token ids stand for; null ids give none."""
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     kept = docs.drop("decoded")
-    at = kept.columns.index(ids_col)
+    names, at = kept.columns, kept.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(table.value)
         for batch in batches:
             decoded = [encoder.decode(ids or b"") for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*kept.columns, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))
