@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 #: Split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a task remembers; a full memory starts afresh and changes no result.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 250_000
 TEXTS_AT_ONCE = 256
 PIECES_AT_ONCE = 10_000
 #: Bytes of a piece from which it is merged by itself.

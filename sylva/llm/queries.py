@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from sylva.llm.bpe import detokenize, read_ranks, tokenize
 from sylva.llm.jaccard import jaccard_components
+from sylva.llm.passage_quality import fit_quality, score_quality
 from sylva.llm.quality_rules import quality_rules
 from sylva.llm.sharding import shard_records
+from sylva.llm.toxicity import fit_toxicity, score_toxicity
 from sylva.llm.url_rules import SPAM_HOSTS, UrlRule, judge_urls
 from sylva.session import read_table
 
@@ -59,3 +61,26 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return detokenize(docs.drop("text"), ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Fifth of the documents, by a hash of the id, whose labels no classifier sees.
+HELD_OUT = "crc32(CAST(CAST(doc_id AS string) AS binary)) % 5 = 0"
+
+
+def _scores(docs: DataFrame, threshold: float) -> DataFrame:
+    return docs.selectExpr("doc_id", f"coalesce({HELD_OUT}, false) AS held_out", "score",
+                           f"CAST(score >= {threshold} AS int) AS predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from the labels not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return _scores(score_quality(docs, fit_quality(docs, labels)), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labels not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return _scores(score_toxicity(docs, fit_toxicity(docs, labels)), 0.5)

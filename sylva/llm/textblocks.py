@@ -100,10 +100,10 @@ def range_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((prefix[end] - prefix[start]) * down[start] + (end - start).astype(U64))
 
 
-def split_words(texts: Texts, lower: bool = True) -> Words:
-    """Maximal runs of characters other than ``SPACES``; A-Z lower-cased for the hash."""
+def split_words(texts: Texts, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Maximal runs of bytes that are not ``breaks``; A-Z lower-cased for the hash."""
     data, offsets = texts
-    solid = ~IS_SPACE[data]
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.empty_like(solid)
@@ -113,7 +113,7 @@ def split_words(texts: Texts, lower: bool = True) -> Words:
     start = np.flatnonzero(solid & (~before | edge[:-1]))
     end = np.flatnonzero(solid & (~after | edge[1:])) + 1
     text = np.searchsorted(offsets, start, "right") - 1
-    hashes = range_hash(prefix_hash(LOWER[data] if lower else data), start, end)
+    hashes = range_hash(prefix_hash(LOWER[data]), start, end)
     return Words(start, end, text, hashes)
 
 
