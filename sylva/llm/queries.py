@@ -11,6 +11,7 @@ from sylva.llm.bpe import detokenize, read_ranks, tokenize
 from sylva.llm.jaccard import jaccard_components
 from sylva.llm.passage_quality import fit_quality, score_quality
 from sylva.llm.quality_rules import quality_rules
+from sylva.llm.repeats import remove_repeats
 from sylva.llm.sharding import shard_records
 from sylva.llm.toxicity import fit_toxicity, score_toxicity
 from sylva.llm.url_rules import SPAM_HOSTS, UrlRule, judge_urls
@@ -84,3 +85,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     return _scores(score_toxicity(docs, fit_toxicity(docs, labels)), 0.5)
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all repeated strings of 400 bytes are cut."""
+    docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
