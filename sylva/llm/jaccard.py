@@ -13,8 +13,9 @@ first brought into regions where distances are small, and pivots divide those:
 3. Each region's pivot is its smallest node.  Every member's exact distance to
    the pivot links it or places it on a shell around the pivot.
 4. Members still in different components are compared, exactly, if the triangle
-   inequality allows a link between their shells; the links found so far spare
-   all other pairs, so a group of copies costs a star and not a clique.
+   inequality allows a link between their shells and the shingles that no other
+   node has leave enough to share.  The links found so far spare all other
+   pairs, so a group of copies costs a star and not a clique.
 """
 
 from __future__ import annotations
@@ -101,6 +102,17 @@ def _sign(percent: int, words: int):
     return run
 
 
+def _shingle_rows(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            for first, texts in blocks(column_texts(batch.column("text"))):
+                text, shingle = shingle_sets(texts, words)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[first + text]), pa.array(shingle.view(np.int64))],
+                                                 ["node", "shingle"])
+    return run
+
+
 def _overlaps(words: int):
     def sets(column):
         groups, values = [np.zeros(0, np.int64)], [np.zeros(0, U64)]
@@ -171,18 +183,29 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links = to_pivot.where(linked).select("a", "b")
     component = stored(connected_components(links), "component")
 
+    # Shingles of no other node: they bound what a node can share with any.
+    own = (nodes.select("node", "text").mapInArrow(_shingle_rows(words), "node long, shingle long")
+           .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    common = stored(sets.join(own, "node").selectExpr("node", "n_shingles - own AS common"), "common")
+
     shells = (regions.join(to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"),
                                            (1 - F.col("shared") / F.col("either")).alias("distance")),
                            ["node", "pivot"])
-              .join(component, "node", "left")
-              .select("cell", "node", "distance", F.coalesce("component", "node").alias("component")))
+              .join(component, "node", "left").join(common, "node", "left")
+              .join(sets.select("node", F.col("n_shingles").alias("size")), "node")
+              .select("cell", "node", "distance", F.coalesce("component", "node").alias("component"), "size",
+                      F.coalesce("common", "size").alias("common"))
+              .where(f"100 * common >= {percent} * size"))
     open_cells = shells.groupBy("cell").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
     shells = stored(shells.join(open_cells, "cell"), "shells")
     a, b = shells.alias("a"), shells.alias("b")
     reach = (100 - percent) / 100 + 1e-9
     rest = a.join(b, F.expr(f"""a.cell = b.cell AND a.component < b.component
-                                AND abs(a.distance - b.distance) <= {reach}""")).select(
+                                AND abs(a.distance - b.distance) <= {reach}
+                                AND {100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)
+                                """)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = stored(_compare(rest, nodes, words), "rest").where(linked).select("a", "b")
     component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b"))

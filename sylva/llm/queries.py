@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.llm.bpe import detokenize, read_ranks, tokenize
+from sylva.llm.decontaminate import benchmark_matches
 from sylva.llm.jaccard import jaccard_components
 from sylva.llm.passage_quality import fit_quality, score_quality
 from sylva.llm.quality_rules import quality_rules
@@ -92,3 +93,9 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or with up to a fifth of it edited."""
+    return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
+        F.col("id").alias("doc_id"), "item_id", "distance", "length")
