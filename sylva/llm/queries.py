@@ -14,6 +14,7 @@ from sylva.llm.passage_quality import fit_quality, score_quality
 from sylva.llm.quality_rules import quality_rules
 from sylva.llm.repeats import remove_repeats
 from sylva.llm.sharding import shard_records
+from sylva.llm.suffix_tree_lm import score_texts
 from sylva.llm.toxicity import fit_toxicity, score_toxicity
 from sylva.llm.url_rules import SPAM_HOSTS, UrlRule, judge_urls
 from sylva.session import read_table
@@ -99,3 +100,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with up to a fifth of it edited."""
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
         F.col("id").alias("doc_id"), "item_id", "distance", "length")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document, learned from four fifths of all documents."""
+    held_out = "coalesce(crc32(CAST(CAST({} AS string) AS binary)) % 5 = 1, false)"
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, docs.where("NOT " + held_out.format("doc_id"))).selectExpr(
+        "id AS doc_id", held_out.format("id") + " AS held_out", "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")
