@@ -17,8 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of links never grows and depth shrinks geometrically.  No group is
     gathered: every step is a grouped minimum and a join.
     """
+    def digest(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
     links = materialize(links.where("a <> b")
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = digest(links)
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -29,8 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .union(least.select("a", "m")))
         done = materialize(small.where("a <> b").select(
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-        if done.exceptAll(links).isEmpty() and done.count() == links.count():
+        after = digest(done)
+        if after == before:
             break
-        links = done
+        links, before = done, after
     return (done.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(done.select("b", "b").distinct()))
