@@ -31,9 +31,12 @@ from sylva.llm.components import connected_components
 from sylva.llm.textblocks import U64, blocks, column_texts, mix, shingle_sets
 from sylva.session import work_dir
 
-#: Parts beyond the pigeonhole bound, so that parts empty on both sides can go unreported.
-SPARE_PARTS = 2
+#: Parts beyond the pigeonhole bound, as a share of it.  Linked sets agree on all that many and one more, which
+#: tells them from sets that share a passage; parts empty on both sides can go unreported.
+SPARE_SHARE = 1 / 6
 WINDOW_RATIO = 1.5
+#: Times that nodes with too few shared signatures for any link leave, which may leave others with too few.
+PRUNINGS = 2
 
 
 def _differing(size: int, percent: int) -> int:
@@ -51,17 +54,22 @@ def _windows(largest: int, percent: int) -> np.ndarray:
 
 
 def _signatures(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, percent: int):
-    """(text index, signature) of every part of every text, for its window and the next."""
+    """(text index, signature) of every part of every text, for its window and the next.
+
+    Also returns how many signatures each text at least shares with a linked one.
+    """
     bounds = _windows(int(sizes.max(initial=0)) * 2, percent)
     window = np.searchsorted(bounds, sizes, "right") - 1
-    out_text, out_value = [], []
+    out_text, out_value, need = [], [], np.full(len(sizes), 1 << 30)
     for ahead in (0, 1):
         w = window + ahead
         inside = (w >= 0) & (sizes > 0)
         if ahead:
             inside &= 100 * sizes >= percent * bounds[np.maximum(w, 0)]
         upper = bounds[np.maximum(w, 0) + 1] - 1
-        parts = np.where(inside, 2 * upper * (100 - percent) // (100 + percent) + 1 + SPARE_PARTS, 0)
+        differing = 2 * upper * (100 - percent) // (100 + percent)
+        spare = 2 + (differing * SPARE_SHARE).astype(np.int64)
+        parts = np.where(inside, differing + 1 + spare, 0)
         base = np.cumsum(parts) - parts
         use = inside[text]
         key = base[text[use]] + ((shingle[use] >> U64(33)) % parts[text[use]].astype(U64)).astype(np.int64)
@@ -71,12 +79,13 @@ def _signatures(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, percen
         filled = np.bincount(key, minlength=total) > 0
         owner = np.repeat(np.arange(len(sizes)), parts)
         empty = np.bincount(owner[~filled], minlength=len(sizes))
-        report = filled | (empty > SPARE_PARTS)[owner]
+        report = filled | (empty > spare)[owner]
+        need = np.where(inside, np.minimum(need, 1 + spare - np.where(empty > spare, 0, empty)), need)
         part = (np.arange(total) - base[owner]).astype(U64)
         signature = mix(mix(low + (high << U64(32)) + part) + w[owner].astype(U64))
         out_text.append(owner[report])
         out_value.append(signature[report])
-    return np.concatenate(out_text), np.concatenate(out_value)
+    return np.concatenate(out_text), np.concatenate(out_value), need
 
 
 def _sign(percent: int, words: int):
@@ -89,7 +98,7 @@ def _sign(percent: int, words: int):
                 ends = np.cumsum(sizes)
                 run1 = np.concatenate([[U64(0)], np.cumsum(mix(shingle + U64(5)))])
                 run2 = np.concatenate([[U64(0)], np.cumsum(mix(shingle ^ U64(0x5555)))])
-                owner, signature = _signatures(text, shingle, sizes, percent)
+                owner, signature, need = _signatures(text, shingle, sizes, percent)
                 order = np.argsort(owner, kind="stable")
                 bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
                 yield pa.RecordBatch.from_arrays([
@@ -98,7 +107,8 @@ def _sign(percent: int, words: int):
                     pa.array((run2[ends] - run2[ends - sizes]).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
                                              pa.array(signature[order].view(np.int64))),
-                ], ["id", "n_shingles", "set_a", "set_b", "signatures"])
+                    pa.array(need),
+                ], ["id", "n_shingles", "set_a", "set_b", "signatures", "need"])
     return run
 
 
@@ -165,15 +175,24 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return spark.read.parquet(f"{base}/{name}")
 
     signed = stored(docs.mapInArrow(
-        _sign(percent, words), "id long, n_shingles long, set_a long, set_b long, signatures array<long>"), "signed")
+        _sign(percent, words), "id long, n_shingles long, set_a long, set_b long, signatures array<long>, need long"),
+        "signed")
     sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("node"))
     members = signed.select("id", "n_shingles", "set_a", "set_b").join(
         sets, ["set_a", "set_b", "n_shingles"], "left").select("id", "n_shingles", "node")
 
-    cells = signed.select(F.col("id").alias("node"), F.explode("signatures").alias("cell"))
-    cells = cells.join(sets.select("node"), "node", "left_semi")
-    pivots = cells.groupBy("cell").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    regions = stored(cells.join(pivots.select("cell", "pivot"), "cell").distinct(), "regions")
+    def shared_cells(cells: DataFrame) -> DataFrame:
+        """Cells with two nodes or more; dealt out once for both the pivots and the join with them."""
+        cells = cells.select("cell", "node").repartition("cell")
+        pivots = cells.groupBy("cell").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
+        return cells.join(pivots.where("pivot < last").select("cell", "pivot"), "cell").distinct()
+
+    needs = signed.select(F.col("id").alias("node"), "need", "signatures").join(sets.select("node"), "node", "left_semi")
+    regions = stored(shared_cells(needs.select("node", F.explode("signatures").alias("cell"))), "shared")
+    for k in range(PRUNINGS):
+        enough = (regions.groupBy("node").agg(F.count("*").alias("n"))
+                  .join(signed.select(F.col("id").alias("node"), "need").distinct(), "node").where("n >= need"))
+        regions = stored(shared_cells(regions.join(enough.select("node").distinct(), "node", "left_semi")), f"regions-{k}")
     nodes = stored(docs.withColumnRenamed("id", "node").join(regions.select("node").distinct(), "node", "left_semi")
                    .dropDuplicates(["node"]), "nodes")
 
@@ -205,8 +224,10 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rest = a.join(b, F.expr(f"""a.cell = b.cell AND a.component < b.component
                                 AND abs(a.distance - b.distance) <= {reach}
                                 AND {100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)
-                                """)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+                                """)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
+        F.count("*").alias("n"))
+    rest = (rest.join(signed.select(F.col("id").alias("a"), "need").distinct(), "a").where("n >= need")
+            .select("a", "b").distinct())
     more = stored(_compare(rest, nodes, words), "rest").where(linked).select("a", "b")
     component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                      .union(more))

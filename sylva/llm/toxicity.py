@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -22,7 +23,7 @@ from sylva.llm.textblocks import (
 from sylva.llm.training import labelled_sample
 
 #: Documents of either class that the voters and the classifier are fitted on, at most.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 3000
 #: Words that are insults in any context.
 INSULTS = ("idiot", "moron", "scum", "stupid", "loser", "worthless", "pathetic", "disgusting", "trash", "imbecile")
 #: Bytes of the word beginnings that serve as patterns beside whole words.
@@ -110,13 +111,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     Without toxic examples only the built-in list of insults speaks.
     """
     sample = labelled_sample(docs, labels, label_col, per_class)
-    rows = sample.mapInArrow(_sample_terms, "label int, terms array<long>").toArrow()
-    label = np.array(rows.column("label").to_pylist(), np.int64)
+    rows = sample.mapInArrow(_sample_terms, "label int, terms array<long>").toArrow().combine_chunks()
+    label = rows.column("label").to_numpy().astype(np.int64)
     given, _ = _known_insults()
-    lists = rows.column("terms").to_pylist()
-    doc = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    flat = np.fromiter((t for x in lists for t in x), np.int64, len(doc)).view(U64)
-    del rows, lists
+    sizes = pc.list_value_length(rows.column("terms")).to_numpy()
+    doc = np.repeat(np.arange(len(label), dtype=np.int32), sizes)
+    flat = pc.list_flatten(rows.column("terms")).to_numpy().view(U64)
+    del rows
     names, term = np.unique(np.concatenate([given, flat]), return_inverse=True)
     insults, term = term[:len(given)], term[len(given):]
     learned = [t for t in _cover(doc, term, label, len(names)) if t not in set(insults.tolist())]
