@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 #: Split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a task remembers; a full memory starts afresh and changes no result.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 150_000
 TEXTS_AT_ONCE = 256
 PIECES_AT_ONCE = 10_000
 #: Bytes of a piece from which it is merged by itself.
@@ -149,12 +149,11 @@ class Merges:
 
 
 class Encoder:
-    """Texts to packed token ids and back."""
+    """Texts to packed token ids."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.merges = Merges(ranks)
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
 
@@ -185,9 +184,17 @@ class Encoder:
         known.update(self.learn(new))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes of the tokens, joined."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes of packed token ids, joined."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into a few hundred rows, so that a task holds little at once."""
+    for batch in batches:
+        for k in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(k, TEXTS_AT_ONCE)
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
@@ -204,13 +211,10 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(table.value, pattern)
-        for batch in batches:
-            ids = []
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = batch.column(at).slice(k, TEXTS_AT_ONCE).to_pylist()
-                ids += encoder.encode([text or "" for text in texts])
+        for part in slices(batches):
+            ids = encoder.encode([text or "" for text in part.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
+                [*part.columns, pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())],
                 [*names, "token_ids", "n_tokens"])
 
     schema = StructType([*kept.schema, StructField("token_ids", BinaryType()), StructField("n_tokens", LongType())])
@@ -224,9 +228,9 @@ def detokenize(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_i
     names, at = kept.columns, kept.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(table.value)
-        for batch in batches:
-            decoded = [encoder.decode(ids or b"") for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
+        tokens = {rank: token for token, rank in table.value.items()}
+        for part in slices(batches):
+            decoded = [decode(ids or b"", tokens) for ids in part.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))
