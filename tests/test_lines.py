@@ -142,3 +142,12 @@ def test_csv_files_read_like_the_lines_table(spark, scratch_dir):
     write_text_lines(df.coalesce(1), path)
     rows = read_labeled_csv_files(spark, path).orderBy("id").collect()
     assert [(r.id, r.label, r.features[0]) for r in rows] == [(0, 3, 1.0), (1, 3, 2.0)]
+
+
+def test_part_files_are_read_by_number(spark, scratch_dir):
+    for number in ("00002", "99999", "100000"):
+        with open(f"{scratch_dir}/part-{number}-x.txt", "w") as part:
+            part.write(f"{number} a\n{number} b\n")
+    rows = read_text_lines(spark, scratch_dir).orderBy("line_id").collect()
+    assert [r.line for r in rows] == [f"{n} {x}" for n in ("00002", "99999", "100000") for x in "ab"]
+    assert [r.line_id for r in rows] == list(range(6))
