@@ -13,9 +13,12 @@ first brought into regions where distances are small, and pivots divide those:
 3. Each region's pivot is its smallest node.  Every member's exact distance to
    the pivot links it or places it on a shell around the pivot.
 4. Members still in different components are compared, exactly, if the triangle
-   inequality allows a link between their shells and the shingles that no other
-   node has leave enough to share.  The links found so far spare all other
-   pairs, so a group of copies costs a star and not a clique.
+   inequality allows a link between their shells, the shingles that no other
+   node has leave enough to share, and both deviate from the pivot in a common
+   shingle.  Two members that differ from each other by no less than they differ
+   from the pivot together would both be linked to it, so any other link shows
+   in the deviations, and in their rarest ones first.  The links found so far
+   spare all other pairs, so a group of copies costs a star and not a clique.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.llm.components import connected_components
@@ -123,21 +126,23 @@ def _shingle_rows(words: int):
     return run
 
 
-def _overlaps(words: int):
-    def sets(column):
-        groups, values = [np.zeros(0, np.int64)], [np.zeros(0, U64)]
-        for first, texts in blocks(column_texts(column)):
-            text, shingle = shingle_sets(texts, words)
-            groups.append(text + first)
-            values.append(shingle)
-        group = np.concatenate(groups)
-        return np.searchsorted(group, np.arange(len(column) + 1)), np.concatenate(values)
+def _column_sets(column, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the set of each row starts, and the shingles of all rows."""
+    groups, values = [np.zeros(0, np.int64)], [np.zeros(0, U64)]
+    for first, texts in blocks(column_texts(column)):
+        text, shingle = shingle_sets(texts, words)
+        groups.append(text + first)
+        values.append(shingle)
+    group = np.concatenate(groups)
+    return np.searchsorted(group, np.arange(len(column) + 1)), np.concatenate(values)
+
 
+def _overlaps(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
-                (ends_a, a), (ends_b, b) = sets(batch.column("text_a")), sets(batch.column("text_b"))
+                (ends_a, a), (ends_b, b) = (_column_sets(batch.column(c), words) for c in ("text_a", "text_b"))
                 shared = [len(np.intersect1d(a[ends_a[i]:ends_a[i + 1]], b[ends_b[i]:ends_b[i + 1]], True))
                           for i in range(len(batch))]
                 either = np.diff(ends_a) + np.diff(ends_b) - shared
@@ -147,12 +152,47 @@ def _overlaps(words: int):
     return run
 
 
-def _compare(pairs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """Exact set overlap of node pairs ``a, b``."""
+def _deviations(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 32):
+                batch = whole.slice(at, 32)
+                (ends_a, a), (ends_b, b) = (_column_sets(batch.column(c), words) for c in ("text_a", "text_b"))
+                apart = [np.setxor1d(a[ends_a[i]:ends_a[i + 1]], b[ends_b[i]:ends_b[i + 1]], True)
+                         for i in range(len(batch))]
+                row = np.repeat(np.arange(len(batch)), [len(x) for x in apart])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("a").take(pa.array(row)), batch.column("b").take(pa.array(row)),
+                     pa.array(np.concatenate(apart).view(np.int64))], ["node", "pivot", "shingle"])
+    return run
+
+
+def _with_texts(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Node pairs ``a, b`` with both texts."""
     left = nodes.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _overlaps(words), "a long, b long, shared long, either long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+
+
+def _compare(pairs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """Exact set overlap of node pairs ``a, b``."""
+    return _with_texts(pairs, nodes).mapInArrow(_overlaps(words), "a long, b long, shared long, either long")
+
+
+def _rarest_deviations(shells: DataFrame, nodes: DataFrame, words: int, percent: int, stored) -> DataFrame:
+    """``node, pivot, shingle, place``: enough of the shingles that only one of node and pivot has, rarest first.
+
+    A linked node differs in at most ``size * (100 - percent) / percent``
+    shingles, so it shares one of the rarest that many and one more.
+    """
+    apart = stored(_with_texts(shells.selectExpr("node AS a", "pivot AS b"), nodes).mapInArrow(
+        _deviations(words), "node long, pivot long, shingle long"), "deviations")
+    holders = apart.groupBy("pivot", "shingle").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("node", "pivot").orderBy("holders", "shingle")
+    return (apart.join(holders, ["pivot", "shingle"]).withColumn("place", F.row_number().over(rarest))
+            .join(shells.select("node", "pivot", "size"), ["node", "pivot"])
+            .where(f"holders > 1 AND place <= size * {100 - percent} div {percent} + 1")
+            .select("node", "pivot", "shingle", "place"))
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -208,26 +248,26 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
            .groupBy("node").agg(F.count("*").alias("own")))
     common = stored(sets.join(own, "node").selectExpr("node", "n_shingles - own AS common"), "common")
 
-    shells = (regions.join(to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"),
-                                           (1 - F.col("shared") / F.col("either")).alias("distance")),
-                           ["node", "pivot"])
+    shells = (to_pivot.selectExpr("a AS node", "b AS pivot", "1 - shared / either AS distance", "either - shared AS gap")
               .join(component, "node", "left").join(common, "node", "left")
               .join(sets.select("node", F.col("n_shingles").alias("size")), "node")
-              .select("cell", "node", "distance", F.coalesce("component", "node").alias("component"), "size",
+              .select("pivot", "node", "distance", "gap", F.coalesce("component", "node").alias("component"), "size",
                       F.coalesce("common", "size").alias("common"))
               .where(f"100 * common >= {percent} * size"))
-    open_cells = shells.groupBy("cell").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("cell")
-    shells = stored(shells.join(open_cells, "cell"), "shells")
-    a, b = shells.alias("a"), shells.alias("b")
+    open_regions = shells.groupBy("pivot").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("pivot")
+    shells = stored(shells.join(open_regions, "pivot"), "shells")
+    marked = stored(_rarest_deviations(shells, nodes, words, percent, stored).join(shells, ["node", "pivot"]), "marked")
+    a, b = marked.alias("a"), marked.alias("b")
     reach = (100 - percent) / 100 + 1e-9
-    rest = a.join(b, F.expr(f"""a.cell = b.cell AND a.component < b.component
+    # From a shared deviation on, both must have as many left as a link makes them share.
+    room = f"{100 - percent} * (a.size + b.size)"
+    rest = a.join(b, F.expr(f"""a.pivot = b.pivot AND a.shingle = b.shingle AND a.component < b.component
                                 AND abs(a.distance - b.distance) <= {reach}
                                 AND {100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)
-                                """)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
-        F.count("*").alias("n"))
-    rest = (rest.join(signed.select(F.col("id").alias("a"), "need").distinct(), "a").where("n >= need")
-            .select("a", "b").distinct())
+                                AND {100 + percent} * (b.gap - a.gap + 2 * a.place - 2) <= {room}
+                                AND {100 + percent} * (a.gap - b.gap + 2 * b.place - 2) <= {room}
+                                """)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     more = stored(_compare(rest, nodes, words), "rest").where(linked).select("a", "b")
     component = connected_components(component.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                      .union(more))
