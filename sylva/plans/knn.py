@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions.layout import N_MEASURES
 from sylva.operators import neighbors, spatial
 from sylva.operators.numbering import with_row_id
 from sylva.operators.metrics import accuracy, accuracy_by
@@ -342,7 +343,8 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
 
     The samples (measures min-max scaled over all of them) are split 70/30
     by the seeded hash.  Training rows are cut into cells by approximate
-    median splits deep enough for about ``leaf_rows`` rows per cell; each
+    median splits deep enough for about ``leaf_rows`` rows per cell, on the
+    measures only, as a flag hardly ever divides a cell in halves; each
     test row follows the same splits to one cell and takes the majority
     label of its k nearest training rows there.  Neighbours in other cells
     are missed, which is the approximation: the work is about
@@ -354,7 +356,7 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
     train = scaled.where("part = 0").drop("part")
     test = scaled.where("part = 1").drop("part")
     depth = max(1, math.ceil(math.log2(max(2, train.count()) / leaf_rows)))
-    assigned, splits = spatial.build_cells(train, depth, approximate=True)
+    assigned, splits = spatial.build_cells(train, depth, n_features=N_MEASURES, approximate=True)
     routed = spatial.route(test, splits, depth)
     nb = neighbors.knn_join(routed, assigned, k, keys=["cell_id"])
     votes = neighbors.vote(nb.drop("cell_id"), train.select("id", "label"))
