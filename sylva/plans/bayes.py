@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import unit_draw
-from sylva.operators.bayes import NaiveBayesModel, nb_fit, nb_predict
+from sylva.operators.bayes import NaiveBayesModel, nb_fit, nb_predict, save_nb
 from sylva.operators.metrics import (accuracy, accuracy_by, confusion_counts as _confusion,
                                      per_class_recall as _recall)
 from sylva.plans.common import (BAYES_WEIGHTS, SMOOTHING, binned_samples, split_samples,
@@ -62,9 +62,11 @@ def _fitted(spark: SparkSession, data_dir: str) -> tuple[NaiveBayesModel, DataFr
 
 
 def bayes_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fitted parameters (label, feature, log_prior, log_theta), stored."""
+    """Parameters (label, feature, log_prior, log_theta) of a fitted model, stored with it."""
     model, _ = _fitted(spark, data_dir)
-    return store(model.params(spark), "nb_params")
+    path = work_dir(spark, "nb_model")
+    save_nb(model, path)
+    return spark.read.parquet(f"{path}/params")
 
 
 def bayes_predictions(spark: SparkSession, data_dir: str, keep: list[str] | None = None
