@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sylva.operators.ranking import majority_vote
+
 # The tile kernel runs in Python workers: ship this module's functions by
 # value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -123,7 +125,8 @@ def _tile_function(k: int | None, keys: list[str], schema_cols: list[str]):
     def run(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(train) == 0:
             return pd.DataFrame({c: [] for c in schema_cols})
-        train = train.sort_values("_tid", kind="stable")
+        labelled = "_label" in schema_cols
+        train = train.sort_values(["_tid", "_label"] if labelled else ["_tid"], kind="stable")
         t_ids = train["_tid"].to_numpy()
         t = _matrix(train["_tvec"])
         t_by_feature = np.ascontiguousarray(t.T)
@@ -140,7 +143,10 @@ def _tile_function(k: int | None, keys: list[str], schema_cols: list[str]):
                 vals = d.ravel()
             else:
                 rows, cols, vals = shortlist_top_k(q[s:s + chunk], t, t_by_feature, t_norm, k)
-            parts.append(pd.DataFrame({"_qid": q_ids[s + rows], "_tid": t_ids[cols], "_d2": vals}))
+            part = pd.DataFrame({"_qid": q_ids[s + rows], "_tid": t_ids[cols], "_d2": vals})
+            if labelled:
+                part["_label"] = train["_label"].to_numpy()[cols]
+            parts.append(part)
         out = pd.concat(parts, ignore_index=True)
         for c in keys:
             out[c] = queries[c].iloc[0]
@@ -155,7 +161,8 @@ def _blocks(n: int, block: int) -> int:
 
 def _tiled_pairs(queries: DataFrame, train: DataFrame, k: int | None, keys: list[str],
                  query_block: int, train_block: int) -> DataFrame:
-    """Candidate rows (keys..., _qid, _tid, _d2) from every tile."""
+    """Candidate rows (keys..., _qid, _tid, _d2) from every tile, with _label if ``train`` has it."""
+    carried = [c for c in train.columns if c == "_label"]
     spark = queries.sparkSession
     if keys:
         qn = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
@@ -185,41 +192,47 @@ def _tiled_pairs(queries: DataFrame, train: DataFrame, k: int | None, keys: list
     # derive from one table, and distinct names keep the cogroup unambiguous.
     t = (t.withColumn("_tb", F.pmod(F.xxhash64("_tid"), F.col("_B")).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_A") - 1)))
-         .select(*[F.col(c).alias(f"_t_{c}") for c in keys + ["_qb", "_tb"]], "_tid", "_tvec"))
+         .select(*[F.col(c).alias(f"_t_{c}") for c in keys + ["_qb", "_tb"]], "_tid", "_tvec", *carried))
     key_types = {f.name: f.dataType.simpleString() for f in queries.schema.fields if f.name in keys}
-    schema_cols = keys + ["_qid", "_tid", "_d2"]
-    schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["_qid BIGINT", "_tid BIGINT", "_d2 DOUBLE"])
+    schema_cols = keys + ["_qid", "_tid", "_d2"] + carried
+    schema = ", ".join([f"{c} {key_types[c]}" for c in keys] + ["_qid BIGINT", "_tid BIGINT", "_d2 DOUBLE"]
+                       + [f"{c} INT" for c in carried])
     group = keys + ["_qb", "_tb"]
     return (q.groupBy(*group).cogroup(t.groupBy(*[f"_t_{c}" for c in group]))
             .applyInPandas(_tile_function(k, keys, schema_cols), schema))
 
 
 def _prepare(queries: DataFrame, train: DataFrame, query_id: str, train_id: str, features: str,
-             keys: list[str]) -> tuple[DataFrame, DataFrame]:
+             keys: list[str], label: str | None = None) -> tuple[DataFrame, DataFrame]:
     q = queries.select(*keys, F.col(query_id).cast("bigint").alias("_qid"),
                        F.col(features).alias("_qvec"))
     t = train.select(*keys, F.col(train_id).cast("bigint").alias("_tid"),
-                     F.col(features).alias("_tvec"))
+                     F.col(features).alias("_tvec"),
+                     *[F.col(c).cast("int").alias("_label") for c in [label] if c])
     return q, t
 
 
 def knn_join(queries: DataFrame, train: DataFrame, k: int = 6, keys: list[str] | None = None,
              query_id: str = "id", train_id: str = "id", features: str = "features",
-             query_block: int = QUERY_BLOCK, train_block: int = TRAIN_BLOCK) -> DataFrame:
+             query_block: int = QUERY_BLOCK, train_block: int = TRAIN_BLOCK,
+             label: str | None = None) -> DataFrame:
     """The k nearest training rows of each query (all of them if fewer).
 
     Returns keys..., query_id, neighbor_id, distance, rank (1..k), plus the
-    exact squared distance ``distance2`` used for ordering.
+    exact squared distance ``distance2`` used for ordering.  ``label`` names
+    a non-null class column of ``train`` to return as ``neighbor_label``, so
+    training rows that share an id each keep their own class.
     """
     keys = list(keys or [])
-    q, t = _prepare(queries, train, query_id, train_id, features, keys)
+    q, t = _prepare(queries, train, query_id, train_id, features, keys, label)
+    carried = ["_label"] if label else []
     cand = _tiled_pairs(q, t, k, keys, query_block, train_block)
-    order = Window.partitionBy(*keys, "_qid").orderBy("_d2", "_tid")
+    order = Window.partitionBy(*keys, "_qid").orderBy("_d2", "_tid", *carried)
     return (cand.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select(*keys, F.col("_qid").alias("query_id"), F.col("_tid").alias("neighbor_id"),
                     F.sqrt("_d2").alias("distance"), F.col("rank").cast("int").alias("rank"),
-                    F.col("_d2").alias("distance2")))
+                    F.col("_d2").alias("distance2"), *[F.col(c).alias("neighbor_label") for c in carried]))
 
 
 def pair_distances(queries: DataFrame, train: DataFrame, keys: list[str] | None = None,
@@ -233,16 +246,8 @@ def pair_distances(queries: DataFrame, train: DataFrame, keys: list[str] | None
                     F.sqrt("_d2").alias("distance")))
 
 
-def vote(neighbours: DataFrame, labels: DataFrame, keys: list[str] | None = None,
-         label_id: str = "id") -> DataFrame:
-    """Majority label of each query's neighbours; ties to the smallest label.
-
-    ``labels`` maps training id to label (within ``keys`` groups).
-    """
+def vote(neighbours: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Majority ``neighbor_label`` of each query's neighbours; ties to the smallest label."""
     keys = list(keys or [])
-    lab = labels.select(*keys, F.col(label_id).alias("neighbor_id"), F.col("label").alias("_nl"))
-    counted = (neighbours.join(lab, keys + ["neighbor_id"])
-               .groupBy(*keys, "query_id", "_nl").agg(F.count(F.lit(1)).alias("_votes")))
-    best = counted.groupBy(*keys, "query_id").agg(
-        F.max(F.struct(F.col("_votes"), (-F.col("_nl")).alias("_neg"))).alias("_best"))
-    return best.select(*keys, "query_id", (-F.col("_best._neg")).cast("int").alias("prediction"))
+    best = majority_vote(neighbours, [*keys, "query_id"], "neighbor_label")
+    return best.select(*keys, "query_id", F.col("neighbor_label").alias("prediction"))

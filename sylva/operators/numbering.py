@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sylva.session import materialize
 
+#: Lines are counted in blocks of 2^16 positions.
+LINE_BLOCK_BITS = 16
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -72,16 +75,35 @@ def prefix_sum(df: DataFrame, order_cols: list[str], weight_col: str, out_col: s
             .drop("_part", "_pos", "_local", "_offset"))
 
 
+def _line_positions(df: DataFrame, id_col: str, file_col: str, pos_col: str, n: int | None) -> DataFrame:
+    block = F.shiftright(F.col(pos_col).cast("bigint"), LINE_BLOCK_BITS)
+    counts = df.groupBy(F.col(file_col).alias("_file"), block.alias("_start")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    if n is not None:
+        blocks = blocks.where(F.col("_before") < n)
+    within = Window.partitionBy(file_col, "_block").orderBy(pos_col)
+    rows = df.withColumn("_block", block).join(
+        blocks, F.col(file_col).eqNullSafe(F.col("_file")) & F.col("_block").eqNullSafe(F.col("_start")))
+    return (rows.withColumn(id_col, (F.col("_before") + F.row_number().over(within) - 1).cast("bigint"))
+            .drop("_file", "_start", "_block", "_before"))
+
+
+def with_line_id(df: DataFrame, id_col: str = "row_id", file_col: str = "file_name",
+                 pos_col: str = "line_no") -> DataFrame:
+    """Add the dense 0-based position of each line in (file, position) order.
+
+    Lines are counted per file and block of positions; a running total over
+    that small table starts each block, and lines are ranked within theirs.
+    Nothing is stored, and one huge file is many blocks.
+    """
+    return _line_positions(df, id_col, file_col, pos_col, None)
+
+
 def head_in_order(df: DataFrame, n: int, file_col: str = "file_name", pos_col: str = "line_no",
                   id_col: str = "row_id") -> DataFrame:
     """The first ``n`` rows in (file, position) order, numbered 0..n-1.
 
-    Only the files that hold the first n rows are sorted: per-file counts
-    (a partially aggregated count) give each file its starting position, and
-    the rows of files starting at or beyond n are dropped before numbering.
+    Only the blocks of lines that hold the first n rows are ranked.
     """
-    counts = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
-    starts = prefix_sum(counts, [file_col], "_n", "_start")
-    needed = starts.where((F.col("_start") < F.lit(n)) & (F.col("_n") > 0)).select(file_col)
-    kept = df.join(needed, file_col, "left_semi")
-    return with_row_id(kept, [file_col, pos_col], id_col).where(F.col(id_col) < F.lit(n))
+    return _line_positions(df, id_col, file_col, pos_col, n).where(F.col(id_col) < n)

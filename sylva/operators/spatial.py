@@ -21,10 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
-from sylva.operators.neighbors import knn_join
+from sylva.operators.neighbors import TRAIN_BLOCK, knn_join
 from sylva.operators.ranking import kth_smallest
 from sylva.session import materialize
 
+#: Deepest level whose splits (at most 2^level short rows) are broadcast.
+BROADCAST_LEVELS = 14
+
 
 def lower_median(rows: DataFrame, value: Column, by: list[str] | None = None) -> DataFrame:
     """The ((n + 1) div 2)-th smallest ``value`` per group, as ``median``."""
@@ -117,15 +120,16 @@ def route(rows: DataFrame, splits: DataFrame, depth: int, by: list[str] | None =
           features: str = "features") -> DataFrame:
     """Send new rows down the same splits: ``rows`` with the cell_id they reach.
 
-    The splits table has at most 2^depth rows per group, one level joined
-    at a time.
+    One level is joined at a time.  Level L has at most 2^L splits: the upper
+    levels are broadcast, and below them rows are spread over enough cells
+    to be shuffled by cell.
     """
     by = list(by or [])
     keys = by + ["cell_id"]
     cur = rows.withColumn("cell_id", F.lit(1).cast("bigint"))
     for level in range(depth):
         level_splits = splits.where(F.col("level") == level).drop("level")
-        if not by:
+        if not by and level <= BROADCAST_LEVELS:
             level_splits = F.broadcast(level_splits)
         x = F.get(F.col(features), F.col("_f"))
         cur = (cur.join(level_splits, keys, "left")
@@ -209,50 +213,38 @@ def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None =
 def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k: int = 6,
                     by: list[str] | None = None, query_id: str = "id", train_id: str = "id",
                     features: str = "features", n_features: int = N_FEATURES,
-                    max_scan_share: float = 0.5) -> DataFrame:
+                    label: str | None = None, block_rows: int = TRAIN_BLOCK) -> DataFrame:
     """Exact k nearest rows searched through cells; equals ``knn_join``.
 
     ``assigned`` holds the training rows with their cell_id, ``cells`` the
     boxes.  For each query, a cell with at least k rows has all of them
     within its far-corner distance, so the smallest such distance bounds
     the k-th neighbour's; only cells whose box distance is within that
-    bound (``<=``, so ties are kept) are searched, in one blocked pass
-    keyed by cell, and the per-cell top-k lists are merged.  If the surviving
-    cells hold more than ``max_scan_share`` of all (query, training row)
-    pairs, as with many wide features, one blocked scan is cheaper than
-    replicating queries to cells and is used instead.  Returns by...,
-    query_id, neighbor_id, distance, rank and the exact squared distance.
+    bound (``<=``, so ties are kept) can hold a neighbour.  Neighbouring
+    cells are packed into blocks of about ``block_rows`` training rows, and
+    a query is sent to the blocks that hold a cell it needs: where boxes are
+    wide and nothing can be skipped, the work is that of the plain scan.
+    Returns by..., query_id, neighbor_id, distance, rank, the exact squared
+    distance and, given ``label``, neighbor_label.
     """
     by = list(by or [])
-    # Read by the bound, the candidates and the scan-share check: store once.
+    before = Window.partitionBy(*by).orderBy("cell_id").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = cells.select(*by, "cell_id", F.floor(
+        F.coalesce(F.sum("n").over(before), F.lit(0)) / block_rows).alias("_block"))
+    # Read by the bound and by the candidates: store once.
     cd = materialize(cell_distances(queries, cells, by, query_id, features, n_features))
     bound = cd.groupBy(*by, "query_id").agg(
         F.min(F.when(F.col("n") >= k, F.col("far2"))).alias("_r2"))
-    cand = (cd.join(bound, by + ["query_id"])
-            .where(F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
-            .select(*by, "query_id", "cell_id"))
+    needed = (cd.join(bound, by + ["query_id"])
+              .where(F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
+              .join(blocks, by + ["cell_id"]).select(*by, "query_id", "_block").distinct())
     q = queries.select(*by, F.col(query_id).alias("query_id"), F.col(features).alias("features"))
-    train = assigned.select(*by, "cell_id", F.col(train_id).alias("id"), F.col(features).alias("features"))
-    if max_scan_share < 1.0:
-        # Share of (query, training row) pairs the surviving cells hold: one
-        # small aggregate.  When pruning cannot pay for the replication of
-        # queries to cells, the blocked scan gives the same exact answer.
-        sizes = cells.select(*by, "cell_id", "n")
-        scanned = cand.join(sizes, by + ["cell_id"]).agg(F.sum("n")).collect()[0][0] or 0
-        per_group_q = cd.select(*by, "query_id").distinct().groupBy(*by).count()
-        per_group_t = sizes.groupBy(*by).agg(F.sum("n").alias("nt"))
-        if by:
-            total = (per_group_q.join(per_group_t, by)
-                     .agg(F.sum(F.col("count") * F.col("nt"))).collect()[0][0] or 0)
-        else:
-            nq = per_group_q.collect()
-            nt = per_group_t.collect()
-            total = (nq[0]["count"] * (nt[0]["nt"] or 0)) if nq and nt else 0
-        if total and scanned > max_scan_share * total:
-            per_cell = knn_join(q, train.drop("cell_id"), k, keys=by, query_id="query_id")
-            return per_cell.select(*by, "query_id", "neighbor_id", "distance", "rank", "distance2")
-    per_cell = knn_join(q.join(cand, by + ["query_id"]), train, k, keys=by + ["cell_id"],
-                        query_id="query_id")
-    order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id")
-    return (per_cell.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(*by, "query_id", "neighbor_id", "distance", F.col("rank").cast("int"), "distance2"))
+    train = (assigned.join(blocks, by + ["cell_id"])
+             .select(*by, "_block", F.col(train_id).alias("id"), F.col(features).alias("features"),
+                     *[F.col(c).alias("label") for c in [label] if c]))
+    per_block = knn_join(q.join(needed, by + ["query_id"]), train, k, keys=by + ["_block"],
+                         query_id="query_id", label="label" if label else None)
+    carried = ["neighbor_label"] if label else []
+    order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id", *carried)
+    return (per_block.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(*by, "query_id", "neighbor_id", "distance", F.col("rank").cast("int"), "distance2", *carried))

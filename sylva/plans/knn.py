@@ -62,9 +62,9 @@ def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.pair_distances(queries, train)
 
 
-def knn_predictions(ks: DataFrame, neighbours: DataFrame) -> DataFrame:
-    train, queries = _sides(ks)
-    votes = neighbors.vote(neighbours, train.select("id", "label"))
+def knn_predictions(queries: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """id, label and the majority label of the neighbours of each query."""
+    votes = neighbors.vote(neighbours)
     return (queries.select("id", "label")
             .join(votes.withColumnRenamed("query_id", "id"), "id", "left")
             .select("id", "label", "prediction"))
@@ -74,19 +74,15 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority label of each K(5,000) query's 6 nearest rows, stored."""
     ks = knn_set(spark, data_dir, KNN_ROWS).cache()
     train, queries = _sides(ks)
-    return store(knn_predictions(ks, neighbors.knn_join(queries, train, K)), "knn_predictions")
+    return store(knn_predictions(queries, neighbors.knn_join(queries, train, K, label="label")), "knn_predictions")
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbour row with the neighbour's and the query's true class."""
     ks = knn_set(spark, data_dir, KNN_ROWS).cache()
     train, queries = _sides(ks)
-    nb = neighbors.knn_join(queries, train, K)
-    labels = ks.select("id", "label")
-    return (nb.join(labels.select(F.col("id").alias("neighbor_id"), F.col("label").alias("neighbor_label")),
-                    "neighbor_id")
-            .join(labels.select(F.col("id").alias("query_id"), F.col("label").alias("query_label")),
-                  "query_id")
+    nb = neighbors.knn_join(queries, train, K, label="label")
+    return (nb.join(queries.select(F.col("id").alias("query_id"), F.col("label").alias("query_label")), "query_id")
             .select("query_id", "neighbor_id", "rank", "neighbor_label", "query_label"))
 
 
@@ -97,14 +93,9 @@ def knn_accuracy_by_k(spark: SparkSession, data_dir: str, max_k: int = 15) -> Da
     """
     ks = knn_set(spark, data_dir, KNN_ROWS).cache()
     train, queries = _sides(ks)
-    nb = neighbors.knn_join(queries, train, max_k)
-    per_k = (nb.withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(max_k))))
-             .join(train.select(F.col("id").alias("neighbor_id"), F.col("label").alias("_nl")),
-                   "neighbor_id"))
-    counted = per_k.groupBy("k", "query_id", "_nl").agg(F.count(F.lit(1)).alias("_v"))
-    best = counted.groupBy("k", "query_id").agg(
-        F.max(F.struct("_v", (-F.col("_nl")).alias("_neg"))).alias("_b"))
-    preds = (best.select("k", F.col("query_id").alias("id"), (-F.col("_b._neg")).alias("prediction"))
+    nb = neighbors.knn_join(queries, train, max_k, label="label")
+    per_k = nb.withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(max_k))))
+    preds = (neighbors.vote(per_k, keys=["k"]).withColumnRenamed("query_id", "id")
              .join(queries.select("id", "label"), "id"))
     return accuracy_by(preds, ["k"]).select(F.col("k").cast("int"), "n_test", "n_correct", "accuracy")
 
@@ -130,21 +121,20 @@ def knn_job(spark: SparkSession, data_dir: str, n: int = KNN_ROWS, k: int = K) -
     """Whole brute-force kNN job: CSV lines to holdout accuracy."""
     ks = _written_and_read(knn_set(spark, data_dir, n, quarantine=True)).cache()
     train, queries = _sides(ks)
-    nb = store(neighbors.knn_join(queries, train, k), "knn_job_neighbours")
-    return store(accuracy(knn_predictions(ks, nb)), "knn_job_score")
+    nb = store(neighbors.knn_join(queries, train, k, label="label"), "knn_job_neighbours")
+    return store(accuracy(knn_predictions(queries, nb)), "knn_job_score")
 
 
 def _per_file_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = feed.indexed_with_copies(read_table(spark, data_dir, "feed_lines")
-                                    .where(F.col("fmt") == "indexed"))
-    rows = rows.where(~F.col("is_copy")).select("file_name", "line_id", "id", "label", "features")
+    lines = read_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "indexed")
+    store(feed.text_line_errors(lines), "indexed_quarantine")
+    rows = feed.indexed_without_copies(lines).select("file_name", "line_id", "id", "label", "features")
     return ordered_split(store(rows, "indexed_rows"), 0.7, by=["file_name"])
 
 
 def _per_file_score(ks: DataFrame, nb: DataFrame) -> DataFrame:
-    train = ks.where("is_train")
     queries = ks.where("NOT is_train")
-    votes = neighbors.vote(nb, train.select("file_name", "id", "label"), keys=["file_name"])
+    votes = neighbors.vote(nb, keys=["file_name"])
     preds = (queries.select("file_name", F.col("line_id").alias("query_id"), "label")
              .join(votes, ["file_name", "query_id"], "left"))
     files = ks.select("file_name").distinct()
@@ -158,7 +148,7 @@ def knn_test_from_text(spark: SparkSession, data_dir: str, k: int = K) -> DataFr
     """Per indexed-text file: 70/30 split by id, exact 6-NN vote, accuracy."""
     ks = _per_file_set(spark, data_dir).cache()
     train, queries = _sides(ks)
-    nb = neighbors.knn_join(queries, train, k, keys=["file_name"], query_id="line_id")
+    nb = neighbors.knn_join(queries, train, k, keys=["file_name"], query_id="line_id", label="label")
     nb = store(nb, "file_neighbours")
     return store(_per_file_score(ks, nb), "file_knn_scores")
 
@@ -185,7 +175,7 @@ def embeddings_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Majority label of each query embedding's 6 nearest training embeddings."""
     es = _embeddings(spark, data_dir, labelled=True).cache()
     train, queries = _sides(es)
-    return knn_predictions(es, neighbors.knn_join(queries, train, K))
+    return knn_predictions(queries, neighbors.knn_join(queries, train, K, label="label"))
 
 
 _K5 = knn_set_ctes(KNN_ROWS)
@@ -292,7 +282,7 @@ def _pruned(ks: DataFrame, k: int = K, by: list[str] | None = None,
             query_id: str = "id") -> DataFrame:
     assigned, cells = _train_cells(ks, by)
     return spatial.knn_join_pruned(ks.where("NOT is_train"), assigned, cells, k, by,
-                                   query_id=query_id)
+                                   query_id=query_id, label="label")
 
 
 def knn_join_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +297,7 @@ def knn_kdtree_job(spark: SparkSession, data_dir: str, n: int = KNN_PRUNED_ROWS,
     """Whole pruned kNN job: CSV lines to holdout accuracy, searched through cells."""
     ks = _written_and_read(knn_set(spark, data_dir, n, quarantine=True)).cache()
     nb = store(_pruned(ks, k), "pruned_job_neighbours")
-    return store(accuracy(knn_predictions(ks, nb)), "pruned_job_score")
+    return store(accuracy(knn_predictions(ks.where("NOT is_train"), nb)), "pruned_job_score")
 
 
 def knn_kdtree_test_from_text(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
@@ -358,10 +348,8 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
     depth = max(1, math.ceil(math.log2(max(2, train.count()) / leaf_rows)))
     assigned, splits = spatial.build_cells(train, depth, n_features=N_MEASURES, approximate=True)
     routed = spatial.route(test, splits, depth)
-    nb = neighbors.knn_join(routed, assigned, k, keys=["cell_id"])
-    votes = neighbors.vote(nb.drop("cell_id"), train.select("id", "label"))
-    return (test.select("id", "label").join(votes.withColumnRenamed("query_id", "id"), "id", "left")
-            .select("id", "label", "prediction"))
+    nb = neighbors.knn_join(routed, assigned, k, keys=["cell_id"], label="label")
+    return knn_predictions(test, nb)
 
 
 # Reference SQL: per-file brute-force 6-NN scores over the indexed feed.

@@ -57,15 +57,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's parallelism if it has fewer partitions.
-
-    Costly per-row parsing of a small, single-file input would otherwise run
-    in one task; inputs that already span more partitions are unchanged.
-    """
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallel:
-        return df.repartition(parallel)
-    return df

@@ -11,13 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
-from sylva.operators.numbering import head_in_order, with_row_id
-from sylva.session import spread
+from sylva.operators.numbering import head_in_order, with_line_id
 
 INTEGER_FIELD = r"[ \t]*-?[0-9]+[ \t]*"
 BLANK = r"^\s*\z"
@@ -33,7 +31,7 @@ def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATUR
     """
     well_formed = (r"^(?:" + INTEGER_FIELD + r",){" + str(n_features) + r"}"
                    + INTEGER_FIELD + r"\z")
-    staged = (spread(lines)
+    staged = (lines
               .withColumn("_body", F.regexp_replace(F.col(line), r"\r\z", ""))
               .withColumn("_n_fields", F.size(F.split("_body", ",", -1)))
               .withColumn("_formed", F.col("_body").rlike(well_formed))
@@ -65,33 +63,21 @@ def read_labeled_csv(lines: DataFrame,
                      quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
     """Valid lines as samples (id, line_id, label, features), id in file order.
 
-    The checked lines are persisted while they are numbered, so the parse
-    runs once (a filter on ``reason`` would otherwise be pushed below it and
-    repeat it); ``quarantine``, when given, receives the rejected lines from
-    the same parse.  Numbering checkpoints its result, after which the
-    checked lines are released.
+    ``quarantine``, when given, receives the rejected lines.
     """
-    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine is not None:
-            quarantine(_errors(checked))
-        return (with_row_id(_valid(checked), ["file_name", "line_no"], "id")
-                .select("id", "line_id", "label", "features"))
-    finally:
-        checked.unpersist()
+    if quarantine is not None:
+        quarantine(csv_line_errors(lines))
+    return with_line_id(_valid(csv_checked(lines)), "id").select("id", "line_id", "label", "features")
 
 
-def first_valid_csv(lines: DataFrame, n: int,
+def first_valid_csv(lines: DataFrame, n: int | None,
                     quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
-    """The first ``n`` valid lines in file order, numbered 0..n-1."""
-    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine is not None:
-            quarantine(_errors(checked))
-        return (head_in_order(_valid(checked), n, id_col="id")
-                .select("id", "line_id", "label", "features"))
-    finally:
-        checked.unpersist()
+    """The first ``n`` valid lines in file order (None: all), numbered from 0."""
+    if n is None:
+        return read_labeled_csv(lines, quarantine)
+    if quarantine is not None:
+        quarantine(csv_line_errors(lines))
+    return head_in_order(_valid(csv_checked(lines)), n, id_col="id").select("id", "line_id", "label", "features")
 
 
 def csv_line_errors(lines: DataFrame) -> DataFrame:

@@ -14,13 +14,11 @@ without a fractional part and doubles in their shortest exact form.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
-from sylva.operators.numbering import with_row_id
-from sylva.session import spread
+from sylva.operators.numbering import with_line_id
 
 # A finite, unsigned decimal number, optionally with an exponent.
 UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -51,7 +49,7 @@ def _to_label(text: Column) -> Column:
 def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     # Each step is its own column, so the checks below read stored values
     # instead of re-running the text parse inside every lambda.
-    staged = (spread(lines).withColumn("_body", _body())
+    staged = (lines.withColumn("_body", _body())
               .withColumn("_head", F.substring_index("_body", ",", 1))
               .withColumn("_tokens", F.split(F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30), " ", -1))
               .withColumn("_values", F.transform("_tokens", lambda t: t.try_cast("double")))
@@ -71,13 +69,9 @@ def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
 
 
 def _numbered(checked: DataFrame) -> DataFrame:
-    """Valid rows numbered in (file_name, line_no) order; parse once."""
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
-        return with_row_id(valid, ["file_name", "line_no"], "id").select("id", "label", "features")
-    finally:
-        checked.unpersist()
+    """Valid rows numbered in (file_name, line_no) order."""
+    valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
+    return with_line_id(valid, "id").select("id", "label", "features")
 
 
 def read_labeled_text(lines: DataFrame) -> DataFrame:
@@ -95,7 +89,7 @@ def format_labeled(samples: DataFrame) -> DataFrame:
 # --- LIBSVM -------------------------------------------------------------------
 
 def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    staged = (spread(lines).withColumn("_body", _body())
+    staged = (lines.withColumn("_body", _body())
               .withColumn("_head", F.substring_index("_body", " ", 1))
               .withColumn("_rest", F.substring(F.col("_body"), F.length("_head") + 2, 1 << 30))
               .withColumn("_pairs", F.when(F.col("_rest") == "", F.array().cast("array<string>"))
@@ -145,7 +139,7 @@ def format_libsvm(samples: DataFrame) -> DataFrame:
 # --- indexed text -------------------------------------------------------------
 
 def indexed_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
-    staged = (spread(lines).withColumn("_tokens", F.split(_body(), " ", -1))
+    staged = (lines.withColumn("_tokens", F.split(_body(), " ", -1))
               .withColumn("_values", F.transform(F.slice("_tokens", 3, n_features),
                                                  lambda t: t.try_cast("double"))))
     tokens, values = F.col("_tokens"), F.col("_values")
@@ -165,24 +159,21 @@ def indexed_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
             .drop("_tokens", "_values"))
 
 
-def indexed_with_copies(lines: DataFrame) -> DataFrame:
-    """Valid indexed lines with ``is_copy``: an exact copy of an earlier line
-    of the same file.
+def indexed_without_copies(lines: DataFrame) -> DataFrame:
+    """Valid indexed lines, of exact copies in a file the first only.
 
-    The first occurrence per (file, line text) is found with a partially
-    aggregated ``min`` so a line repeated many times costs one small group
-    per task before the shuffle.
+    Copies are merged as raw text before the parse: a line repeated many
+    times costs one small group per task, and is parsed once.
     """
-    valid = indexed_checked(lines).where(F.col("reason").isNull())
-    first = valid.groupBy("file_name", "line").agg(F.min("line_no").alias("_first"))
-    return (valid.join(first, ["file_name", "line"])
-            .withColumn("is_copy", F.col("line_no") != F.col("_first")).drop("_first"))
+    ids = [F.min_by("line_id", "line_no").alias("line_id")] if "line_id" in lines.columns else []
+    first = (lines.where(F.col("line").isNotNull()).groupBy("file_name", "line")
+             .agg(*ids, F.min("line_no").alias("line_no")))
+    return indexed_checked(first).where(F.col("reason").isNull())
 
 
 def read_indexed_text(lines: DataFrame) -> DataFrame:
     """Valid indexed lines, exact copies dropped: (file_name, id, label, features)."""
-    return (indexed_with_copies(lines).where(~F.col("is_copy"))
-            .select("file_name", "id", "label", "features"))
+    return indexed_without_copies(lines).select("file_name", "id", "label", "features")
 
 
 def format_indexed(samples: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def test_distance_tie_goes_to_smaller_id(spark):
     assert [r.neighbor_id for r in got] == [0, 1]
 
 
+def test_rows_that_share_an_id_vote_with_their_own_label(spark):
+    train = _samples(spark, [(0, 5, [0.1]), (0, 3, [9.0]), (1, 3, [8.0])])
+    q = _samples(spark, [(9, 1, [0.0])])
+    nearest = neighbors.knn_join(q, train, 1, label="label")
+    assert [(r.neighbor_id, r.neighbor_label) for r in nearest.collect()] == [(0, 5)]
+    assert [r.prediction for r in neighbors.vote(nearest).collect()] == [5]
+
+
 def test_too_few_training_rows(spark):
     train = _samples(spark, [(0, 1, [1.0]), (1, 2, [2.0]), (2, 3, [3.0])])
     q = _samples(spark, [(9, 1, [0.0])])

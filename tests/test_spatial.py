@@ -94,6 +94,6 @@ def test_cell_search_in_54_dimensions_equals_brute_force(spark, sf0001):
     cells = spatial.cell_boxes(assigned)
     cols = ["query_id", "neighbor_id", "rank"]
     brute = sorted(map(tuple, neighbors.knn_join(queries, train, 6).select(cols).collect()))
-    for share in (1.0, 0.0):  # always through cells / always the blocked scan
-        got = spatial.knn_join_pruned(queries, assigned, cells, 6, max_scan_share=share)
+    for rows in (100, 16384):  # about a cell per block / all cells in one block
+        got = spatial.knn_join_pruned(queries, assigned, cells, 6, block_rows=rows)
         assert sorted(map(tuple, got.select(cols).collect())) == brute
