@@ -95,7 +95,7 @@ def with_line_id(df: DataFrame, id_col: str = "row_id", file_col: str = "file_na
 
     Lines are counted per file and block of positions; a running total over
     that small table starts each block, and lines are ranked within theirs.
-    Nothing is stored, and one huge file is many blocks.
+    Nothing is stored here, and one huge file is many blocks.
     """
     return _line_positions(df, id_col, file_col, pos_col, None)
 

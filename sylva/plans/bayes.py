@@ -19,7 +19,7 @@ from sylva.operators.scaling import equal_width_bins, fit_ranges
 from sylva.plans.common import BINS
 from sylva.plans.sqltext import (BAYES_SPLIT_CTES, BINNED_EXPR, CSV_CHECKED_CTES, nb_predictions_ctes,
                                  ranges_cte, unit_draw_sql)
-from sylva.session import read_table, work_dir
+from sylva.session import read_spread_table, work_dir
 from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
 
@@ -121,7 +121,7 @@ def nb_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed
 
 def _csv_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """All valid CSV lines, numbered, with the measures binned over them."""
-    lines = read_table(spark, data_dir, "plot_lines")
+    lines = read_spread_table(spark, data_dir, "plot_lines")
     numbered = delimited.read_labeled_csv(lines, quarantine=lambda e: store(e, "csv_quarantine"))
     s = store(numbered.select("id", "label", "features"), "csv_samples")
     return equal_width_bins(s, fit_ranges(s), bins=BINS)
@@ -152,7 +152,7 @@ def bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_test_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes scoring job over the delivered labeled-text feed."""
-    lines = read_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "labeled")
+    lines = read_spread_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "labeled")
     store(feed.text_line_errors(lines), "labeled_quarantine")
     return _score_bayes(store(feed.read_labeled_text(lines), "feed_labeled_samples"))
 

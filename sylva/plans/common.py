@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sylva.operators.samples import clean_plots
 from sylva.operators.scaling import equal_width_bins, fit_ranges
 from sylva.operators.splits import random_split
-from sylva.session import read_table, work_dir
+from sylva.session import read_spread_table, work_dir
 
 # Parameters of the standard jobs.
 BAYES_WEIGHTS = (0.6, 0.4)
@@ -33,7 +33,7 @@ def store(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples table built from the plots table."""
-    return clean_plots(read_table(spark, data_dir, "plots"))
+    return clean_plots(read_spread_table(spark, data_dir, "plots"))
 
 
 def binned_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from sylva.plans.common import (CELL_DEPTH, K, KNN_PRUNED_ROWS, KNN_ROWS, SEED,
                                 samples, store)
 from sylva.plans.sqltext import (INDEXED_VALID_CTES, VOTE_CTE, knn_set_ctes, neighbours_cte,
                                  squared_distance_sql)
-from sylva.session import read_table, work_dir
+from sylva.session import read_spread_table, read_table, work_dir
 from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
 
@@ -35,7 +35,7 @@ def knn_set(spark: SparkSession, data_dir: str, n: int = KNN_ROWS, quarantine: b
     With ``quarantine`` the rejected lines are stored from the same parse.
     """
     sink = (lambda e: store(e, "csv_quarantine")) if quarantine else None
-    rows = delimited.first_valid_csv(read_table(spark, data_dir, "plot_lines"), n, quarantine=sink)
+    rows = delimited.first_valid_csv(read_spread_table(spark, data_dir, "plot_lines"), n, quarantine=sink)
     rows = store(rows, f"knn_rows_{n}")
     scaled = minmax_scale(rows, fit_ranges(rows))
     return ordered_split(scaled, 0.7)
@@ -126,7 +126,7 @@ def knn_job(spark: SparkSession, data_dir: str, n: int = KNN_ROWS, k: int = K) -
 
 
 def _per_file_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "indexed")
+    lines = read_spread_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "indexed")
     store(feed.text_line_errors(lines), "indexed_quarantine")
     rows = feed.indexed_without_copies(lines).select("file_name", "line_id", "id", "label", "features")
     return ordered_split(store(rows, "indexed_rows"), 0.7, by=["file_name"])

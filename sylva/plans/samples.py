@@ -16,7 +16,7 @@ from sylva.operators.splits import random_split as _split
 from sylva.plans.common import BAYES_WEIGHTS, TREE_WEIGHTS, SEED, samples, store
 from sylva.plans.sqltext import (BINNED_EXPR, FEATURE_LIST, SAMPLES_CTE, SCALED_EXPR, ranges_cte,
                                  unit_draw_sql)
-from sylva.session import read_table
+from sylva.session import read_spread_table
 
 
 def clean_plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def clean_plots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plots row as (id, label, 54-element features)."""
-    return _assemble(read_table(spark, data_dir, "plots"))
+    return _assemble(read_spread_table(spark, data_dir, "plots"))
 
 
 def _plain(spark: SparkSession, data_dir: str) -> DataFrame:

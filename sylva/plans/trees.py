@@ -14,7 +14,7 @@ from sylva.operators import trees
 from sylva.operators.metrics import accuracy
 from sylva.plans.common import SEED, TREE_ROWS, TREE_WEIGHTS, samples, split_samples, store
 from sylva.plans.sqltext import CSV_CHECKED_CTES
-from sylva.session import read_table, work_dir
+from sylva.session import read_spread_table, work_dir
 from sylva.sources import delimited, feed
 from sylva.sources.text import read_text_lines, write_text_lines
 
@@ -63,7 +63,7 @@ def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_rows(spark: SparkSession, data_dir: str, n: int = TREE_ROWS) -> DataFrame:
-    lines = read_table(spark, data_dir, "plot_lines")
+    lines = read_spread_table(spark, data_dir, "plot_lines")
     rows = delimited.first_valid_csv(lines, n, quarantine=lambda e: store(e, "csv_quarantine"))
     return rows.select("id", "label", "features")
 
@@ -109,7 +109,7 @@ def forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "libsvm")
+    lines = read_spread_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "libsvm")
     store(feed.text_line_errors(lines), "libsvm_quarantine")
     return store(feed.read_libsvm(lines), "feed_libsvm_samples")
 

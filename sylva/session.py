@@ -47,6 +47,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of rows that are costly to parse.
+
+    A table in fewer scan splits than the session has cores is dealt out to
+    all of them.  The plan is a bare scan, so counting its splits runs no job.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 

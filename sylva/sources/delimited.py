@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import head_in_order, with_line_id
+from sylva.session import materialize
 
 INTEGER_FIELD = r"[ \t]*-?[0-9]+[ \t]*"
 BLANK = r"^\s*\z"
@@ -59,15 +61,26 @@ def _errors(checked: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "reason"))
 
 
-def read_labeled_csv(lines: DataFrame,
-                     quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
-    """Valid lines as samples (id, line_id, label, features), id in file order.
+def _parsed_once(lines: DataFrame, quarantine: Callable[[DataFrame], object] | None,
+                 number: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``number`` of the valid lines; ``quarantine`` receives the others from the same parse.
 
-    ``quarantine``, when given, receives the rejected lines.
+    The parse is held only until the result is stored: a filter on
+    ``reason`` would otherwise be pushed below it and repeat it.
     """
-    if quarantine is not None:
-        quarantine(csv_line_errors(lines))
-    return with_line_id(_valid(csv_checked(lines)), "id").select("id", "line_id", "label", "features")
+    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine is not None:
+            quarantine(_errors(checked))
+        return materialize(number(_valid(checked)).select("id", "line_id", "label", "features"))
+    finally:
+        checked.unpersist()
+
+
+def read_labeled_csv(lines: DataFrame,
+                     quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    """Valid lines as samples (id, line_id, label, features), id in file order."""
+    return _parsed_once(lines, quarantine, lambda valid: with_line_id(valid, "id"))
 
 
 def first_valid_csv(lines: DataFrame, n: int | None,
@@ -75,9 +88,7 @@ def first_valid_csv(lines: DataFrame, n: int | None,
     """The first ``n`` valid lines in file order (None: all), numbered from 0."""
     if n is None:
         return read_labeled_csv(lines, quarantine)
-    if quarantine is not None:
-        quarantine(csv_line_errors(lines))
-    return head_in_order(_valid(csv_checked(lines)), n, id_col="id").select("id", "line_id", "label", "features")
+    return _parsed_once(lines, quarantine, lambda valid: head_in_order(valid, n, id_col="id"))
 
 
 def csv_line_errors(lines: DataFrame) -> DataFrame:

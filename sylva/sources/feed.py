@@ -14,11 +14,13 @@ without a fractional part and doubles in their shortest exact form.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import with_line_id
+from sylva.session import materialize
 
 # A finite, unsigned decimal number, optionally with an exponent.
 UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -69,9 +71,13 @@ def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
 
 
 def _numbered(checked: DataFrame) -> DataFrame:
-    """Valid rows numbered in (file_name, line_no) order."""
-    valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
-    return with_line_id(valid, "id").select("id", "label", "features")
+    """Valid rows numbered in (file_name, line_no) order; parsed once and stored."""
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
+        return materialize(with_line_id(valid, "id").select("id", "label", "features"))
+    finally:
+        checked.unpersist()
 
 
 def read_labeled_text(lines: DataFrame) -> DataFrame:
