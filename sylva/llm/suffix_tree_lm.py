@@ -1,15 +1,17 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-Frequent words are symbols of their own; the others share symbols by their
-ending, which tells language and place in the sentence.  The tree's nodes are
-contexts of up to two symbols.  A context is kept only if the distribution of
-the next symbol diverges from that of its own suffix by more than chance, and
-is smoothed towards it.  Every word is scored by the longest context kept.
-
-All counts cover the whole training corpus.  What the tasks hold in memory is
-bounded by shares of the corpus, not by its size: at most ``1 / KNOWN_SHARE``
-words with their counts, and a tree over at most ``1 / SYMBOL_SHARE`` symbols.
-Rarer words are looked up by a join.
+The tree's nodes are contexts: the words before the next one, back to the start
+of the text.  Sequences of words are counted at growing length, and each that
+occurs ``MIN_COUNT`` times is a context for the next length.  A context is kept
+only if it tells its next words better than its own suffix does, by more than
+chance; its shares are smoothed towards the suffix's.  The tree stops growing
+at the first length of which no context is kept.
+
+A word's log probability is that of its own frequency plus one term for every
+kept context before it, so a text's score is a sum over the sequences in it.
+The tree is a table of these terms and grows with the corpus.  Tasks hold a
+bit filter of fixed size and the most frequent sequences, at most
+``1 / KNOWN_SHARE`` of each length; all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -22,150 +24,197 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.textblocks import LOWER, U64, Texts, blocks, column_texts, prefix_hash, range_hash, split_words
+from sylva.llm.textblocks import U64, Texts, blocks, column_texts, mix, split_words
 from sylva.session import work_dir
 
 KNOWN_SHARE = 2.5e-7
-SYMBOL_SHARE = 1e-3
-#: Least product of two symbols' shares for them to form a context.
-PAIR_SHARE = 1e-3
-ENDINGS = 64
-#: The end of a text counts as a word.
+#: Least count of a sequence for it to have a share of its own and to be a context.
+MIN_COUNT = 16
+#: The end of a text counts as a word, and as the word before the first of the next.
 END = U64(0xE5D0F7E5D0F7)
-#: Nats by which a context's sample must diverge from its suffix, per symbol that it has seen.
+#: Nats by which a context's sample must gain on its suffix, per next word listed.
 DIVERGENCE = 3.0
 PRIOR = 20.0
+FILTER_BITS = 27
 
 
-class Tree(NamedTuple):
-    """Word table, symbols and the log10 next-symbol rows of the contexts kept."""
+class Table(NamedTuple):
+    """The frequent rows of a table: sorted keys and their values."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    shares: np.ndarray
-    single: np.ndarray
-    pairs: np.ndarray
-    rows: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and its value or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.values[at], 0)
 
-def text_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text index, hash and ending class of every word, each text closed by ``END``."""
+
+def _frequent(table: DataFrame, least: float) -> Table:
+    rows = table.where(F.col("n") >= least).select("gram", "value").toArrow()
+    keys = rows.column("gram").to_numpy().view(U64)
+    order = np.argsort(keys)
+    return Table(keys[order], rows.column("value").to_numpy()[order])
+
+
+def _filter(table: DataFrame) -> np.ndarray:
+    """Bits set for the leading bits of every ``gram``; of fixed size whatever the table's."""
+    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS) + 1
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for bucket, part in table.groupBy(F.bitmap_bucket_number(slot)).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+        bits[bucket - 1] = np.frombuffer(part, np.uint8)
+    return bits.reshape(-1)
+
+
+def _may_hold(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = (grams >> U64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def text_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every word, each text closed by ``END``."""
     words = split_words(texts)
     n = len(texts.offsets) - 1
-    tail = range_hash(prefix_hash(LOWER[texts.data]), np.maximum(words.start, words.end - 2), words.end)
     slot = np.searchsorted(words.text, np.arange(n), "right")
-    return (np.insert(words.text, slot, np.arange(n)), np.insert(words.hash, slot, END),
-            np.insert((tail % U64(ENDINGS)).astype(np.int64), slot, 0))
+    return np.insert(words.text, slot, np.arange(n)), np.insert(words.hash, slot, END)
+
 
+def _places(text: np.ndarray) -> np.ndarray:
+    """Words up to each one in its text, with the end before it."""
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    return np.arange(len(text)) - np.repeat(first, np.diff(first, append=len(text))) + 2
 
-def _lookup(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    found = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[found] == values, found, -1)
+
+def _longer(gram: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence before each word, and the one that the word makes of it."""
+    context = np.roll(gram, 1)
+    context[:1] = END
+    return context, mix(context * U64(5) + word)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = [text_words(texts)[1:] for _, texts in blocks(column_texts(batch.column("text")))]
+        parts = [text_words(texts)[1] for _, texts in blocks(column_texts(batch.column("text")))]
         if parts:
-            words, first, counts = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_counts=True)
-            endings = np.concatenate([p[1] for p in parts])[first]
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(endings), pa.array(counts)],
-                                             ["word", "ending", "n"])
-
+            words, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-def _text_symbols(tree: Tree, texts: Texts):
-    """Words of the texts, their symbols and the two symbols before each."""
-    text, word, ending = text_words(texts)
-    found = _lookup(tree.symbols, word)
-    symbol = np.where(found >= 0, ENDINGS + found, ending)
-    start = ENDINGS + len(tree.symbols)
-    new = np.diff(text, prepend=-1) != 0
-    before = np.where(new, start, np.roll(symbol, 1))
-    return text, word, ending, symbol, before, np.where(new, start, np.roll(before, 1))
 
+def _count_grams(size: int, shorter, listed=None):
+    """Sequences of ``size`` words whose parts, one word shorter, are in the filter ``shorter``.
 
-def _count_contexts(tree: Tree):
-    size = ENDINGS + len(tree.symbols) + 1
+    With ``listed``, a filter of the sequences themselves, or beyond pairs, each
+    comes with the hashes of its context and its suffix.
+    """
+    linked = listed is not None or size > 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = []
+            parts = []
             for _, texts in blocks(column_texts(batch.column("text"))):
-                _, _, _, symbol, before, second = _text_symbols(tree, texts)
-                keys.append(before * size + symbol)
-                deep = tree.shares[before] * tree.shares[second] >= PAIR_SHARE
-                keys.append((((second + 1) * size + before) * size + symbol)[deep])
-            if keys:
-                key, counts = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(counts)], ["context", "n"])
+                text, word = text_words(texts)
+                gram = word
+                for _ in range(size - 1):
+                    suffix = gram
+                    context, gram = _longer(gram, word)
+                if listed is not None:
+                    use = _may_hold(listed.value, gram)
+                else:
+                    frequent = _may_hold(shorter.value, suffix)
+                    use = frequent & (np.roll(frequent, 1) if size > 2 else _may_hold(shorter.value, context))
+                use &= _places(text) >= size
+                parts.append([x[use] for x in ((gram, context, suffix) if linked else (gram,))])
+            if parts:
+                columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+                grams, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.view(np.int64)) for x in (grams, *(c[first] for c in columns[1:]))] + [pa.array(counts)],
+                    ["gram", *(["context", "suffix"] if linked else []), "n"])
     return run
 
 
-def _grow(tree: Tree, key: np.ndarray, n: np.ndarray) -> Tree:
-    """Keep the contexts that say more about the next symbol than their suffix does."""
-    size = ENDINGS + len(tree.symbols) + 1
-    counts = np.zeros((size, size))
-    shallow = key < size * size
-    counts[key[shallow] // size, key[shallow] % size] = n[shallow]
-    root = (counts.sum(0) + 0.5) / (counts.sum() + 0.5 * size)
-    rows, single = [root], np.zeros(size, np.int64)
-
-    def keep(seen: np.ndarray, suffix: np.ndarray) -> int:
-        total = seen.sum()
-        share = (seen + PRIOR * suffix) / (total + PRIOR)
-        if total * (share * np.log(share / suffix)).sum() <= DIVERGENCE * (seen > 0).sum():
-            return 0
-        rows.append(share)
-        return len(rows) - 1
-
-    for symbol in range(size):
-        if counts[symbol].any():
-            single[symbol] = keep(counts[symbol], root)
-    deep, pairs = key[~shallow], []
-    context = deep // size
-    for pair in np.unique(context).tolist():
-        low, high = np.searchsorted(context, [pair, pair + 1])
-        seen = np.zeros(size)
-        seen[deep[low:high] % size] = n[~shallow][low:high]
-        row = keep(seen, rows[single[pair % size]])
-        if row:
-            pairs.append((pair, row))
-    return tree._replace(single=single, pairs=np.array(pairs, np.int64).reshape(-1, 2), rows=np.log10(np.array(rows)))
-
-
-def _score(tree: Tree, within: np.ndarray):
-    """``within``: log10 of the mass of each ending class, for words without a symbol."""
-    size = ENDINGS + len(tree.symbols) + 1
+def _score(model, size: int):
+    """Word weights and tree terms of every text; what is not in memory is listed to be looked up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, terms, bits = model.value
+
+        def lists(text: np.ndarray, keys: np.ndarray, n: int) -> pa.Array:
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))
+
         for batch in batches:
             for first, texts in blocks(column_texts(batch.column("text"))):
                 n = len(texts.offsets) - 1
-                text, word, ending, symbol, before, second = _text_symbols(tree, texts)
-                pair = _lookup(tree.pairs[:, 0], (second + 1) * size + before)
-                row = np.where(pair >= 0, tree.pairs[pair, 1], tree.single[before]) if len(tree.pairs) \
-                    else tree.single[before]
-                known = _lookup(tree.words, word)
-                seen = known >= 0
-                weight = np.where(seen, np.log10(tree.counts[known] + 0.5), 0) if len(tree.words) \
-                    else np.zeros(len(word))
-                other = symbol < ENDINGS
-                score = tree.rows[row, symbol] + np.where(other, weight - within[ending], 0)
-                rare = np.flatnonzero(~seen)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=n))]).astype(np.int32)
+                text, word = text_words(texts)
+                seen, weight = known.find(word)
+                place, gram, gain, rest = _places(text), word, np.zeros(n), []
+                for length in range(1, size + 1):
+                    if length > 1:
+                        gram = _longer(gram, word)[1]
+                    use = np.flatnonzero(_may_hold(bits, gram) & (place >= length))
+                    found, value = terms.find(gram[use])
+                    gain += np.bincount(text[use], value, n)
+                    rest.append((text[use][~found], gram[use][~found]))
+                owner, keys = (np.concatenate(x) for x in zip(*rest, strict=True))
+                order = np.argsort(owner, kind="stable")
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id").slice(first, n), pa.array(np.bincount(text, minlength=n)),
                     pa.array(np.bincount(text[seen], minlength=n)), pa.array(np.bincount(text, weight, n)),
-                    pa.array(np.bincount(text, score, n)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(word[rare].view(np.int64)))],
-                    ["id", "n_tokens", "n_known", "weight", "score", "rare"])
+                    pa.array(gain), lists(text[~seen], word[~seen], n), lists(owner[order], keys[order], n)],
+                    ["id", "n_tokens", "n_known", "weight", "gain", "rare", "grams"])
     return run
 
 
+def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int, stored) -> tuple[DataFrame | None, int]:
+    """Terms of all kept contexts as ``gram, n, value``, and the length of the longest sequence among them.
+
+    A sequence's term is what it adds to the log10 probability of its last word
+    over that of its suffix, and, where it is a context itself, the log10 share
+    that it leaves to its suffix.
+    """
+    spark = training.sparkSession
+    level = counts.where(F.col("n") >= MIN_COUNT).select(
+        "gram", "n", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("share"))
+    terms, size = None, 1
+    while True:
+        size += 1
+        shorter, listed = spark.sparkContext.broadcast(_filter(level)), None
+        if size == 2:
+            # Pairs are the most by far: those too rare are dropped by hash before any are linked.
+            pairs = training.mapInArrow(_count_grams(2, shorter), "gram long, n long").groupBy("gram").agg(
+                F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+            listed = spark.sparkContext.broadcast(_filter(pairs))
+        grams = stored(training.mapInArrow(
+            _count_grams(size, shorter, listed), "gram long, context long, suffix long, n long").groupBy("gram").agg(
+            F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix"))
+            .where(F.col("n") >= MIN_COUNT), f"grams-{size}")
+        left = (F.col("all") - F.col("listed") + PRIOR) / (F.col("all") + PRIOR)
+        contexts = grams.groupBy("context").agg(F.sum("n").alias("listed")).join(
+            level.select(F.col("gram").alias("context"), F.col("n").alias("all")), "context").withColumn("left", left)
+        rows = stored(grams.join(contexts, "context").join(
+            level.select(F.col("gram").alias("suffix"), F.col("share").alias("before")), "suffix")
+            .withColumn("share", F.col("n") / (F.col("all") + PRIOR) + F.col("left") * F.col("before")), f"shares-{size}")
+        gain = F.sum(F.col("n") * F.ln(F.col("share") / F.col("before"))) + F.first(
+            (F.col("all") - F.col("listed")) * F.ln("left"))
+        kept = stored(rows.groupBy("context").agg(
+            gain.alias("gain"), F.count("*").alias("followers"), F.first("all").alias("n"), F.first("left").alias("left"))
+            .where(F.col("gain") > DIVERGENCE * F.col("followers")).select("context", "n", "left"), f"contexts-{size}")
+        if kept.isEmpty():
+            return terms, size - 1
+        told = rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        level = stored(told.select("gram", "n", F.when(F.col("kept"), F.col("share")).otherwise(F.col("before"))
+                                   .alias("share"), F.when(F.col("kept"), F.log10(F.col("share") / F.col("before") / F.col("left")))
+                                   .alias("value")), f"level-{size}")
+        new = level.where("value IS NOT NULL").select("gram", "n", "value").union(
+            kept.select("context", "n", F.log10("left")))
+        terms = new if terms is None else terms.union(new)
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a suffix tree learned from ``training``.
 
@@ -183,52 +232,30 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         return spark.read.parquet(f"{base}/{name}")
 
     training = training.select(F.col(text_col).alias("text"))
-    counts = stored(training.mapInArrow(_count_words, "word long, ending long, n long")
-                    .groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")), "counts")
+    counts = stored(training.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
+                    "counts").withColumn("value", F.log10(F.col("n") + 0.5))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / KNOWN_SHARE rows, whatever the size of the corpus.
-    frequent = counts.where(F.col("n") >= max(1.0, KNOWN_SHARE * total)).select("word", "n").toArrow()
-    words = frequent.column("word").to_numpy().view(U64)
-    order = np.argsort(words)
-    words, known = words[order], frequent.column("n").to_numpy()[order]
-    own = known >= max(2.0, SYMBOL_SHARE * total)
-    mass = np.zeros((ENDINGS, 2))
-    lost = np.zeros((ENDINGS, 2))
-    for ending, n, v in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        mass[ending] = n, v
-    symbols = words[own]
-    listed = spark.createDataFrame([(w,) for w in symbols.view(np.int64).tolist()], "word long")
-    for ending, n, v in counts.join(F.broadcast(listed), "word").groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        lost[ending] = n, v
-    mass -= lost
-    within = np.log10(mass[:, 0] + 0.5 * (mass[:, 1] + 1))
-    shares = np.concatenate([mass[:, 0], known[own], [0]]) / max(1, total)
-    shares[-1] = 1.0
-    none = np.zeros(0, np.int64)
-    tree = Tree(words, known, symbols, shares, none, none, none)
-
-    slim = tree._replace(words=none, counts=none)
-    contexts = (training.mapInArrow(_count_contexts(slim), "context long, n long")
-                .groupBy("context").agg(F.sum("n").alias("n")).toArrow())
-    key = contexts.column("context").to_numpy()
-    order = np.argsort(key)
-    tree = _grow(tree, key[order], contexts.column("n").to_numpy()[order].astype(float))
-
-    model = spark.sparkContext.broadcast((tree, within))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score(*model.value)(batches)
+    terms, size = grow_tree(training, counts, total, distinct, stored)
+    if terms is None:
+        terms = counts.limit(0)
+    # A sequence has one term as such and one as a context.
+    terms = stored(terms.groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "terms")
+    least = max(1.0, KNOWN_SHARE * total)
+    model = spark.sparkContext.broadcast((_frequent(counts, least), _frequent(terms, least), _filter(terms)))
 
     scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, n_tokens long, n_known long, weight double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-            .join(counts.select("word", "n"), "word", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+        _score(model, size), "id long, n_tokens long, n_known long, weight double, gain double, rare array<long>, "
+                             "grams array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
+
+    def looked_up(column: str, table: DataFrame) -> DataFrame:
+        return scored.select("row", F.explode(column).alias("gram")).join(table.where(F.col("n") < least), "gram")
+
+    rare = looked_up("rare", counts).groupBy("row").agg(F.count("*").alias("more_known"), F.sum("value").alias("more"))
+    grams = looked_up("grams", terms).groupBy("row").agg(F.sum("value").alias("more_gain"))
+    unseen = F.size("rare") - F.coalesce("more_known", F.lit(0))
+    weight = (F.col("weight") + F.coalesce("more", F.lit(0.0)) + unseen * float(np.log10(0.5))
+              - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1))))
+    return scored.join(rare, "row", "left").join(grams, "row", "left").select(
         "id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("weight") + F.coalesce("more", F.lit(0.0))
-         - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), weight.alias("base_score"),
+        (weight + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))

@@ -196,6 +196,19 @@ def test_language_model_counts_and_gain(spark):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_language_model_learns_long_contexts_of_rare_words(spark):
+    rng = random.Random(8)
+    filler = [f"w{k}" for k in range(4000)]
+    # Invented texts: only the word three places back tells which word ends the phrase.
+    phrases = ["red oak tree falls", "old oak tree grows"]
+    texts = [" ".join([*rng.choices(filler, k=200), phrases[k % 2], *rng.choices(filler, k=200)]) for k in range(120)]
+    asked = [*phrases, "red oak tree grows", "old oak tree falls"]
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.score for r in score_texts(
+        spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), train).collect()}
+    assert min(got[0], got[1]) > max(got[2], got[3]) + 0.5
+
+
 @pytest.mark.parametrize("operator", ["jaccard", "repeats", "rules", "shards", "lm", "leaks"])
 def test_empty_table(spark, operator):
     docs = spark.createDataFrame([], SCHEMA)
