@@ -83,7 +83,8 @@ def _signatures(text: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, percen
         owner = np.repeat(np.arange(len(sizes)), parts)
         empty = np.bincount(owner[~filled], minlength=len(sizes))
         report = filled | (empty > spare)[owner]
-        need = np.where(inside, np.minimum(need, 1 + spare - np.where(empty > spare, 0, empty)), need)
+        # A linked set with fewer empty parts may not report those that both have.
+        need = np.where(inside, np.minimum(need, 1 + spare - np.minimum(empty, spare)), need)
         part = (np.arange(total) - base[owner]).astype(U64)
         signature = mix(mix(low + (high << U64(32)) + part) + w[owner].astype(U64))
         out_text.append(owner[report])

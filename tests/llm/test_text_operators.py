@@ -7,17 +7,19 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sylva.llm.bpe import detokenize, encode_piece, read_ranks, tokenize
 from sylva.llm.decontaminate import benchmark_matches
-from sylva.llm.jaccard import jaccard_components
+from sylva.llm.jaccard import _signatures, jaccard_components
 from sylva.llm.quality_rules import quality_rules
 from sylva.llm.repeats import remove_repeats
 from sylva.llm.sharding import edit_slot_map, shard_records
 from sylva.llm.suffix_array import suffix_array
 from sylva.llm.suffix_tree_lm import score_texts
+from sylva.llm.textblocks import column_texts, shingle_sets
 from sylva.llm.url_rules import UrlRule, judge_urls
 
 WORD = "[^\x20\x09-\x0D]+"
@@ -68,6 +70,19 @@ def test_jaccard_components_equal_brute_force(spark, size, percent):
     assert sorted(map(tuple, got)) == sorted((k, len(sets[k]), find(k)) for k, *_ in rows)
 
 
+def test_short_near_copies_share_the_signatures_they_need():
+    texts = []
+    for k in range(4000):
+        words = [f"w{k}x{i}" for i in range(10)]
+        texts += [" ".join(words[:9]), " ".join(words)]
+    text, shingle = shingle_sets(column_texts(pa.array(texts)), 5)
+    owner, signature, need = _signatures(text, shingle, np.bincount(text, minlength=len(texts)), 80)
+    order = np.argsort(owner, kind="stable")
+    held = np.split(signature[order], np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
+    for k in range(0, len(texts), 2):
+        assert len(np.intersect1d(held[k], held[k + 1])) >= max(need[k], need[k + 1])
+
+
 @pytest.mark.parametrize("spans_per_anchor", [20_000, 1])
 def test_remove_repeats_equals_brute_force(spark, spans_per_anchor):
     rows, length = made_up_texts(), 40
