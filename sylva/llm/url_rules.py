@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 class UrlRule(NamedTuple):
     """``text`` is a host, a slash and the start of a path; ``*`` stands for any characters.
 
+    Without a slash it is a host alone, which fits whether a path follows or not.
     A rule fits its host and all subdomains.  ``rank`` orders rules before
     their length does: a fitting rule of the highest rank decides.
     """
@@ -22,7 +23,7 @@ class UrlRule(NamedTuple):
 
 
 #: Host names that tell of link farms, gambling, drug sale and advertising.
-SPAM_HOSTS = tuple(UrlRule(f"{name}*/", "block") for name in (
+SPAM_HOSTS = tuple(UrlRule(f"{name}*", "block") for name in (
     "casino-", "poker-", "free-bets.", "cheap-pills.", "spam-", "ads-", "adserver.", "track-", "tracker."))
 
 
@@ -30,7 +31,7 @@ def _pattern(rule: UrlRule) -> str:
     """Regular expression over ``.host/path``."""
     host, slash, path = rule.text.partition("/")
     escape = lambda part, star: star.join(re.sub(r"([^\w/])", r"\\\1", x) for x in part.split("*"))
-    return rf"^[^/]*\.{escape(host, '[^/]*')}{slash}{escape(path, '.*')}"
+    return rf"^[^/]*\.{escape(host, '[^/]*')}{slash + escape(path, '.*') if slash else '(?:/|$)'}"
 
 
 def _tokens(rule: UrlRule) -> list[str]:

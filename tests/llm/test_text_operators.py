@@ -20,7 +20,7 @@ from sylva.llm.sharding import edit_slot_map, shard_records
 from sylva.llm.suffix_array import suffix_array
 from sylva.llm.suffix_tree_lm import score_texts
 from sylva.llm.textblocks import column_texts, shingle_sets
-from sylva.llm.url_rules import UrlRule, judge_urls
+from sylva.llm.url_rules import SPAM_HOSTS, UrlRule, judge_urls
 
 WORD = "[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, id string, score string, shard string"
@@ -192,6 +192,14 @@ def test_longest_url_rule_of_highest_rank_wins(spark):
         None: ("", "", None, None), urls[8]: ("b.com", "", None, None)}
 
 
+def test_host_rules_need_no_path(spark):
+    urls = {"http://casino-x.org": "block", "http://casino-x.org?a=1": "block", "http://casino-x.org/": "block",
+            "http://bad.com": "block", "http://bad.community": None, "http://x.org/casino-y": None}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = (*SPAM_HOSTS, UrlRule("bad.com", "block"))
+    assert {r.url: r.verdict for r in judge_urls(pages, rules).collect()} == urls
+
+
 def test_language_model_counts_and_gain(spark):
     rows = made_up_texts(n=400)
     docs = spark.createDataFrame(rows, SCHEMA)
