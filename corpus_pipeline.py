@@ -49,9 +49,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the rows that hold no benchmark item, each judged by its own text, with or without an id."""
+    path = work_dir(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    leaks = benchmark_matches(rows, read_table(spark, data_dir, "benchmark"), id_col="row")
+    return rows.join(leaks.select(F.col("id").alias("row")).distinct(), "row", "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

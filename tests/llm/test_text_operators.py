@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks
 from sylva.llm.bpe import detokenize, encode_piece, read_ranks, tokenize
 from sylva.llm.decontaminate import benchmark_matches
 from sylva.llm.jaccard import _signatures, jaccard_components
@@ -200,6 +201,15 @@ def test_host_rules_need_no_path(spark):
     assert {r.url: r.verdict for r in judge_urls(pages, rules).collect()} == urls
 
 
+def test_leaks_without_an_id_are_dropped(spark, scratch_dir):
+    item = "which of these four rivers is the longest one in the north"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} then"), (None, "plain text"), (3, item), (4, "more text")],
+                                 "doc_id long, text string")
+    got = drop_benchmark_leaks(spark, docs, scratch_dir).collect()
+    assert {tuple(r) for r in got} == {(None, "plain text"), (4, "more text")}
+
+
 def test_language_model_counts_and_gain(spark):
     rows = made_up_texts(n=400)
     docs = spark.createDataFrame(rows, SCHEMA)
