@@ -11,6 +11,7 @@ from sylva.llm.bpe import detokenize, read_ranks, tokenize
 from sylva.llm.decontaminate import benchmark_matches
 from sylva.llm.jaccard import jaccard_components
 from sylva.llm.passage_quality import fit_quality, score_quality
+from sylva.llm.personal_data import find_personal_data
 from sylva.llm.quality_rules import quality_rules
 from sylva.llm.repeats import remove_repeats
 from sylva.llm.sharding import shard_records
@@ -109,3 +110,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, docs.where("NOT " + held_out.format("doc_id"))).selectExpr(
         "id AS doc_id", held_out.format("id") + " AS held_out", "n_tokens", "n_known", "train_tokens", "base_score",
         "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    certain = "filter(spans, s -> s.certain)"
+    return find_personal_data(read_table(spark, data_dir, "documents")).selectExpr("doc_id", *[
+        f"CAST(size(filter(spans, s -> s.certain AND s.kind = '{kind}')) AS long) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")],
+        f"sha2({listed(certain)}, 256) AS base_sha256", f"{listed('spans')} AS spans")
