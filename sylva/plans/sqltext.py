@@ -31,6 +31,9 @@ def rebuilt(exprs: dict[int, str], n: int = N_FEATURES, vec: str = "features") -
 
 BINNED_EXPR = rebuilt({j: f"floor((features[{j + 1}] - lo{j}) / (hi{j} - lo{j} + 1) * 3)::DOUBLE"
                        for j in range(N_MEASURES)})
+# The same bins for values that may lie outside the fitted range.
+CLIPPED_BINS_EXPR = BINNED_EXPR.replace("floor(", "least(greatest(floor(").replace(
+    " * 3)::DOUBLE", " * 3), 0), 2)::DOUBLE")
 SCALED_EXPR = rebuilt({j: f"CASE WHEN hi{j} = lo{j} THEN 0.0 ELSE (features[{j + 1}] - lo{j}) / (hi{j} - lo{j}) END"
                        for j in range(N_MEASURES)})
 
