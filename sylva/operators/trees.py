@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector
@@ -130,3 +131,46 @@ def forest_predict(model: RandomForestClassificationModel, samples: DataFrame,
     """id, label, prediction by hard vote over the trees."""
     voted = forest_votes(model, samples)
     return voted.select("id", "label", *(keep or []), plurality(F.col("votes")).alias("prediction"))
+
+
+def leaf_counts(model: DecisionTreeClassificationModel, samples: DataFrame) -> DataFrame:
+    """``leaf, label, n``: rows of each label in each leaf, leaves numbered from left to right."""
+    m = model.copy()
+    m.setLeafCol("_leaf").setRawPredictionCol("").setProbabilityCol("")
+    return m.transform(_ml_input(samples)).groupBy(
+        F.col("_leaf").cast("int").alias("leaf"), "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _labels_by_depth(nodes: DataFrame, depths: list[int]) -> np.ndarray:
+    """What each leaf predicts once the tree is cut at each depth: one row per leaf, one column per depth.
+
+    Node ids count a parent, then its left and its right subtree.  The last node up
+    to a leaf that is no deeper than the cut is therefore where the cut tree ends.
+    """
+    table = nodes.select("node_id", "left_id", "right_id", "prediction").orderBy("node_id").toPandas()
+    left, right = (table[c].fillna(-1).to_numpy(int) for c in ("left_id", "right_id"))
+    depth, level, front = np.zeros(len(table), int), 0, np.zeros(1, int)
+    while len(front):
+        depth[front] = level
+        front = np.concatenate([side[front[left[front] >= 0]] for side in (left, right)])
+        level += 1
+    ends = [np.maximum.accumulate(np.where(depth <= d, np.arange(len(table)), 0)) for d in depths]
+    return table["prediction"].to_numpy(int)[np.stack(ends, 1)][left < 0]
+
+
+def depth_sweep(model: DecisionTreeClassificationModel, nodes: DataFrame, train: DataFrame, test: DataFrame,
+                depths: list[int]) -> list[tuple]:
+    """Scores of one deep tree cut at each depth: depth, n_train, right training rows, n_test, right test rows.
+
+    A node's split does not depend on how deep the tree may grow, so a cut tree is
+    the one that a smaller maximum depth gives.  Rows are read once, to be counted
+    per leaf and label; only those counts and the nodes, both bounded by the
+    tree's size, reach the driver.
+    """
+    labels, scores = _labels_by_depth(nodes, depths), []
+    for rows in (train, test):
+        counts = leaf_counts(model, rows).toPandas()
+        leaf, label, n = (counts[c].to_numpy(int) for c in ("leaf", "label", "n"))
+        scores.append((int(n.sum()), ((labels[leaf] == label[:, None]) * n[:, None]).sum(0).tolist()))
+    (n_train, right_train), (n_test, right_test) = scores
+    return [(d, n_train, a, n_test, b) for d, a, b in zip(depths, right_train, right_test)]

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sylva.functions.layout import FEATURE_COLUMNS, feature_array
 from sylva.operators import trees
+from sylva.operators.importance import accuracy_lost, shuffled_variants
 from sylva.operators.metrics import accuracy
 from sylva.plans.common import SEED, TREE_ROWS, TREE_WEIGHTS, samples, split_samples, store
 from sylva.plans.sqltext import CSV_CHECKED_CTES
@@ -21,6 +23,7 @@ from sylva.sources.text import read_text_lines, write_text_lines
 TREE_DEPTH = 15
 FOREST_DEPTH = 18
 FOREST_TREES = 20
+SWEEP_DEPTHS = list(range(5, 21))
 
 
 def _sample_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -144,6 +147,64 @@ def score_with_saved_forest(spark: SparkSession, path: str, samples_df: DataFram
     return trees.forest_predict(model, samples_df)
 
 
+def attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy that the forest loses when one attribute's values are shuffled among the rows; stored."""
+    train, test = _sample_split(spark, data_dir)
+    variants = store(shuffled_variants(test, SEED), "shuffled_samples")
+    return store(accuracy_lost(trees.forest_predict(_fit_forest(train), variants, keep=["attribute"])), "importance")
+
+
+def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test accuracy of the tree for every maximum depth from 5 to 20; stored."""
+    train, test = _sample_split(spark, data_dir)
+    model = trees.tree_fit(train, SWEEP_DEPTHS[-1], seed=SEED)
+    nodes = store(trees.nodes_table(model), "deep_tree_nodes")
+    rows = [(depth, right / n if n else None, n_test, right_test, right_test / n_test if n_test else None)
+            for depth, n, right, n_test, right_test in trees.depth_sweep(model, nodes, train, test, SWEEP_DEPTHS)]
+    return store(spark.createDataFrame(
+        rows, "max_depth INT, train_accuracy DOUBLE, n_test BIGINT, n_correct BIGINT, accuracy DOUBLE"), "depth_scores")
+
+
+def suspect_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples whose label a forest trained on the other half of them contradicts.
+
+    A sample is suspect if more than half of the trees agree on another label;
+    those go to a review table of their own.
+    """
+    s = store(samples(spark, data_dir).select("id", "label", "features"), "samples")
+    halves = split_samples(s, (0.5, 0.5), SEED)
+    judged = None
+    for own, other in (halves, halves[::-1]):
+        votes = trees.forest_votes(trees.forest_fit(other, FOREST_TREES, FOREST_DEPTH, seed=SEED), own)
+        judged = votes if judged is None else judged.unionByName(votes)
+    named = judged.select("id", "label", "votes", trees.plurality(F.col("votes")).alias("prediction"))
+    count = "CAST(size(filter(votes, v -> v = {})) AS int)"
+    checked = store(named.selectExpr(
+        "id", "label", "prediction", f"{count.format('prediction')} AS votes", f"{count.format('label')} AS label_votes"
+    ).withColumn("suspect", (F.col("prediction") != F.col("label")) & (F.col("votes") > FOREST_TREES // 2)), "judged_labels")
+    store(checked.where("suspect"), "labels_to_review")
+    return checked
+
+
+def cover_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cover type of every plot: as recorded, or else as the forest predicts; stored with the model.
+
+    Plots that lack a feature have no prediction.
+    """
+    train, _ = _sample_split(spark, data_dir)
+    model = _fit_forest(train)
+    trees.save_model(model, work_dir(spark, "cover_map_forest"), [r[0] for r in train.select("label").distinct().collect()])
+    plots = read_spread_table(spark, data_dir, "plots").select(
+        "plot_id", "site_id", "cover_type", *FEATURE_COLUMNS).dropDuplicates(["plot_id"])
+    rows = store(plots.select(F.col("plot_id").cast("bigint").alias("id"), F.col("site_id").cast("bigint").alias("site_id"),
+                              F.col("cover_type").cast("int").alias("label"), feature_array().alias("features")), "all_plots")
+    whole = F.forall("features", lambda x: x.isNotNull())
+    predicted = trees.forest_predict(model, rows.where(whole), keep=["site_id"]).unionByName(
+        rows.where(~whole).select("id", "label", "site_id", F.lit(None).cast("int").alias("prediction")))
+    return store(predicted.select("id", "site_id", "label", "prediction",
+                                  F.coalesce("label", "prediction").alias("cover_type")), "cover_map")
+
+
 # Reference SQL: LIBSVM lines of the first 20,000 valid CSV lines.
 PREPARE_LIBSVM_TEXT_SQL = f"""WITH {CSV_CHECKED_CTES}
 SELECT id, label::VARCHAR || ' ' || array_to_string(list_transform(range(1, 55),
