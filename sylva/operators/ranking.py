@@ -1,4 +1,4 @@
-"""Grouped ranking: majority vote, top-k per group and k-th smallest values.
+"""Grouped ranking: majority vote, top-k per group and lower medians.
 
 All three are written so a hot group (one key holding a large share of the
 rows) is reduced map-side before the shuffle or ranked without holding its
@@ -38,20 +38,35 @@ def top_k_per_group(df: DataFrame, by: list[str], order_by: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def kth_smallest(values: DataFrame, by: list[str], value_col: str = "value",
-                 k: Column | None = None) -> DataFrame:
-    """The k-th smallest value per group, duplicates counted, 1-based.
+#: Leading bits that tell ranges of values apart: 4,096 ranges from a power of two to the next.
+RANGE_BITS = 12
 
-    Defaults to the lower median, k = (n + 1) div 2.  Values are first
-    counted per (group, value) with map-side combining, so the ranking
-    window sees one row per distinct value of a group, not one per row.
+
+def value_range(value: Column) -> Column:
+    """``value`` rounded to its leading ``RANGE_BITS`` bits, which keeps the order of values."""
+    scaled = value * F.lit(2.0 ** (53 - RANGE_BITS) + 1)
+    return F.when(F.abs(value) < 2.0**900, scaled - (scaled - value)).otherwise(value)
+
+
+def kth_smallest(values: DataFrame, by: list[str], value_col: str = "value") -> DataFrame:
+    """The lower median per group: the ((n + 1) div 2)-th smallest value, duplicates counted.
+
+    Values are counted per group and value, then per group and range of values.
+    A running total over the few ranges finds the one that holds the median, and
+    only the values of that range are ranked.  Rows meet by group and range, so a
+    hot group with many different values is spread over all tasks.
     """
-    counts = (values.where(F.col(value_col).isNotNull())
-              .groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c")))
+    counts = (values.where(F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", value_range(F.col(value_col).cast("double"))))
+    ranges = counts.groupBy(*by, "_range").agg(F.sum("_c").alias("_c"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = F.floor((F.sum("_c").over(Window.partitionBy(*by)) + 1) / 2) - F.coalesce(F.sum("_c").over(before), F.lit(0))
+    held = ranges.withColumn("_k", wanted).where((F.col("_k") >= 1) & (F.col("_k") <= F.col("_c"))).select(
+        *[F.col(c).alias(f"_{c}") for c in by], F.col("_range").alias("_held"), "_k")
+    same = F.col("_range").eqNullSafe(F.col("_held"))
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     upto = Window.partitionBy(*by).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*by)
-    ranked = (counts.withColumn("_cum", F.sum("_c").over(upto))
-              .withColumn("_n", F.sum("_c").over(whole)))
-    target = F.floor((F.col("_n") + 1) / 2) if k is None else k
-    return (ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target))
+    ranked = counts.join(held, same).withColumn("_cum", F.sum("_c").over(upto))
+    return (ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
             .select(*by, F.col(value_col)))

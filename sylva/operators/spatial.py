@@ -17,16 +17,25 @@ distance exceeds that radius never loses a neighbour, ties included.
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sylva.functions.hashing import unit_draw
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.neighbors import TRAIN_BLOCK, knn_join
-from sylva.operators.ranking import kth_smallest
+from sylva.operators.ranking import kth_smallest, top_k_per_group
 from sylva.session import materialize
 
-#: Deepest level whose splits (at most 2^level short rows) are broadcast.
-BROADCAST_LEVELS = 14
+# The split kernel runs in Python workers: ship it by value so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Levels of cells learned from one sample, and rows of a cell that the sample holds.
+SAMPLE_LEVELS, SAMPLE_ROWS = 10, 1 << 15
 
 
 def lower_median(rows: DataFrame, value: Column, by: list[str] | None = None) -> DataFrame:
@@ -53,13 +62,12 @@ def median_split(rows: DataFrame, feature: int = 0, by: list[str] | None = None,
 
 
 def _split_choice(active: DataFrame, by: list[str], level: int, n_features: int,
-                  features: str, approximate: bool = False) -> DataFrame:
+                  features: str) -> DataFrame:
     """Per cell: the feature to split on and its lower median (no row if none).
 
     Features are tried in cyclic order from ``level mod d``, one pass per
     feature over the cells still without a split, so a level usually reads
-    one feature rather than all d.  ``approximate`` takes medians from
-    mergeable quantile sketches instead of exact value counts.
+    one feature rather than all d.
     """
     keys = by + ["cell_id"]
     pending = active.select(*keys, features)
@@ -67,12 +75,8 @@ def _split_choice(active: DataFrame, by: list[str], level: int, n_features: int,
     for offset in range(n_features):
         f = (level + offset) % n_features
         vals = pending.select(*keys, F.get(F.col(features), F.lit(f)).alias("value"))
-        if approximate:
-            stats = vals.groupBy(*keys).agg(F.percentile_approx("value", 0.5, 1000).alias("_m"),
-                                            F.max("value").alias("_max"))
-        else:
-            med = kth_smallest(vals, keys, "value").withColumnRenamed("value", "_m")
-            stats = med.join(vals.groupBy(*keys).agg(F.max("value").alias("_max")), keys)
+        med = kth_smallest(vals, keys, "value").withColumnRenamed("value", "_m")
+        stats = med.join(vals.groupBy(*keys).agg(F.max("value").alias("_max")), keys)
         stats = materialize(stats.select(*keys, F.lit(f).alias("_f"), "_m",
                                          (F.col("_m") < F.col("_max")).alias("_ok")))
         ok = stats.where("_ok").select(*keys, "_f", "_m")
@@ -85,19 +89,14 @@ def _split_choice(active: DataFrame, by: list[str], level: int, n_features: int,
     return found
 
 
-def build_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
-                features: str = "features", n_features: int = N_FEATURES,
-                approximate: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(rows with cell_id, splits table: level, by..., cell_id, _f, _m)."""
+def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
+                 features: str = "features", n_features: int = N_FEATURES) -> DataFrame:
+    """``rows`` with ``cell_id`` after ``depth`` levels of lower-median splits."""
     by = list(by or [])
     keys = by + ["cell_id"]
     cur = rows.withColumn("cell_id", F.lit(1).cast("bigint")).withColumn("_final", F.lit(False))
-    splits = None
     for level in range(depth):
-        choice = materialize(_split_choice(cur.where(~F.col("_final")), by, level, n_features,
-                                           features, approximate))
-        tagged = choice.withColumn("level", F.lit(level))
-        splits = tagged if splits is None else splits.unionByName(tagged)
+        choice = materialize(_split_choice(cur.where(~F.col("_final")), by, level, n_features, features))
         x = F.get(F.col(features), F.col("_f"))
         cur = (cur.join(choice, keys, "left")
                .withColumn("_final", F.col("_final") | F.col("_f").isNull())
@@ -107,37 +106,52 @@ def build_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
                ).otherwise(F.col("cell_id")).cast("bigint"))
                .drop("_f", "_m"))
         cur = materialize(cur)
-    return cur.drop("_final"), splits
-
-
-def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
-                 features: str = "features", n_features: int = N_FEATURES) -> DataFrame:
-    """``rows`` with ``cell_id`` after ``depth`` levels of lower-median splits."""
-    return build_cells(rows, depth, by, features, n_features)[0]
-
-
-def route(rows: DataFrame, splits: DataFrame, depth: int, by: list[str] | None = None,
-          features: str = "features") -> DataFrame:
-    """Send new rows down the same splits: ``rows`` with the cell_id they reach.
-
-    One level is joined at a time.  Level L has at most 2^L splits: the upper
-    levels are broadcast, and below them rows are spread over enough cells
-    to be shuffled by cell.
+    return cur.drop("_final")
+
+
+def _sample_splits(level: int, levels: int, n_features: int):
+    """Kernel: splits of one cell's sampled rows, as a heap of features and thresholds."""
+    def run(sample: pd.DataFrame) -> pd.DataFrame:
+        rows = np.array(sample["features"].tolist(), float)
+        members, feature, threshold = {1: np.arange(len(rows))}, [-1] * 2**levels, [0.0] * 2**levels
+        for node in range(1, 2**levels):
+            own = members.pop(node, np.zeros(0, int))
+            for offset in range(n_features if len(own) > 1 else 0):
+                f = (level + node.bit_length() - 1 + offset) % n_features
+                x = rows[own, f]
+                median = np.partition(x, (len(x) - 1) // 2)[(len(x) - 1) // 2]
+                if median < x.max():
+                    feature[node], threshold[node] = f, median
+                    members[2 * node], members[2 * node + 1] = own[x <= median], own[x > median]
+                    break
+        return pd.DataFrame({"cell_id": sample["cell_id"][:1], "_f": [feature], "_m": [threshold]})
+
+    return run
+
+
+def approximate_cells(rows: DataFrame, depth: int, features: str = "features", n_features: int = N_FEATURES,
+                      sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``rows`` with ``cell_id`` after ``depth`` levels of splits at medians of a sample.
+
+    Only rows with ``learns`` true take part in the samples; all are dealt to cells.
+    Up to ``SAMPLE_LEVELS`` levels are learned at once, from about ``sample_rows`` rows
+    of each cell and never more than twice as many, and applied to every row in one
+    projection.  2^40 rows thus take four passes, and a table of 100,000 rows takes one.
     """
-    by = list(by or [])
-    keys = by + ["cell_id"]
+    n = rows.where("learns").count()
     cur = rows.withColumn("cell_id", F.lit(1).cast("bigint"))
-    for level in range(depth):
-        level_splits = splits.where(F.col("level") == level).drop("level")
-        if not by and level <= BROADCAST_LEVELS:
-            level_splits = F.broadcast(level_splits)
-        x = F.get(F.col(features), F.col("_f"))
-        cur = (cur.join(level_splits, keys, "left")
-               .withColumn("cell_id", F.when(
-                   F.col("_f").isNotNull(),
-                   F.col("cell_id") * 2 + F.when(x > F.col("_m"), 1).otherwise(0)
-               ).otherwise(F.col("cell_id")).cast("bigint"))
-               .drop("_f", "_m"))
+    for level in range(0, depth, SAMPLE_LEVELS):
+        levels = min(SAMPLE_LEVELS, depth - level)
+        share = min(1.0, sample_rows * 2**level / max(n, 1))
+        drawn = cur.where("learns").select("cell_id", F.col(features).alias("features"), unit_draw("id", level).alias("_u"))
+        sample = top_k_per_group(drawn.where(F.col("_u") < share), ["cell_id"], [F.col("_u")], 2 * sample_rows)
+        splits = materialize(sample.select("cell_id", "features").groupBy("cell_id").applyInPandas(
+            _sample_splits(level, levels, n_features), "cell_id BIGINT, _f ARRAY<INT>, _m ARRAY<DOUBLE>"))
+        walk = f"""aggregate(sequence(1, {levels}), struct(1 AS node, cell_id AS cell), (at, _) ->
+            if(coalesce(get(_f, at.node), -1) < 0, at, named_struct(
+                'node', 2 * at.node + if(get({features}, get(_f, at.node)) > get(_m, at.node), 1, 0),
+                'cell', 2 * at.cell + if(get({features}, get(_f, at.node)) > get(_m, at.node), 1, 0)))).cell"""
+        cur = materialize(cur.join(splits, "cell_id", "left").withColumn("cell_id", F.expr(walk)).drop("_f", "_m"))
     return cur
 
 
@@ -248,3 +262,19 @@ def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k
     order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id", *carried)
     return (per_block.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(*by, "query_id", "neighbor_id", "distance", F.col("rank").cast("int"), "distance2", *carried))
+
+
+def scanned_share(distances: DataFrame, radius: DataFrame, queries: DataFrame, n_rows: int) -> DataFrame:
+    """How many cells and rows each query scans: query_id, cells_scanned, rows_scanned, share.
+
+    ``distances`` are those of ``cell_distances``, ``radius`` has ``query_id, _r2``, the
+    squared distance within which cells are scanned; a query without one scans all.
+    ``n_rows`` is the number of rows in all cells; without any the share is null.
+    """
+    scanned = distances.join(radius, "query_id", "left").where(
+        F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
+    sums = scanned.groupBy("query_id").agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("rows"))
+    return queries.join(sums, "query_id", "left").select(
+        "query_id", F.coalesce("cells", F.lit(0)).cast("int").alias("cells_scanned"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows_scanned"),
+        (F.coalesce("rows", F.lit(0)) / F.lit(n_rows or None).cast("bigint")).alias("share"))

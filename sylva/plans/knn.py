@@ -332,26 +332,45 @@ def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = K,
     """kNN labels for the 30% test samples, searching only each query's own cell.
 
     The samples (measures min-max scaled over all of them) are split 70/30
-    by the seeded hash.  Training rows are cut into cells by approximate
-    median splits deep enough for about ``leaf_rows`` rows per cell, on the
-    measures only, as a flag hardly ever divides a cell in halves; each
-    test row follows the same splits to one cell and takes the majority
-    label of its k nearest training rows there.  Neighbours in other cells
+    by the seeded hash.  All rows are dealt to cells by splits at medians of
+    sampled training rows, deep enough for about ``leaf_rows`` training rows
+    per cell, on the measures only, as a flag hardly ever divides a cell in
+    halves; each test row takes the majority label of its k nearest training
+    rows in its cell.  Neighbours in other cells
     are missed, which is the approximation: the work is about
     queries x leaf_rows instead of queries x training rows.
     """
     s = samples(spark, data_dir).select("id", "label", "features")
     scaled = random_split(minmax_scale(s, fit_ranges(s)), TREE_WEIGHTS, SEED)
-    scaled = store(scaled, "approx_knn_samples")
-    train = scaled.where("part = 0").drop("part")
-    test = scaled.where("part = 1").drop("part")
-    depth = max(1, math.ceil(math.log2(max(2, train.count()) / leaf_rows)))
-    assigned, splits = spatial.build_cells(train, depth, n_features=N_MEASURES, approximate=True)
-    routed = spatial.route(test, splits, depth)
-    nb = neighbors.knn_join(routed, assigned, k, keys=["cell_id"], label="label")
+    scaled = store(scaled.withColumn("learns", F.col("part") == 0).drop("part"), "approx_knn_samples")
+    depth = max(1, math.ceil(math.log2(max(2, scaled.where("learns").count()) / leaf_rows)))
+    cells = spatial.approximate_cells(scaled, depth, n_features=N_MEASURES)
+    train, test = cells.where("learns").drop("learns"), cells.where("NOT learns").drop("learns")
+    nb = neighbors.knn_join(test, train, k, keys=["cell_id"], label="label")
     return knn_predictions(test, nb)
 
 
+# --- what pruning saves -----------------------------------------------------------------
+
+def knn_pruning_share(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Share of the training rows that a pruned search scans for each query, on three terrain measures.
+
+    All valid CSV lines take part with elevation, aspect and slope.  A query scans
+    the cells that are no farther than its k-th nearest training row.
+    """
+    rows = delimited.read_labeled_csv(read_spread_table(spark, data_dir, "plot_lines"))
+    rows = store(rows.select("id", "label", F.slice("features", 1, 3).alias("features")), "terrain_rows")
+    ranges = fit_ranges(rows, [0, 1, 2])
+    scaled = store(ordered_split(minmax_scale(rows, ranges, n_features=3), 0.7), "terrain_scaled")
+    train, queries = scaled.where("is_train"), scaled.where("NOT is_train")
+    assigned = spatial.assign_cells(train.drop("is_train"), CELL_DEPTH, n_features=3)
+    cells = store(spatial.cell_boxes(assigned, n_features=3), "terrain_cells")
+    nearest = spatial.knn_join_pruned(queries, assigned, cells, k, n_features=3)
+    radius = nearest.where(F.col("rank") == k).select("query_id", F.col("distance2").alias("_r2"))
+    return spatial.scanned_share(spatial.cell_distances(queries, cells, n_features=3), radius,
+                                 queries.select(F.col("id").alias("query_id")), train.count())
+
+
 # Reference SQL: per-file brute-force 6-NN scores over the indexed feed.
 KNN_TEST_FROM_TEXT_SQL = f"""WITH {INDEXED_VALID_CTES},
 fset AS (

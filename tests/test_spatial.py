@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from sylva.operators import neighbors, spatial
+from sylva.operators.ranking import kth_smallest, value_range
 from sylva.plans import knn as plans
+from sylva.plans import lines
 from tests.oracle import assert_same, duck
 
 
@@ -97,3 +101,64 @@ def test_cell_search_in_54_dimensions_equals_brute_force(spark, sf0001):
     for rows in (100, 16384):  # about a cell per block / all cells in one block
         got = spatial.knn_join_pruned(queries, assigned, cells, 6, block_rows=rows)
         assert sorted(map(tuple, got.select(cols).collect())) == brute
+
+
+def test_median_of_a_hot_group_is_ranked_in_one_range_only(spark):
+    rng = np.random.default_rng(9)
+    values = {"hot": rng.normal(1000, 1, 20_000), "wide": rng.standard_cauchy(501) * 10.0**rng.integers(-200, 200, 501),
+              "few": np.array([-np.inf, 3.0, 3.0, np.inf]), None: np.array([-2.0, -1.0, 0.0])}
+    rows = [(g, float(v)) for g, vs in values.items() for v in vs]
+    df = spark.createDataFrame(rows, "g STRING, value DOUBLE").repartition(8)
+    got = {r.g: r.value for r in kth_smallest(df, ["g"]).collect()}
+    assert got == {g: sorted(vs)[(len(vs) + 1) // 2 - 1] for g, vs in values.items()}
+    most = df.where("g = 'hot'").groupBy(value_range(F.col("value"))).count().agg(F.max("count")).first()[0]
+    assert most < 4000
+
+
+def test_sampled_cells_are_even_and_hold_equal_rows_together(spark):
+    rng = np.random.default_rng(2)
+    rows = [(k, k % 5 > 0, p.tolist()) for k, p in enumerate(rng.random((4000, 3)))]
+    rows += [(4000 + k, True, [0.5, 0.5, 0.5]) for k in range(300)]
+    df = spark.createDataFrame(rows, "id BIGINT, learns BOOLEAN, features ARRAY<DOUBLE>")
+    for sample in (500, 10_000):
+        cells = spatial.approximate_cells(df, 4, n_features=3, sample_rows=sample).collect()
+        assert len(cells) == len(rows) and len({r.cell_id for r in cells if r.id >= 4000}) == 1
+        sizes = Counter(r.cell_id for r in cells)
+        assert set(sizes) == set(range(16, 32)) and min(sizes.values()) > 100
+    same = spark.createDataFrame([(k, True, [1.0]) for k in range(9)], "id BIGINT, learns BOOLEAN, features ARRAY<DOUBLE>")
+    assert {r.cell_id for r in spatial.approximate_cells(same, 3, n_features=1).collect()} == {1}
+
+
+def test_levels_learned_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "SAMPLE_LEVELS", 2)
+    df = spark.range(64).select("id", F.lit(True).alias("learns"), F.array(F.col("id").cast("double")).alias("features"))
+    cells = {r.id: r.cell_id for r in spatial.approximate_cells(df, 5, n_features=1).collect()}
+    assert cells == {k: 32 + k // 2 for k in range(64)}
+
+
+def test_pruning_share_equals_brute_force(spark, sf0001):
+    rows = lines.read_labeled_csv(spark, sf0001).orderBy("id").collect()
+    x = np.array([r.features[:3] for r in rows])
+    x = (x - x.min(0)) / (x.max(0) - x.min(0))
+    cut = int(len(x) * 0.7)
+    cells, whole = {1: np.arange(cut)}, {}
+    for level in range(5):
+        split = {}
+        for cell, own in cells.items():
+            for f in [(level + o) % 3 for o in range(3)]:
+                median = np.sort(x[own, f])[(len(own) + 1) // 2 - 1]
+                if median < x[own, f].max():
+                    split[2 * cell], split[2 * cell + 1] = own[x[own, f] <= median], own[x[own, f] > median]
+                    break
+            else:
+                whole[cell] = own
+        cells = split
+    cells |= whole
+    got = {r.query_id: r for r in plans.knn_pruning_share(spark, sf0001).collect()}
+    assert set(got) == set(range(cut, len(x)))
+    for q, r in got.items():
+        radius = np.sort(((x[:cut] - x[q]) ** 2 @ np.ones(3)))[5]
+        gaps = {c: np.maximum(np.maximum(x[own].min(0) - x[q], x[q] - x[own].max(0)), 0) for c, own in cells.items()}
+        scanned = [c for c, gap in gaps.items() if gap @ gap <= radius + 1e-15]
+        assert (r.cells_scanned, r.rows_scanned) == (len(scanned), sum(len(cells[c]) for c in scanned))
+        assert r.share == r.rows_scanned / cut
