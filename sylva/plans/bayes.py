@@ -57,7 +57,7 @@ FROM nb_pred p JOIN test t USING (id) GROUP BY t.site_id"""
 
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[NaiveBayesModel, DataFrame]:
-    train, test = split_samples(binned_samples(spark, data_dir).cache(), BAYES_WEIGHTS)
+    train, test = split_samples(binned_samples(spark, data_dir), BAYES_WEIGHTS)
     return nb_fit(train, SMOOTHING), test
 
 
@@ -107,7 +107,7 @@ def nb_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, seed
                         ) -> DataFrame:
     """k-fold accuracy; fold = floor(u * k) with u the seeded hash draw."""
     binned = binned_samples(spark, data_dir).withColumn(
-        "fold", F.floor(unit_draw("id", seed) * F.lit(float(folds))).cast("int")).cache()
+        "fold", F.floor(unit_draw("id", seed) * F.lit(float(folds))).cast("int"))
     scores = None
     for f in range(folds):
         model = nb_fit(binned.where(F.col("fold") != f), SMOOTHING)
@@ -135,7 +135,7 @@ def prepare_bayes_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_bayes(samples_df: DataFrame) -> DataFrame:
-    train, test = split_samples(samples_df.cache(), BAYES_WEIGHTS)
+    train, test = split_samples(samples_df, BAYES_WEIGHTS)
     model = nb_fit(train, SMOOTHING)
     store(model.params(samples_df.sparkSession), "nb_params")
     preds = store(nb_predict(model, test), "nb_predictions")
@@ -153,8 +153,8 @@ def bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayes_test_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes scoring job over the delivered labeled-text feed."""
     lines = read_spread_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "labeled")
-    store(feed.text_line_errors(lines), "labeled_quarantine")
-    return _score_bayes(store(feed.read_labeled_text(lines), "feed_labeled_samples"))
+    back = feed.read_labeled_text(lines, lambda e: store(e, "labeled_quarantine"))
+    return _score_bayes(store(back, "feed_labeled_samples"))
 
 
 _CSV_BAYES = f"""WITH {CSV_CHECKED_CTES},

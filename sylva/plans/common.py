@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sylva.operators.samples import clean_plots
@@ -39,11 +38,10 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with the 10 measures cut into 3 equal-width bins over all rows.
 
-    The samples are read twice (ranges, then bins), so they are persisted
-    once after the de-duplicating shuffle.
+    The samples are read several times (ranges, fit, scoring), so they are
+    stored once after the de-duplicating shuffle.
     """
-    s = samples(spark, data_dir).select("id", "label", "features", "site_id").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    s = store(samples(spark, data_dir).select("id", "label", "features", "site_id"), "samples")
     return equal_width_bins(s, fit_ranges(s), bins=BINS)
 
 

@@ -27,16 +27,16 @@ SWEEP_DEPTHS = list(range(5, 21))
 
 
 def _sample_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = samples(spark, data_dir).select("id", "label", "features").cache()
+    s = store(samples(spark, data_dir).select("id", "label", "features"), "samples")
     return split_samples(s, TREE_WEIGHTS, SEED)
 
 
 def _fit_tree(train: DataFrame):
-    return trees.tree_fit(train.cache(), TREE_DEPTH, seed=SEED)
+    return trees.tree_fit(train, TREE_DEPTH, seed=SEED)
 
 
 def _fit_forest(train: DataFrame):
-    return trees.forest_fit(train.cache(), FOREST_TREES, FOREST_DEPTH, seed=SEED)
+    return trees.forest_fit(train, FOREST_TREES, FOREST_DEPTH, seed=SEED)
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +113,7 @@ def forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_spread_table(spark, data_dir, "feed_lines").where(F.col("fmt") == "libsvm")
-    store(feed.text_line_errors(lines), "libsvm_quarantine")
-    return store(feed.read_libsvm(lines), "feed_libsvm_samples")
+    return store(feed.read_libsvm(lines, lambda e: store(e, "libsvm_quarantine")), "feed_libsvm_samples")
 
 
 def tree_test_from_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,6 @@ def forest_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     The scoring step sees only the stored folder.
     """
     train, test = split_samples(_libsvm_round_trip(spark, data_dir), TREE_WEIGHTS, SEED)
-    train = train.cache()
     model = _fit_forest(train)
     labels = [r[0] for r in train.select("label").distinct().collect()]
     path = work_dir(spark, "saved_forest")

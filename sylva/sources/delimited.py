@@ -9,15 +9,12 @@ ASCII spaces and tabs around each field, it splits on commas into exactly
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import head_in_order, with_line_id
-from sylva.session import materialize
+from sylva.sources.parsed import Sink, valid_lines
 
 INTEGER_FIELD = r"[ \t]*-?[0-9]+[ \t]*"
 BLANK = r"^\s*\z"
@@ -51,46 +48,24 @@ def csv_checked(lines: DataFrame, line: str = "line", n_features: int = N_FEATUR
             .drop("_body", "_n_fields", "_formed", "_ints"))
 
 
-def _valid(checked: DataFrame) -> DataFrame:
-    return (checked.where(F.col("reason").isNull())
-            .select("line_id", "file_name", "line_no", "label", "features"))
-
+SAMPLE_COLUMNS = ["label", "features"]
 
-def _errors(checked: DataFrame) -> DataFrame:
-    return (checked.where(F.col("reason").isNotNull())
-            .select("line_id", "file_name", "line_no", "reason"))
 
+def read_labeled_csv(lines: DataFrame, quarantine: Sink | None = None,
+                     columns: list[str] = SAMPLE_COLUMNS) -> DataFrame:
+    """Valid lines as samples (id, line_id and ``columns``), id in file order."""
+    return with_line_id(valid_lines(csv_checked(lines), columns, quarantine), "id").select("id", "line_id", *columns)
 
-def _parsed_once(lines: DataFrame, quarantine: Callable[[DataFrame], object] | None,
-                 number: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``number`` of the valid lines; ``quarantine`` receives the others from the same parse.
-
-    The parse is held only until the result is stored: a filter on
-    ``reason`` would otherwise be pushed below it and repeat it.
-    """
-    checked = csv_checked(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if quarantine is not None:
-            quarantine(_errors(checked))
-        return materialize(number(_valid(checked)).select("id", "line_id", "label", "features"))
-    finally:
-        checked.unpersist()
 
-
-def read_labeled_csv(lines: DataFrame,
-                     quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
-    """Valid lines as samples (id, line_id, label, features), id in file order."""
-    return _parsed_once(lines, quarantine, lambda valid: with_line_id(valid, "id"))
-
-
-def first_valid_csv(lines: DataFrame, n: int | None,
-                    quarantine: Callable[[DataFrame], object] | None = None) -> DataFrame:
+def first_valid_csv(lines: DataFrame, n: int | None, quarantine: Sink | None = None) -> DataFrame:
     """The first ``n`` valid lines in file order (None: all), numbered from 0."""
     if n is None:
         return read_labeled_csv(lines, quarantine)
-    return _parsed_once(lines, quarantine, lambda valid: head_in_order(valid, n, id_col="id"))
+    valid = valid_lines(csv_checked(lines), SAMPLE_COLUMNS, quarantine)
+    return head_in_order(valid, n, id_col="id").select("id", "line_id", *SAMPLE_COLUMNS)
 
 
 def csv_line_errors(lines: DataFrame) -> DataFrame:
     """Quarantine: line_id, file_name, line_no and the first broken rule."""
-    return _errors(csv_checked(lines))
+    return (csv_checked(lines).where(F.col("reason").isNotNull())
+            .select("line_id", "file_name", "line_no", "reason"))

@@ -14,13 +14,12 @@ without a fractional part and doubles in their shortest exact form.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.layout import N_FEATURES
 from sylva.operators.numbering import with_line_id
-from sylva.session import materialize
+from sylva.sources.parsed import Sink, valid_lines
 
 # A finite, unsigned decimal number, optionally with an exponent.
 UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -70,19 +69,14 @@ def labeled_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame
             .drop("_body", "_head", "_tokens", "_values", "_label"))
 
 
-def _numbered(checked: DataFrame) -> DataFrame:
-    """Valid rows numbered in (file_name, line_no) order; parsed once and stored."""
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", "label", "features")
-        return materialize(with_line_id(valid, "id").select("id", "label", "features"))
-    finally:
-        checked.unpersist()
+def _numbered(checked: DataFrame, quarantine: Sink | None) -> DataFrame:
+    """Valid rows numbered in (file_name, line_no) order."""
+    return with_line_id(valid_lines(checked, ["label", "features"], quarantine), "id").select("id", "label", "features")
 
 
-def read_labeled_text(lines: DataFrame) -> DataFrame:
+def read_labeled_text(lines: DataFrame, quarantine: Sink | None = None) -> DataFrame:
     """Valid labeled lines as (id, label, features); ids in file order."""
-    return _numbered(labeled_checked(lines))
+    return _numbered(labeled_checked(lines), quarantine)
 
 
 def format_labeled(samples: DataFrame) -> DataFrame:
@@ -129,9 +123,9 @@ def libsvm_checked(lines: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
             .drop("_body", "_head", "_rest", "_pairs", "_idx", "_vals", "_label"))
 
 
-def read_libsvm(lines: DataFrame) -> DataFrame:
+def read_libsvm(lines: DataFrame, quarantine: Sink | None = None) -> DataFrame:
     """Valid LIBSVM lines as dense (id, label, features); ids in file order."""
-    return _numbered(libsvm_checked(lines))
+    return _numbered(libsvm_checked(lines), quarantine)
 
 
 def format_libsvm(samples: DataFrame) -> DataFrame:
