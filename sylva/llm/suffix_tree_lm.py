@@ -1,23 +1,23 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree's nodes are contexts: the words before the next one, back to the start
-of the text.  Sequences of words are counted at growing length, and each that
-occurs ``MIN_COUNT`` times is a context for the next length.  A context is kept
-only if it tells its next words better than its own suffix does, by more than
-chance; its shares are smoothed towards the suffix's.  The tree stops growing
-at the first length of which no context is kept.
+of the text.  One pass counts all sequences of up to ``MAX_WORDS`` words whose
+neighbouring pairs each occur ``MIN_COUNT`` times; those as frequent themselves
+are the candidates.  A context is kept only if it tells its next words better than
+its own suffix does, by more than chance; its shares are smoothed towards the
+suffix's.  A longer context may be kept where its suffixes are not.
 
 A word's log probability is that of its own frequency plus one term for every
 kept context before it, so a text's score is a sum over the sequences in it.
 The tree is a table of these terms and grows with the corpus.  Tasks hold a
-bit filter of fixed size and the most frequent sequences, at most
-``1 / KNOWN_SHARE`` of each length; all others are looked up by a join.
+bit filter of fixed size and the most frequent words and sequences; all others are
+looked up by a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 from sylva.llm.textblocks import U64, Texts, blocks, column_texts, mix, split_words
 from sylva.session import work_dir
 
-KNOWN_SHARE = 2.5e-7
+#: Words, and sequences of any one length, are held in memory down to this share of all words:
+#: at most four million words and one million sequences of each length.
+KNOWN_WORDS, KNOWN_TERMS = 2.5e-7, 1e-6
+#: Words of the longest sequences; contexts have one word less.
+MAX_WORDS = 6
 #: Least count of a sequence for it to have a share of its own and to be a context.
 MIN_COUNT = 16
 #: The end of a text counts as a word, and as the word before the first of the next.
@@ -38,26 +42,21 @@ PRIOR = 20.0
 FILTER_BITS = 27
 
 
-class Table(NamedTuple):
-    """The frequent rows of a table: sorted keys and their values."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is there, and its value or 0."""
-        if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return found, np.where(found, self.values[at], 0)
-
-
-def _frequent(table: DataFrame, least: float) -> Table:
+def _frequent(table: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and values of the rows that occur ``least`` times."""
     rows = table.where(F.col("n") >= least).select("gram", "value").toArrow()
     keys = rows.column("gram").to_numpy().view(U64)
     order = np.argsort(keys)
-    return Table(keys[order], rows.column("value").to_numpy()[order])
+    return keys[order], rows.column("value").to_numpy()[order]
+
+
+def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is in ``table``, and its value or 0."""
+    if not len(table[0]):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
+    found = table[0][at] == keys
+    return found, np.where(found, table[1][at], 0)
 
 
 def _filter(table: DataFrame) -> np.ndarray:
@@ -104,36 +103,45 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
 
-def _count_grams(size: int, shorter, listed=None):
-    """Sequences of ``size`` words whose parts, one word shorter, are in the filter ``shorter``.
+def _count_pairs(frequent):
+    """Pairs of words that both are in the filter ``frequent``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.zeros(0, U64)]
+            for _, texts in blocks(column_texts(batch.column("text"))):
+                _, word = text_words(texts)
+                context, gram = _longer(word, word)
+                parts.append(gram[_may_hold(frequent.value, word) & _may_hold(frequent.value, context)])
+            grams, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+    return run
+
 
-    With ``listed``, a filter of the sequences themselves, or beyond pairs, each
-    comes with the hashes of its context and its suffix.
-    """
-    linked = listed is not None or size > 2
+def _count_sequences(pairs):
+    """Sequences of 2 to ``MAX_WORDS`` words whose pairs are in the filter, with their context and suffix."""
+    longest = MAX_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            found = [[] for _ in range(longest + 1)]
             for _, texts in blocks(column_texts(batch.column("text"))):
                 text, word = text_words(texts)
-                gram = word
-                for _ in range(size - 1):
+                place, gram, use = _places(text), word, True
+                for size in range(2, longest + 1):
                     suffix = gram
                     context, gram = _longer(gram, word)
-                if listed is not None:
-                    use = _may_hold(listed.value, gram)
-                else:
-                    frequent = _may_hold(shorter.value, suffix)
-                    use = frequent & (np.roll(frequent, 1) if size > 2 else _may_hold(shorter.value, context))
-                use &= _places(text) >= size
-                parts.append([x[use] for x in ((gram, context, suffix) if linked else (gram,))])
-            if parts:
-                columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
-                grams, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.view(np.int64)) for x in (grams, *(c[first] for c in columns[1:]))] + [pa.array(counts)],
-                    ["gram", *(["context", "suffix"] if linked else []), "n"])
+                    if size == 2:
+                        use = linked = _may_hold(pairs.value, gram)
+                    else:
+                        use = np.roll(use, 1) & linked & (place >= size)
+                    found[size].append((gram[use], context[use], suffix[use]))
+            for size, parts in enumerate(found):
+                if parts:
+                    columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
+                    _, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(first), size, np.int32)), *(pa.array(c[first].view(np.int64)) for c in columns),
+                         pa.array(counts)], ["size", "gram", "context", "suffix", "n"])
     return run
 
 
@@ -151,13 +159,13 @@ def _score(model, size: int):
             for first, texts in blocks(column_texts(batch.column("text"))):
                 n = len(texts.offsets) - 1
                 text, word = text_words(texts)
-                seen, weight = known.find(word)
+                seen, weight = _find(known, word)
                 place, gram, gain, rest = _places(text), word, np.zeros(n), []
                 for length in range(1, size + 1):
                     if length > 1:
                         gram = _longer(gram, word)[1]
                     use = np.flatnonzero(_may_hold(bits, gram) & (place >= length))
-                    found, value = terms.find(gram[use])
+                    found, value = _find(terms, gram[use])
                     gain += np.bincount(text[use], value, n)
                     rest.append((text[use][~found], gram[use][~found]))
                 owner, keys = (np.concatenate(x) for x in zip(*rest, strict=True))
@@ -170,8 +178,8 @@ def _score(model, size: int):
     return run
 
 
-def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int, stored) -> tuple[DataFrame | None, int]:
-    """Terms of all kept contexts as ``gram, n, value``, and the length of the longest sequence among them.
+def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int, stored) -> DataFrame:
+    """Terms of all kept contexts as ``gram, n, value``.
 
     A sequence's term is what it adds to the log10 probability of its last word
     over that of its suffix, and, where it is a context itself, the log10 share
@@ -180,19 +188,16 @@ def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int,
     spark = training.sparkSession
     level = counts.where(F.col("n") >= MIN_COUNT).select(
         "gram", "n", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("share"))
-    terms, size = None, 1
-    while True:
-        size += 1
-        shorter, listed = spark.sparkContext.broadcast(_filter(level)), None
-        if size == 2:
-            # Pairs are the most by far: those too rare are dropped by hash before any are linked.
-            pairs = training.mapInArrow(_count_grams(2, shorter), "gram long, n long").groupBy("gram").agg(
-                F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-            listed = spark.sparkContext.broadcast(_filter(pairs))
-        grams = stored(training.mapInArrow(
-            _count_grams(size, shorter, listed), "gram long, context long, suffix long, n long").groupBy("gram").agg(
-            F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix"))
-            .where(F.col("n") >= MIN_COUNT), f"grams-{size}")
+    words = spark.sparkContext.broadcast(_filter(level))
+    pairs = spark.sparkContext.broadcast(_filter(training.mapInArrow(_count_pairs(words), "gram long, n long").groupBy(
+        "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)))
+    sequences = stored(training.mapInArrow(
+        _count_sequences(pairs), "size int, gram long, context long, suffix long, n long").groupBy("size", "gram").agg(
+        F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix"))
+        .where(F.col("n") >= MIN_COUNT), "sequences")
+    terms = []
+    for size in range(2, MAX_WORDS + 1):
+        grams = sequences.where(F.col("size") == size).drop("size")
         left = (F.col("all") - F.col("listed") + PRIOR) / (F.col("all") + PRIOR)
         contexts = grams.groupBy("context").agg(F.sum("n").alias("listed")).join(
             level.select(F.col("gram").alias("context"), F.col("n").alias("all")), "context").withColumn("left", left)
@@ -201,18 +206,21 @@ def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int,
             .withColumn("share", F.col("n") / (F.col("all") + PRIOR) + F.col("left") * F.col("before")), f"shares-{size}")
         gain = F.sum(F.col("n") * F.ln(F.col("share") / F.col("before"))) + F.first(
             (F.col("all") - F.col("listed")) * F.ln("left"))
-        kept = stored(rows.groupBy("context").agg(
-            gain.alias("gain"), F.count("*").alias("followers"), F.first("all").alias("n"), F.first("left").alias("left"))
-            .where(F.col("gain") > DIVERGENCE * F.col("followers")).select("context", "n", "left"), f"contexts-{size}")
-        if kept.isEmpty():
-            return terms, size - 1
-        told = rows.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
-        level = stored(told.select("gram", "n", F.when(F.col("kept"), F.col("share")).otherwise(F.col("before"))
-                                   .alias("share"), F.when(F.col("kept"), F.log10(F.col("share") / F.col("before") / F.col("left")))
-                                   .alias("value")), f"level-{size}")
-        new = level.where("value IS NOT NULL").select("gram", "n", "value").union(
-            kept.select("context", "n", F.log10("left")))
-        terms = new if terms is None else terms.union(new)
+        kept = rows.groupBy("context").agg(
+            gain.alias("gain"), F.count("*").alias("followers"), F.first("all").alias("context_n"),
+            F.first("left").alias("kept_left")).where(F.col("gain") > DIVERGENCE * F.col("followers"))
+        told = rows.join(kept.select("context", "context_n", "kept_left"), "context", "left")
+        is_kept = F.col("kept_left").isNotNull()
+        level = stored(told.select(
+            "gram", "n", "context", "context_n", "kept_left",
+            F.when(is_kept, F.col("share")).otherwise(F.col("before")).alias("share"),
+            F.when(is_kept, F.log10(F.col("share") / F.col("before") / F.col("left"))).alias("value")), f"level-{size}")
+        terms += [level.where("value IS NOT NULL").select("gram", "n", "value"),
+                  level.where("value IS NOT NULL").groupBy(F.col("context").alias("gram")).agg(
+                      F.first("context_n").alias("n"), F.log10(F.first("kept_left")).alias("value"))]
+    # A sequence has one term as such and one as a context.
+    return stored(reduce(DataFrame.union, terms).groupBy("gram").agg(
+        F.max("n").alias("n"), F.sum("value").alias("value")), "terms")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -235,23 +243,19 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     counts = stored(training.mapInArrow(_count_words, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")),
                     "counts").withColumn("value", F.log10(F.col("n") + 0.5))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    terms, size = grow_tree(training, counts, total, distinct, stored)
-    if terms is None:
-        terms = counts.limit(0)
-    # A sequence has one term as such and one as a context.
-    terms = stored(terms.groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value")), "terms")
-    least = max(1.0, KNOWN_SHARE * total)
-    model = spark.sparkContext.broadcast((_frequent(counts, least), _frequent(terms, least), _filter(terms)))
+    terms = grow_tree(training, counts, total, distinct, stored)
+    least_word, least_term = max(1.0, KNOWN_WORDS * total), max(1.0, KNOWN_TERMS * total)
+    model = spark.sparkContext.broadcast((_frequent(counts, least_word), _frequent(terms, least_term), _filter(terms)))
 
     scored = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _score(model, size), "id long, n_tokens long, n_known long, weight double, gain double, rare array<long>, "
+        _score(model, MAX_WORDS), "id long, n_tokens long, n_known long, weight double, gain double, rare array<long>, "
                              "grams array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
 
-    def looked_up(column: str, table: DataFrame) -> DataFrame:
+    def looked_up(column: str, table: DataFrame, least: float) -> DataFrame:
         return scored.select("row", F.explode(column).alias("gram")).join(table.where(F.col("n") < least), "gram")
 
-    rare = looked_up("rare", counts).groupBy("row").agg(F.count("*").alias("more_known"), F.sum("value").alias("more"))
-    grams = looked_up("grams", terms).groupBy("row").agg(F.sum("value").alias("more_gain"))
+    rare = looked_up("rare", counts, least_word).groupBy("row").agg(F.count("*").alias("more_known"), F.sum("value").alias("more"))
+    grams = looked_up("grams", terms, least_term).groupBy("row").agg(F.sum("value").alias("more_gain"))
     unseen = F.size("rare") - F.coalesce("more_known", F.lit(0))
     weight = (F.col("weight") + F.coalesce("more", F.lit(0.0)) + unseen * float(np.log10(0.5))
               - F.col("n_tokens") * float(np.log10(total + 0.5 * (distinct + 1))))
