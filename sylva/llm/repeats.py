@@ -29,8 +29,8 @@ from sylva.llm.suffix_array import suffix_array
 from sylva.llm.textblocks import U64, Texts, blocks, column_texts, prefix_hash, range_hash
 from sylva.session import work_dir
 
-#: Share of the string length that an anchor takes.
-ANCHOR_SHARE = 0.75
+#: Starts that may share an anchor, which is so much shorter than the string, but never under half of it.
+SHARED_STARTS = 100
 #: Distinct spans of one anchor that are sorted together; more are counted by hash.
 SPANS_PER_ANCHOR = 20_000
 SYMBOLS_PER_ARRAY = 100_000
@@ -178,7 +178,7 @@ def repeated_ranges(docs: DataFrame, length: int, spans_per_anchor: int = SPANS_
     separate documents and share their result.
     """
     spark = docs.sparkSession
-    anchor = int(length * ANCHOR_SHARE)
+    anchor = max(length - SHARED_STARTS, length // 2)
     rest, base = length - anchor, work_dir(spark, "repeats")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
