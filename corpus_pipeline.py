@@ -37,14 +37,18 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
+#: Bytes of the shortest passage that is cut: fifty short words have about as many.
+PASSAGE_BYTES = 250
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur more than once; every document stays.
+    """Cut passages of ``PASSAGE_BYTES`` or more that occur more than once; every document stays.
 
-    Bytes of a character that a cut has split go with the cut.
+    Bytes of a character that a cut has split go with the cut.  Null and empty texts stay as they are.
     """
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("text"))
-    return remove_repeats(docs).withColumn("text", text).withColumn(
+    return remove_repeats(docs, length=PASSAGE_BYTES).withColumn("text", text).withColumn(
         "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
