@@ -31,7 +31,7 @@ from sylva.session import work_dir
 #: at most four million words and one million sequences of each length.
 KNOWN_WORDS, KNOWN_TERMS = 2.5e-7, 1e-6
 #: Words of the longest sequences; contexts have one word less.
-MAX_WORDS = 6
+MAX_WORDS = 4
 #: Least count of a sequence for it to have a share of its own and to be a context.
 MIN_COUNT = 16
 #: The end of a text counts as a word, and as the word before the first of the next.
@@ -117,31 +117,41 @@ def _count_pairs(frequent):
     return run
 
 
-def _count_sequences(pairs):
-    """Sequences of 2 to ``MAX_WORDS`` words whose pairs are in the filter, with their context and suffix."""
-    longest = MAX_WORDS
+def _count_sequences(pairs, longer=None):
+    """Sequences of up to ``MAX_WORDS`` words whose pairs are in a filter.
+
+    First those of three words or more are counted by their hash alone.  Given the
+    filter ``longer`` of the frequent ones, these and the pairs come with their
+    context and suffix.
+    """
+    longest, linked = MAX_WORDS, longer is not None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[] for _ in range(longest + 1)]
             for _, texts in blocks(column_texts(batch.column("text"))):
                 text, word = text_words(texts)
-                place, gram, use = _places(text), word, True
+                place, gram = _places(text), word
                 for size in range(2, longest + 1):
                     suffix = gram
                     context, gram = _longer(gram, word)
                     if size == 2:
-                        use = linked = _may_hold(pairs.value, gram)
+                        use = joined = _may_hold(pairs.value, gram)
                     else:
-                        use = np.roll(use, 1) & linked & (place >= size)
-                    found[size].append((gram[use], context[use], suffix[use]))
+                        use = np.roll(use, 1) & joined & (place >= size)
+                        if linked:
+                            use &= _may_hold(longer.value, gram)
+                    if linked or size > 2:
+                        found[size].append([x[use] for x in ((gram, context, suffix) if linked else (gram,))])
             for size, parts in enumerate(found):
                 if parts:
                     columns = [np.concatenate(x) for x in zip(*parts, strict=True)]
                     _, first, counts = np.unique(columns[0], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), size, np.int32)), *(pa.array(c[first].view(np.int64)) for c in columns),
-                         pa.array(counts)], ["size", "gram", "context", "suffix", "n"])
+                    rows = [pa.array(c[first].view(np.int64)) for c in columns] + [pa.array(counts)]
+                    names = ["gram", "context", "suffix", "n"] if linked else ["gram", "n"]
+                    if linked:
+                        rows, names = [pa.array(np.full(len(first), size, np.int32)), *rows], ["size", *names]
+                    yield pa.RecordBatch.from_arrays(rows, names)
     return run
 
 
@@ -188,11 +198,17 @@ def grow_tree(training: DataFrame, counts: DataFrame, total: int, distinct: int,
     spark = training.sparkSession
     level = counts.where(F.col("n") >= MIN_COUNT).select(
         "gram", "n", ((F.col("n") + 0.5) / (total + 0.5 * (distinct + 1))).alias("share"))
-    words = spark.sparkContext.broadcast(_filter(level))
-    pairs = spark.sparkContext.broadcast(_filter(training.mapInArrow(_count_pairs(words), "gram long, n long").groupBy(
-        "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)))
+
+    def frequent(kernel):
+        """Filter of what ``kernel`` counts ``MIN_COUNT`` times."""
+        rows = training.mapInArrow(kernel, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        return spark.sparkContext.broadcast(_filter(rows.where(F.col("n") >= MIN_COUNT)))
+
+    # Rare sequences are the most by far: they are dropped by hash before any are linked.
+    pairs = frequent(_count_pairs(spark.sparkContext.broadcast(_filter(level))))
+    longer = frequent(_count_sequences(pairs))
     sequences = stored(training.mapInArrow(
-        _count_sequences(pairs), "size int, gram long, context long, suffix long, n long").groupBy("size", "gram").agg(
+        _count_sequences(pairs, longer), "size int, gram long, context long, suffix long, n long").groupBy("size", "gram").agg(
         F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix"))
         .where(F.col("n") >= MIN_COUNT), "sequences")
     terms = []
