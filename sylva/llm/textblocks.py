@@ -71,7 +71,7 @@ def blocks(texts: Texts, size: int = BLOCK_BYTES) -> Iterator[tuple[int, Texts]]
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the hash base and of its inverse, modulo 2^64."""
-    if len(_powers.get("up", ())) < n:
+    if "up" not in _powers or len(_powers["up"]) < n:
         size = max(n, BLOCK_BYTES + 1)
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
             steps = np.full(size, base, U64)
