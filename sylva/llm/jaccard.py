@@ -51,7 +51,7 @@ def _windows(largest: int, percent: int) -> np.ndarray:
     """Lower bounds of the size windows, from the smallest size that allows an unequal link."""
     low = next(n for n in range(1, 1000) if _differing(n, percent))
     out = [low]
-    while out[-1] <= largest:
+    while len(out) < 3 or out[-1] <= largest:
         out.append(int(out[-1] * WINDOW_RATIO) + 1)
     return np.array(out, np.int64)
 
