@@ -90,5 +90,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
         .selectExpr("*", "filter(array({}), r -> r IS NOT NULL) AS broken_rules".format(", ".join(
             f"if(coalesce(try_divide({r.measure.split(' / ')[0]}, {r.measure.split(' / ')[1]}) "
             f"BETWEEN {r.low} AND {r.high}, false), NULL, '{r.name}')" for r in rules)))
-        .selectExpr(f"_id AS `{id_col}`", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "broken_rules", "size(broken_rules) = 0 AS passed"))
+        # A filter on the results stays above the generator; below it, the arrays would be rebuilt for every element.
+        .selectExpr(f"_id AS `{id_col}`", """inline(array(named_struct(
+            'n_words', n_words, 'word_chars', word_chars, 'n_symbols', n_symbols, 'n_dup_lines', n_dup_lines,
+            'n_repeat_words', n_repeat_words, 'broken_rules', broken_rules, 'passed', size(broken_rules) = 0)))"""))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,16 @@ def test_tokens_decode_to_the_text(spark, tokenizer_file):
     assert encode_piece("é".encode() * 90, ranks) == library.encode_ordinary("é" * 90)
 
 
+def test_filter_on_the_verdict_does_not_rebuild_the_words(spark, scratch_dir):
+    texts = [" ".join(f"the word{k * n % 977}" for k in range(1500)) for n in range(1, 9)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/docs")
+    rules = quality_rules(spark.read.parquet(f"{scratch_dir}/docs"))
+    every = {r.doc_id for r in rules.collect() if r.passed and r.n_repeat_words < 100}
+    begun = time.monotonic()
+    assert {r.doc_id for r in rules.where("passed AND n_repeat_words < 100").collect()} == every
+    assert time.monotonic() - begun < 20
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(2, 9)))
