@@ -48,15 +48,18 @@ def value_range(value: Column) -> Column:
     return F.when(F.abs(value) < 2.0**900, scaled - (scaled - value)).otherwise(value)
 
 
-def kth_smallest(values: DataFrame, by: list[str], value_col: str = "value") -> DataFrame:
+def kth_smallest(values: DataFrame, by: list[str], value_col: str = "value", count_col: str | None = None) -> DataFrame:
     """The lower median per group: the ((n + 1) div 2)-th smallest value, duplicates counted.
 
+    ``count_col`` says how often each row counts; without it, once.
+
     Values are counted per group and value, then per group and range of values.
     A running total over the few ranges finds the one that holds the median, and
     only the values of that range are ranked.  Rows meet by group and range, so a
     hot group with many different values is spread over all tasks.
     """
-    counts = (values.where(F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counts = (values.where(F.col(value_col).isNotNull()).groupBy(*by, value_col)
+              .agg((F.sum(count_col) if count_col else F.count(F.lit(1))).alias("_c"))
               .withColumn("_range", value_range(F.col(value_col).cast("double"))))
     ranges = counts.groupBy(*by, "_range").agg(F.sum("_c").alias("_c"))
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
