@@ -46,3 +46,16 @@ def class_counts(samples: DataFrame, label: str = "label") -> DataFrame:
     total = F.sum("n").over(Window.partitionBy())
     return counts.select(F.col(label).alias("label"), "n",
                          (F.col("n") / total).alias("share"))
+
+
+def class_weights(rows: DataFrame, label_col: str = "label") -> tuple[dict[int, int], Column]:
+    """Rows per label, and the weight of a row with which all labels weigh the same in total.
+
+    The weights sum to the number of rows.  There is one count per label, so
+    labels must be classes and not measures.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(label_col).agg(F.count(F.lit(1))).orderBy(label_col).collect()}
+    weight = F.lit(None).cast("double")
+    for label, n in counts.items():
+        weight = F.when(F.col(label_col) == label, sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    return counts, weight

@@ -43,13 +43,18 @@ def tree_fit(train: DataFrame, max_depth: int = 15, max_bins: int = 32, impurity
 
 def forest_fit(train: DataFrame, num_trees: int = 20, max_depth: int = 18, max_bins: int = 32,
                impurity: str = "gini", feature_subset: str = "sqrt",
-               seed: int = 0) -> RandomForestClassificationModel:
-    """Bagged trees; ``sqrt`` tries ceil(sqrt(d)) features at each node (8 of 54)."""
+               seed: int = 0, weight_col: str | None = None) -> RandomForestClassificationModel:
+    """Bagged trees; ``sqrt`` tries ceil(sqrt(d)) features at each node (8 of 54).
+
+    Weights, if any, count in the splits and in what a leaf predicts.
+    """
     checkpoint_dir(train.sparkSession)
     rf = RandomForestClassifier(featuresCol="_vec", labelCol="_label", numTrees=num_trees,
                                 maxDepth=max_depth, maxBins=max_bins, impurity=impurity,
                                 featureSubsetStrategy=feature_subset, seed=seed,
                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
+    if weight_col:
+        rf.setWeightCol(weight_col)
     return rf.fit(_ml_input(train))
 
 
