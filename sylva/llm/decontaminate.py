@@ -3,14 +3,17 @@
 The random-walk embedding of Chakraborty, Goldenberg and Koucky copies the
 current byte of a text at every step and moves on or not by a random bit that
 depends on step and byte.  Texts a few edits apart fall back into step, so edit
-distance becomes Hamming distance, which sampled positions of the embedding
-find: each table compares ``SAMPLED`` positions, and there are as many tables
-as the target recall needs.  Matches are verified by their edit distance.
+distance becomes Hamming distance.  Sampled positions of the embedding find
+windows that are close in it: each table compares ``SAMPLED`` positions.
+
+Items are embedded from each of their anchors on, documents from one anchor in
+every stretch, short enough that each copy of an item holds one.  A longer
+item is therefore looked for several times.  Pairs that agree in enough of the
+embedding are verified by their edit distance.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,59 +22,86 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylva.llm.textblocks import LOWER, U64, Texts, blocks, column_texts, mix, split_words
+from sylva.llm.textblocks import IS_SPACE, LOWER, U64, Texts, blocks, column_texts, mix
 
-#: Words that a window and an item must share in a row for the window to be embedded.
-SEED_WORDS = 3
-SAMPLED = 4
+#: Positions of the embedding that a table compares; eight bytes make one key.
+SAMPLED = 8
 WALKS = 4
-#: Steps of a walk per byte of the item; a walk advances at every second step.
-STEPS = 1.6
-#: Share of embedded positions that agree at the largest admitted edit distance.
-AGREEMENT = 0.55
-TARGET_RECALL = 0.95
+#: Tables per walk.
+TABLES = 4
+#: Share of embedded positions that must agree before the edit distance is taken.  With a fifth of an item edited, its
+#: best window still reaches that; windows that merely share words rarely do.
+AGREEMENT = 0.75
+#: Least bytes of the items that are searched with the same windows.  A window starts in every quarter of that.
+SIZES = (16, 64)
+#: Windows that are embedded together.
+CHUNK = 1 << 15
 #: Bytes of benchmark text that are held against the corpus in one pass.
-PASS_BYTES = 1 << 22
+PASS_BYTES = 1 << 21
 
 
 class Items(NamedTuple):
-    """Benchmark items with their seeds and the sampled symbols of their embeddings."""
-
-    ids: list[int]
-    texts: list[bytes]
-    words: np.ndarray
-    seeds: np.ndarray
-    seed_item: np.ndarray
-    seed_word: np.ndarray
-    samples: np.ndarray
-
+    """Benchmark items of similar size: their windows' embeddings and sampled keys."""
+
+    steps: int
+    item: np.ndarray
+    offset: np.ndarray
+    codes: list[np.ndarray]
+    keys: list[np.ndarray]
+    owners: list[np.ndarray]
+    maybe: list[np.ndarray]
+
+
+def plain_text(texts: Texts) -> Texts:
+    """Lower-cased words joined by single spaces, each text closed by a zero byte."""
+    data, offsets = texts
+    space = IS_SPACE[data] | (data == 0)
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    after_space = np.ones(len(data), bool)
+    after_space[1:] = space[:-1]
+    after_space |= first[:-1]
+    kept = ~(space & after_space)
+    ends = np.concatenate([[0], np.cumsum(kept)])[offsets]
+    out = np.where(space, np.uint8(32), LOWER[data])[kept]
+    return Texts(np.insert(out, ends[1:], 0), ends + np.arange(len(ends)))
+
+
+def anchors(texts: Texts, steps: int) -> np.ndarray:
+    """Places where a window may start: words, and one in eight pairs of bytes, for texts without spaces.
+
+    A walk of ``steps`` must rarely reach the end of the text from there, or
+    windows would agree in being over.
+    """
+    data, offsets = texts
+    here = np.ones(len(data), bool)
+    here[1:] = data[:-1] <= 32
+    pair = data[:-1].astype(np.uint32) * np.uint32(40503) + data[1:] * np.uint32(30011)
+    here[:-1] |= (pair >> np.uint32(7)) % np.uint32(8) == 0
+    for k in range(1, 1 + steps * 5 // 8):
+        here[np.maximum(offsets[1:] - k, offsets[:-1])] = False
+    return np.flatnonzero(here & (data > 32))
+
+
+def embed(data: np.ndarray, start: np.ndarray, steps: int, walk: int) -> np.ndarray:
+    """Symbols of one random walk from each start on; a walk stays at the zero byte that ends its text."""
+    moves = np.random.default_rng(1000 + walk).integers(0, 2, (steps, 256))
+    moves[:, 0] = 0
+    out, at = np.empty((steps, len(start)), np.uint8), start.astype(np.int64)
+    for step in range(steps):
+        np.take(data, at, out=out[step])
+        at += moves[step].take(out[step])
+    return out
 
-def tables_needed(recall: float = TARGET_RECALL) -> int:
-    """Tables per walk so that all together reach the recall."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED) / WALKS)
 
+def sampled_keys(codes: np.ndarray, walk: int, table: int) -> np.ndarray:
+    """``SAMPLED`` positions of each embedding as one number."""
+    where = np.random.default_rng([walk, table]).choice(len(codes), SAMPLED, replace=False)
+    return np.ascontiguousarray(codes[where].T).view(U64)[:, 0]
 
-def embed(texts: list[bytes], sizes: np.ndarray, walk: int) -> np.ndarray:
-    """Sampled symbols of one random walk over each text.
 
-    ``sizes`` are the lengths of the items that the texts are held against; they
-    fix the number of steps and the sampled ones.  Returns an array of
-    texts by tables by samples.
-    """
-    rng = np.random.default_rng(1000 + walk)
-    where = (rng.random(tables_needed() * SAMPLED) * STEPS * sizes[:, None]).astype(np.int64)
-    steps = int(where.max(initial=0)) + 1
-    moves = rng.integers(0, 2, (steps, 256), dtype=np.int64)
-    lengths = np.array([len(t) for t in texts])
-    symbols = np.zeros((len(texts), int(lengths.max(initial=0)) + 1), np.uint8)
-    for row, text in enumerate(texts):
-        symbols[row, :len(text)] = np.frombuffer(text, np.uint8)
-    at, rows = np.zeros(len(texts), np.int64), np.arange(len(texts))
-    out = np.zeros((steps, len(texts)), np.uint8)
-    for step in range(steps):
-        out[step] = current = symbols[rows, at]
-        at = np.minimum(at + moves[step, current], lengths)
-    return out[where, rows[:, None]].reshape(len(texts), -1, SAMPLED)
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (mix(keys) >> U64(44)).astype(np.int64)
 
 
 def edit_distance_within(item: bytes, text: bytes) -> int:
@@ -98,95 +128,82 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-def _plain(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> bytes:
-    """Lower-cased words joined by single spaces."""
-    return b" ".join(data[a:b].tobytes() for a, b in zip(start.tolist(), end.tolist(), strict=True))
-
-
-def _seeds(hashes: np.ndarray) -> np.ndarray:
-    value = np.zeros(max(0, len(hashes) - SEED_WORDS + 1), U64)
-    for k in range(SEED_WORDS):
-        value = mix(value + hashes[k:k + len(value)] + U64(k))
-    return value
-
-
-def prepare_items(rows: list[tuple[int, str]]) -> Items:
-    """Items with at least ``SEED_WORDS`` words, ready to be sent to the tasks."""
-    ids, texts, counts, seeds, seed_item, seed_word = [], [], [], [], [], []
-    for item, text in rows:
-        block: Texts = column_texts(pa.array([text]))
-        words = split_words(block)
-        if len(words.start) < SEED_WORDS:
-            continue
-        found = _seeds(words.hash)
-        seeds.append(found)
-        seed_item.append(np.full(len(found), len(ids)))
-        seed_word.append(np.arange(len(found)))
-        ids.append(item)
-        counts.append(len(words.start))
-        texts.append(_plain(LOWER[block.data], words.start, words.end))
-    if not ids:
-        return Items([], [], *[np.zeros(0, np.int64)] * 5)
-    seed = np.concatenate(seeds)
-    order = np.argsort(seed, kind="stable")
-    sizes = np.array([len(t) for t in texts])
-    samples = np.stack([embed(texts, sizes, walk) for walk in range(WALKS)])
-    return Items(ids, texts, np.array(counts), seed[order], np.concatenate(seed_item)[order],
-                 np.concatenate(seed_word)[order], samples)
-
-
-def _windows(texts: Texts, items: Items):
-    """(text index, item, first word) of item-sized windows that share a seed, with the words."""
-    words = split_words(texts)
-    seeds = _seeds(words.hash)
-    low = np.searchsorted(items.seeds, seeds)
-    hit = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == seeds)
-    hit = hit[words.text[hit] == words.text[hit + SEED_WORDS - 1]]
-    low, high = low[hit], np.searchsorted(items.seeds, seeds[hit], "right")
-    many = high - low
-    entry = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    word = np.repeat(hit, many)
-    begin = np.searchsorted(words.text, words.text[word])
-    first = np.maximum(begin, word - items.seed_word[entry])
-    found = np.unique(np.stack([words.text[word], items.seed_item[entry], first], 1), axis=0) \
-        if len(word) else np.zeros((0, 3), np.int64)
-    return found, words
-
-
-def _search(items: Items, percent: int):
+def prepare_items(texts: list[bytes], least: int, below: float) -> Items | None:
+    """Windows of the items whose size lies in the range."""
+    chosen = [i for i, text in enumerate(texts) if least <= len(text) < below]
+    if not chosen:
+        return None
+    bounds = np.concatenate([[0], np.cumsum([len(texts[i]) + 1 for i in chosen])])
+    data = np.frombuffer(b"".join(texts[i] + b"\0" for i in chosen), np.uint8)
+    start = anchors(Texts(data, bounds), least)
+    owner = np.searchsorted(bounds, start, "right") - 1
+    codes = [embed(data, start, least, walk) for walk in range(WALKS)]
+    keys, owners, maybe = [], [], []
+    for walk in range(WALKS):
+        for table in range(TABLES):
+            key = sampled_keys(codes[walk], walk, table)
+            order = np.argsort(key, kind="stable")
+            keys.append(key[order])
+            owners.append(order)
+            maybe.append(np.zeros(1 << 20, bool))
+            maybe[-1][_slot(key)] = True
+    return Items(least, np.array(chosen)[owner], start - bounds[owner], [np.ascontiguousarray(c.T) for c in codes],
+                 keys, owners, maybe)
+
+
+def close_windows(texts: Texts, items: Items) -> np.ndarray:
+    """(text index, item, place where the item would begin) of windows close to one of an item's."""
+    data, offsets = texts
+    start = anchors(texts, items.steps)
+    stretch = start // (items.steps // 4)
+    start = start[np.flatnonzero(np.diff(stretch, prepend=-1))]
+    found = [np.zeros((0, 3), np.int64)]
+    for k in range(0, len(start), CHUNK):
+        part = start[k:k + CHUNK]
+        for walk in range(WALKS):
+            codes = embed(data, part, items.steps, walk)
+            pairs = []
+            for table in range(TABLES):
+                at = walk * TABLES + table
+                key = sampled_keys(codes, walk, table)
+                hit = np.flatnonzero(items.maybe[at][_slot(key)])
+                low, high = (np.searchsorted(items.keys[at], key[hit], side) for side in ("left", "right"))
+                many = high - low
+                entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+                pairs.append(np.repeat(hit, many) * len(items.item) + items.owners[at][entry])
+            window, own = np.divmod(np.unique(np.concatenate(pairs)), len(items.item))
+            near = (codes.T[window] == items.codes[walk][own]).mean(1) >= AGREEMENT if len(own) else np.zeros(0, bool)
+            window, own = part[window[near]], own[near]
+            found.append(np.stack([np.searchsorted(offsets, window, "right") - 1, items.item[own],
+                                   window - items.offset[own]], 1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def _search(ids: list[int | None], texts: list[bytes], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = [prepare_items(texts, least, below) for least, below in zip(SIZES, (*SIZES[1:], float("inf")))]
         for batch in batches:
-            ids, found = batch.column("id"), {}
-            for begin, texts in blocks(column_texts(batch.column("text"))):
-                windows, words = _windows(texts, items)
-                lowered = LOWER[texts.data]
-                last = np.searchsorted(words.text, windows[:, 0], "right")
-                for k in range(0, len(windows), 2000):
-                    part, ends = windows[k:k + 2000], last[k:k + 2000]
-                    item = part[:, 1]
-                    stop = np.minimum(part[:, 2] + items.words[item], ends)
-                    sizes = np.array([len(items.texts[i]) for i in item])
-                    plain = [_plain(lowered, words.start[a:b], words.end[a:b])
-                             for a, b in zip(part[:, 2], stop, strict=True)]
-                    close = np.zeros(len(part), bool)
-                    for walk in range(WALKS):
-                        close |= (embed(plain, sizes, walk) == items.samples[walk][item]).all(2).any(1)
-                    for row in np.flatnonzero(close).tolist():
-                        text, i, first = part[row].tolist()
-                        pair, limit = (begin + text, i), len(items.texts[i]) * (100 - percent) // 100
-                        if found.get(pair, limit + 1) == 0:
+            found: dict[tuple[int, int], int] = {}
+            for begin, block in blocks(column_texts(batch.column("text"))):
+                block = plain_text(block)
+                for items in filter(None, groups):
+                    last = (-1, -1, 0)
+                    for text, i, place in close_windows(block, items).tolist():
+                        pair, limit = (begin + text, i), len(texts[i]) * (100 - percent) // 100
+                        # Places closer than the admitted edits belong to the part that was looked at last.
+                        if found.get(pair) == 0 or (last[:2] == (text, i) and place - last[2] <= limit // 2):
                             continue
-                        spare = 2 + int(items.words[i]) // 5
-                        a = max(int(np.searchsorted(words.text, text)), first - spare)
-                        b = min(int(ends[row]), first + int(items.words[i]) + spare)
-                        distance = edit_distance_within(items.texts[i], _plain(lowered, words.start[a:b], words.end[a:b]))
+                        last = (text, i, place)
+                        a = max(int(block.offsets[text]), place - limit - 1)
+                        b = min(int(block.offsets[text + 1]) - 1, place + len(texts[i]) + 2 * limit + 1)
+                        distance = edit_distance_within(texts[i], block.data[a:b].tobytes())
                         if distance <= limit:
                             found[pair] = min(distance, found.get(pair, distance))
             rows = np.array([pair[0] for pair in found], np.int64)
             yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(rows)), pa.array([items.ids[i] for _, i in found], pa.int64()),
+                batch.column("id").take(pa.array(rows)), pa.array([ids[i] for _, i in found], pa.int64()),
                 pa.array(list(found.values()), pa.int64()),
-                pa.array([len(items.texts[i]) for _, i in found], pa.int64())], ["id", "item_id", "distance", "length"])
+                pa.array([len(texts[i]) for _, i in found], pa.int64())], ["id", "item_id", "distance", "length"])
     return run
 
 
@@ -196,8 +213,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Returns ``id, item_id, distance, length`` per document and item, with edits
     and length in bytes of the lower-cased words joined by single spaces.
-    Items of fewer than three words, null and empty texts match nothing.  Item
-    ids may be null or repeat.  The benchmark is the query set: it is held
+    Items of fewer than 16 bytes, null and empty texts match nothing.  Item ids
+    may be null or repeat; repeated documents each have their matches.  The benchmark is the query set: it is held
     against all documents in passes of ``PASS_BYTES`` of its text.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -207,8 +224,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     found = None
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).distinct().collect()
-        prepared = prepare_items([tuple(r) for r in rows])
-        part = docs.limit(0) if not prepared.ids else docs
-        part = part.mapInArrow(_search(prepared, percent), "id long, item_id long, distance long, length long")
+        plain = plain_text(column_texts(pa.array([r.text for r in rows], pa.string())))
+        texts = [plain.data[a:b - 1].tobytes().strip() for a, b in zip(plain.offsets, plain.offsets[1:])]
+        part = docs.mapInArrow(_search([r.item_id for r in rows], texts, percent), "id long, item_id long, distance long, length long")
         found = part if found is None else found.union(part)
     return found

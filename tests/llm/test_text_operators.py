@@ -212,6 +212,31 @@ def test_host_rules_need_no_path(spark):
     assert {r.url: r.verdict for r in judge_urls(pages, rules).collect()} == urls
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.18, "every third word"])
+def test_densely_edited_items_are_found(spark, share):
+    """Made-up items of thirty words with edits at random or one letter in every third word; very long texts too."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnoprstuvwy"
+    common = ["".join(rng.choice(letters) for _ in range(rng.randrange(2, 9))) for _ in range(300)]
+    words = lambda n: [rng.choice(common) for _ in range(n)]
+    items = [(k, " ".join(words(30))) for k in range(100)]
+
+    def edited(text: str) -> str:
+        if share == "every third word":
+            return " ".join(w if k % 3 else w[:-1] + rng.choice(letters) for k, w in enumerate(text.split(" ")))
+        places = set(rng.sample(range(len(text)), int(share * len(text))))
+        return "".join(rng.choice(("", rng.choice(letters), rng.choice(letters) + c)) if k in places else c
+                       for k, c in enumerate(text))
+
+    docs = [(k, "\n ".join([*words(40_000 if k == 7 else 60), edited(text).upper() if k % 2 else edited(text), *words(20)]))
+            for k, text in items]
+    docs += [(k, " ".join(words(150))) for k in range(100, 300)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.id, r.item_id) for r in benchmark_matches(
+        spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 90
+
+
 def test_leaks_without_an_id_are_dropped(spark, scratch_dir):
     item = "which of these four rivers is the longest one in the north"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
