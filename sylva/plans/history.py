@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from sylva.functions.layout import FEATURE_COLUMNS, MEASURES, feature_array
 from sylva.operators.mending import mend_measures
+from sylva.operators.samples import one_per_plot
 from sylva.plans.arrivals import ARRIVALS_CTES
 from sylva.plans.common import store
 from sylva.plans.sqltext import FEATURE_LIST
 from sylva.plans.upkeep import usable_arrivals
-from sylva.session import read_spread_table
+from sylva.session import read_table
 
 #: Elevation of plots where none was measured.
 NO_ELEVATION = -9999
@@ -19,8 +20,8 @@ NO_ELEVATION = -9999
 
 def mend_plots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plot with its missing terrain measures replaced by typical ones of its site; stored."""
-    plots = read_spread_table(spark, data_dir, "plots").select(
-        "plot_id", "site_id", "cover_type", *FEATURE_COLUMNS).dropDuplicates(["plot_id"])
+    table = read_table(spark, data_dir, "plots")
+    plots = one_per_plot(table.select("plot_id", "site_id", "cover_type", *FEATURE_COLUMNS), table)
     known = F.when(F.col("elevation") != NO_ELEVATION, F.col("elevation"))
     mended = mend_measures(store(plots.withColumn("elevation", known), "plots_once"), MEASURES, "site_id", store)
     return store(mended.select(
@@ -35,7 +36,8 @@ def survey_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     plots as they were at t; ``known_at <= t`` leaves out what came in later.
     """
     whole = F.forall("features", lambda x: x.isNotNull())
-    recorded = read_spread_table(spark, data_dir, "plots").dropDuplicates(["plot_id"]).select(
+    table = read_table(spark, data_dir, "plots")
+    recorded = one_per_plot(table, table).select(
         F.col("plot_id").alias("id"), F.lit(None).cast("bigint").alias("event_id"), F.col("cover_type").alias("label"),
         feature_array().alias("features"), "surveyed_at", F.col("loaded_at").alias("known_at")).where(whole)
     arrived = usable_arrivals(spark, data_dir).withColumnRenamed("arrived_at", "known_at")

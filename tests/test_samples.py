@@ -5,8 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sylva import session
+from sylva.functions.layout import FEATURE_COLUMNS
 from sylva.operators import ranking
 from sylva.operators.metrics import accuracy
+from sylva.operators.samples import clean_plots
 from sylva.operators.scaling import equal_width_bins, fit_ranges, minmax_scale
 from sylva.operators.splits import ordered_split, random_split
 from sylva.plans import samples as plans
@@ -86,3 +89,14 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
 def test_shares_sum_to_one(spark, sf001):
     total = plans.class_counts(spark, sf001).agg(F.sum("share")).collect()[0][0]
     assert abs(total - 1) < 1e-12
+
+
+def test_tasks_of_the_samples_grow_with_the_plots(spark, monkeypatch):
+    """No task holds all plots: 600 of them at 50 a task are 12 tasks, and copies still collapse."""
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    flags = [F.lit(1).alias(c) for c in FEATURE_COLUMNS]
+    plots = spark.range(600).select((F.col("id") % 500).alias("plot_id"), F.lit(3).alias("cover_type"), *flags,
+                                    F.lit(7).alias("site_id"), F.lit(None).cast("timestamp").alias("surveyed_at"))
+    cleaned = clean_plots(plots)
+    assert cleaned.rdd.getNumPartitions() == 12
+    assert sorted(r.id for r in cleaned.select("id").collect()) == list(range(500))
