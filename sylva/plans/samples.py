@@ -182,7 +182,7 @@ def select_features(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
     Bayes input, so every attribute is discrete; the k strongest are
     marked selected.  Constant attributes score 0.
     """
-    s = _plain(spark, data_dir)
+    s = store(_plain(spark, data_dir), "samples")  # read for the ranges and for the counts
     binned = _bins(s, fit_ranges(s))
     return select_top(chi_squared(binned), k).select(
         "feature", "chi2", "dof", "cramers_v", "rank", "selected")

@@ -100,3 +100,8 @@ def test_tasks_of_the_samples_grow_with_the_plots(spark, monkeypatch):
     cleaned = clean_plots(plots)
     assert cleaned.rdd.getNumPartitions() == 12
     assert sorted(r.id for r in cleaned.select("id").collect()) == list(range(500))
+
+
+def test_selection_reads_samples_that_were_built_once(spark, sf0001):
+    files = plans.select_features(spark, sf0001).inputFiles()
+    assert files and not any("plots.parquet" in f for f in files)
