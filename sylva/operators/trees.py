@@ -24,13 +24,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.session import checkpoint_dir, work_dir
+from sylva.session import checkpoint_dir, task_count, work_dir
 
 def _ml_input(samples: DataFrame, features: str = "features") -> DataFrame:
     return samples.select("*", array_to_vector(F.col(features)).alias("_vec"),
                           F.col("label").cast("double").alias("_label"))
 
 
+def _dealt(train: DataFrame) -> DataFrame:
+    """Training rows in tasks of bounded size: a fit keeps each task's rows in memory as one block.
+
+    Rows of a small table, which need no more tasks than there are cores, stay where they are.
+    """
+    tasks = task_count(train)
+    return train.repartition(tasks, "id") if tasks > train.sparkSession.sparkContext.defaultParallelism else train
+
+
 def tree_fit(train: DataFrame, max_depth: int = 15, max_bins: int = 32, impurity: str = "gini",
              seed: int = 0) -> DecisionTreeClassificationModel:
     """One binary classification tree on (label, features)."""
@@ -38,7 +47,7 @@ def tree_fit(train: DataFrame, max_depth: int = 15, max_bins: int = 32, impurity
     dt = DecisionTreeClassifier(featuresCol="_vec", labelCol="_label", maxDepth=max_depth,
                                 maxBins=max_bins, impurity=impurity, seed=seed,
                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
-    return dt.fit(_ml_input(train))
+    return dt.fit(_ml_input(_dealt(train)))
 
 
 def forest_fit(train: DataFrame, num_trees: int = 20, max_depth: int = 18, max_bins: int = 32,
@@ -55,7 +64,7 @@ def forest_fit(train: DataFrame, num_trees: int = 20, max_depth: int = 18, max_b
                                 cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
     if weight_col:
         rf.setWeightCol(weight_col)
-    return rf.fit(_ml_input(train))
+    return rf.fit(_ml_input(_dealt(train)))
 
 
 def save_model(model, path: str, labels: list[int] | None = None) -> None:

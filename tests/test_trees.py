@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from sylva import session
 from sylva.operators import trees
 from sylva.plans.common import samples, split_samples
 
@@ -95,3 +96,14 @@ def test_one_split_golden(spark, scratch_dir):
     assert root.threshold == 5.0 and abs(root.impurity - 0.5) < 1e-12
     q = spark.createDataFrame([(9, 1, [5.0]), (10, 7, [5.1])], "id BIGINT, label INT, features ARRAY<DOUBLE>")
     assert [r.prediction for r in trees.tree_predict(model, q).orderBy("id").collect()] == [1, 7]
+
+
+def test_tasks_of_a_fit_grow_with_the_training_rows(spark, monkeypatch):
+    """Each task's rows are kept as one block, so 900 rows at 100 a task are fitted in 9 tasks."""
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    df = spark.range(900).coalesce(1).selectExpr("id", "CAST(1 + id % 2 AS int) AS label", "array(CAST(id % 2 AS double)) AS features")
+    seen = []
+    monkeypatch.setattr(trees, "_ml_input", lambda rows, whole=trees._ml_input: seen.append(rows.rdd.getNumPartitions()) or whole(rows))
+    trees.tree_fit(df, 2)
+    trees.forest_fit(df, 2, 2)
+    assert seen == [9, 9]
