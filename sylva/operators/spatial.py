@@ -4,19 +4,22 @@ Cells are built level by level as DataFrame steps: at level L each cell is
 split on the first feature f, trying L mod d and then the following ones,
 whose lower median m within the cell is below the cell's maximum; rows with
 x_f <= m go to cell 2c, the rest to 2c + 1.  A cell where no feature
-qualifies keeps its id and stops splitting.  Each level reads the rows once
-(medians come from partially aggregated value counts) and its result is
-checkpointed, so the lineage stays short.
+qualifies keeps its id and stops splitting.  Medians come from partially
+aggregated value counts.  The few splits of a level are kept, and the rows are
+stored once, after the last level.
 
 The pruned search is exact: for each query, the far-corner distance of any
 cell holding at least k rows bounds the true k-th distance from above, and
 a cell's box distance is a lower bound for every row in it (both also in
 floating point, because rounding is monotonic), so skipping cells whose box
 distance exceeds that radius never loses a neighbour, ties included.
+Where the given cells are large, finer ones give each query a radius near
+the true one, and few cells are then searched.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -27,15 +30,17 @@ from pyspark.sql import functions as F
 
 from sylva.functions.hashing import unit_draw
 from sylva.functions.layout import N_FEATURES
-from sylva.operators.neighbors import TRAIN_BLOCK, knn_join
+from sylva.operators.neighbors import QUERY_BLOCK, TRAIN_BLOCK, prepare_sides, tiled_pairs, knn_join
 from sylva.operators.ranking import kth_smallest, top_k_per_group
-from sylva.session import materialize
+from sylva.session import materialize, store
 
 # The split kernel runs in Python workers: ship it by value so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Levels of cells learned from one sample, and rows of a cell that the sample holds.
 SAMPLE_LEVELS, SAMPLE_ROWS = 10, 1 << 15
+#: Training rows of a cell that is small enough to bound a query's radius well.
+SEARCH_ROWS = 1 << 11
 
 
 def lower_median(rows: DataFrame, value: Column, by: list[str] | None = None) -> DataFrame:
@@ -98,15 +103,16 @@ def assign_cells(rows: DataFrame, depth: int = 5, by: list[str] | None = None,
     for level in range(depth):
         choice = materialize(_split_choice(cur.where(~F.col("_final")), by, level, n_features, features))
         x = F.get(F.col(features), F.col("_f"))
-        cur = (cur.join(choice, keys, "left")
+        cur = (cur.join(choice if by else F.broadcast(choice), keys, "left")
                .withColumn("_final", F.col("_final") | F.col("_f").isNull())
                .withColumn("cell_id", F.when(
                    F.col("_f").isNotNull(),
                    F.col("cell_id") * 2 + F.when(x > F.col("_m"), 1).otherwise(0)
                ).otherwise(F.col("cell_id")).cast("bigint"))
                .drop("_f", "_m"))
-        cur = materialize(cur)
-    return cur.drop("_final")
+        if by:  # splits of many groups may be too large to broadcast at each level
+            cur = materialize(cur)
+    return cur.drop("_final") if by else store(cur.drop("_final"), "cell_rows")
 
 
 def _sample_splits(level: int, levels: int, n_features: int):
@@ -151,8 +157,8 @@ def approximate_cells(rows: DataFrame, depth: int, features: str = "features", n
             if(coalesce(get(_f, at.node), -1) < 0, at, named_struct(
                 'node', 2 * at.node + if(get({features}, get(_f, at.node)) > get(_m, at.node), 1, 0),
                 'cell', 2 * at.cell + if(get({features}, get(_f, at.node)) > get(_m, at.node), 1, 0)))).cell"""
-        cur = materialize(cur.join(splits, "cell_id", "left").withColumn("cell_id", F.expr(walk)).drop("_f", "_m"))
-    return cur
+        cur = cur.join(F.broadcast(splits), "cell_id", "left").withColumn("cell_id", F.expr(walk)).drop("_f", "_m")
+    return store(cur, "sampled_cells")
 
 
 def cell_boxes(assigned: DataFrame, by: list[str] | None = None, features: str = "features",
@@ -167,11 +173,12 @@ def cell_boxes(assigned: DataFrame, by: list[str] | None = None, features: str =
     )
 
 
-def box_distance2(x: Column, lo, hi, n_features: int = N_FEATURES) -> Column:
+def box_distance2(x: Column, lo, hi, n_features: int = N_FEATURES, x_hi: Column | None = None) -> Column:
     """sum_j max(lo_j - x_j, x_j - hi_j, 0)^2, summed in feature order.
 
     ``lo`` and ``hi`` are array columns, or lists of numbers for a box known
-    on the driver.
+    on the driver.  With ``x_hi``, the distance is that of the box from ``x`` to
+    ``x_hi``, which no point of it undercuts.
     """
     def bound(b, j: int) -> Column:
         return F.lit(float(b[j])) if isinstance(b, (list, tuple)) else b.getItem(j)
@@ -179,7 +186,8 @@ def box_distance2(x: Column, lo, hi, n_features: int = N_FEATURES) -> Column:
     total = F.lit(0.0)
     for j in range(n_features):
         xj = x.getItem(j)
-        g = F.greatest(bound(lo, j) - xj, xj - bound(hi, j), F.lit(0.0))
+        top = xj if x_hi is None else x_hi.getItem(j)
+        g = F.greatest(bound(lo, j) - top, xj - bound(hi, j), F.lit(0.0))
         total = total + g * g
     return total
 
@@ -200,15 +208,15 @@ def far_distance2(x: Column, lo: Column, hi: Column, n_features: int = N_FEATURE
 
 def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None = None,
                    query_id: str = "id", features: str = "features",
-                   n_features: int = N_FEATURES) -> DataFrame:
-    """by..., query_id, cell_id, n, distance2 and distance for each (query, cell)."""
-    by = list(by or [])
-    q = queries.select(*by, F.col(query_id).alias("query_id"), F.col(features).alias("_x"))
+                   n_features: int = N_FEATURES, keep: list[str] | None = None) -> DataFrame:
+    """by..., query_id, cell_id, n, distance2 and distance for each (query, cell), and the query's columns ``keep``."""
+    by, keep = list(by or []), list(keep or [])
+    q = queries.select(*by, *keep, F.col(query_id).alias("query_id"), F.col(features).alias("_x"))
     if by:
         pairs = q.join(cells, by)
         d2 = box_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
         far = far_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
-        return pairs.select(*by, "query_id", "cell_id", "n", d2.alias("distance2"),
+        return pairs.select(*by, *keep, "query_id", "cell_id", "n", d2.alias("distance2"),
                             F.sqrt(d2).alias("distance"), far.alias("far2"))
     # Without groups there is one cell table of at most 2^depth rows: each
     # query expands to the cell ids and meets the broadcast cells on cell_id.
@@ -220,10 +228,43 @@ def cell_distances(queries: DataFrame, cells: DataFrame, by: list[str] | None =
     pairs = q.withColumn("cell_id", F.explode(ids_col)).join(F.broadcast(cells), "cell_id")
     d2 = box_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
     far = far_distance2(F.col("_x"), F.col("lo"), F.col("hi"), n_features)
-    return pairs.select("query_id", "cell_id", "n", d2.alias("distance2"),
+    return pairs.select(*keep, "query_id", "cell_id", "n", d2.alias("distance2"),
                         F.sqrt(d2).alias("distance"), far.alias("far2"))
 
 
+def _search_finer_cells(queries: DataFrame, train: DataFrame, k: int, depth: int, n_features: int) -> DataFrame:
+    """``_qid, _tid, _d2`` (and ``_label``) of rows that include the k nearest of each query.
+
+    Queries and training rows are dealt to 2^depth cells.  The k-th nearest row of a
+    query's own cell bounds its radius; of the other cells, only those whose box is
+    within it are searched.  Cells that no query of a cell can reach are left out first,
+    so a query is compared with the boxes around its cell only.
+    """
+    carried = [c for c in train.columns if c == "_label"]
+    rows = queries.select(F.col("_qid").alias("id"), F.col("_qvec").alias("features"), F.lit(False).alias("learns"),
+                          *[F.lit(None).cast("int").alias(c) for c in carried]).unionByName(
+        train.select(F.col("_tid").alias("id"), F.col("_tvec").alias("features"), F.lit(True).alias("learns"), *carried))
+    rows = approximate_cells(rows, depth, n_features=n_features)
+    q = rows.where("NOT learns").select("cell_id", F.col("id").alias("_qid"), F.col("features").alias("_qvec"))
+    t = rows.where("learns").select("cell_id", F.col("id").alias("_tid"), F.col("features").alias("_tvec"), *carried)
+    near = store(tiled_pairs(q, t, k, ["cell_id"], QUERY_BLOCK, TRAIN_BLOCK), "own_cell_neighbours")
+
+    kth = F.get(F.array_sort(F.collect_list("_d2")), k - 1)
+    radius = near.groupBy("_qid").agg(kth.alias("_r2"))
+    reach = store(q.join(radius, "_qid", "left").withColumn("_r2", F.coalesce("_r2", F.lit(math.inf))), "query_reach")
+    corners = [F.array(*[end(F.col("_qvec").getItem(j)) for j in range(n_features)]) for end in (F.min, F.max)]
+    groups = reach.groupBy("cell_id").agg(corners[0].alias("_from"), corners[1].alias("_to"), F.max("_r2").alias("_most"))
+    boxes = store(cell_boxes(t, features="_tvec", n_features=n_features).select(
+        F.col("cell_id").alias("_other"), "lo", "hi"), "finer_cells")
+    around = groups.join(F.broadcast(boxes), (F.col("_other") != F.col("cell_id")) & (
+        box_distance2(F.col("_from"), F.col("lo"), F.col("hi"), n_features, F.col("_to")) <= F.col("_most")))
+    others = reach.join(around.select("cell_id", "_other", "lo", "hi"), "cell_id").where(
+        box_distance2(F.col("_qvec"), F.col("lo"), F.col("hi"), n_features) <= F.col("_r2")).select(
+        F.col("_other").alias("cell_id"), "_qid", "_qvec")
+    far = tiled_pairs(store(others, "queries_of_other_cells"), t, k, ["cell_id"], QUERY_BLOCK, TRAIN_BLOCK)
+    return near.unionByName(far).drop("cell_id")
+
+
 def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k: int = 6,
                     by: list[str] | None = None, query_id: str = "id", train_id: str = "id",
                     features: str = "features", n_features: int = N_FEATURES,
@@ -238,10 +279,21 @@ def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k
     cells are packed into blocks of about ``block_rows`` training rows, and
     a query is sent to the blocks that hold a cell it needs: where boxes are
     wide and nothing can be skipped, the work is that of the plain scan.
+    Without groups, cells of more than ``SEARCH_ROWS`` rows on average are too
+    large to bound a query well; the search then divides the rows further.
     Returns by..., query_id, neighbor_id, distance, rank, the exact squared
     distance and, given ``label``, neighbor_label.
     """
-    by = list(by or [])
+    by, carried = list(by or []), ["neighbor_label"] if label else []
+    order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id", *carried)
+    n_rows, n_cells = (0, 0) if by else cells.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    if n_rows > n_cells * SEARCH_ROWS:
+        depth = math.ceil(math.log2(n_rows / SEARCH_ROWS))
+        found = _search_finer_cells(*prepare_sides(queries, assigned, query_id, train_id, features, [], label), k, depth, n_features)
+        named = found.withColumnsRenamed({"_qid": "query_id", "_tid": "neighbor_id", "_d2": "distance2", "_label": "neighbor_label"})
+        return (named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "neighbor_id", F.sqrt("distance2").alias("distance"), F.col("rank").cast("int"),
+                        "distance2", *carried))
     before = Window.partitionBy(*by).orderBy("cell_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = cells.select(*by, "cell_id", F.floor(
         F.coalesce(F.sum("n").over(before), F.lit(0)) / block_rows).alias("_block"))
@@ -258,21 +310,19 @@ def knn_join_pruned(queries: DataFrame, assigned: DataFrame, cells: DataFrame, k
                      *[F.col(c).alias("label") for c in [label] if c]))
     per_block = knn_join(q.join(needed, by + ["query_id"]), train, k, keys=by + ["_block"],
                          query_id="query_id", label="label" if label else None)
-    carried = ["neighbor_label"] if label else []
-    order = Window.partitionBy(*by, "query_id").orderBy("distance2", "neighbor_id", *carried)
     return (per_block.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(*by, "query_id", "neighbor_id", "distance", F.col("rank").cast("int"), "distance2", *carried))
 
 
-def scanned_share(distances: DataFrame, radius: DataFrame, queries: DataFrame, n_rows: int) -> DataFrame:
+def scanned_share(distances: DataFrame, queries: DataFrame, n_rows: int) -> DataFrame:
     """How many cells and rows each query scans: query_id, cells_scanned, rows_scanned, share.
 
-    ``distances`` are those of ``cell_distances``, ``radius`` has ``query_id, _r2``, the
-    squared distance within which cells are scanned; a query without one scans all.
+    ``distances`` are those of ``cell_distances`` with ``_r2``, the query's squared distance
+    within which cells are scanned; a query without one scans all.  The rows of a query lie
+    together, so they are summed before any shuffle.
     ``n_rows`` is the number of rows in all cells; without any the share is null.
     """
-    scanned = distances.join(radius, "query_id", "left").where(
-        F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
+    scanned = distances.where(F.col("_r2").isNull() | (F.col("distance2") <= F.col("_r2")))
     sums = scanned.groupBy("query_id").agg(F.count(F.lit(1)).alias("cells"), F.sum("n").alias("rows"))
     return queries.join(sums, "query_id", "left").select(
         "query_id", F.coalesce("cells", F.lit(0)).cast("int").alias("cells_scanned"),

@@ -78,6 +78,21 @@ def test_pruned_equals_brute_force_where_cells_are_skipped(spark):
     assert kept < 0.5 * dists.count()
 
 
+def test_search_of_large_cells_equals_brute_force_and_stores_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "SEARCH_ROWS", 40)
+    stored, write = {}, spatial.store
+    monkeypatch.setattr(spatial, "store", lambda df, name: stored.setdefault(name, write(df, name)))
+    rng = np.random.default_rng(5)
+    pts = np.concatenate([np.round(rng.random((900, 3)), 2), np.full((60, 3), 0.25), rng.normal(0, 9, (40, 3))])
+    rows = [(i, int(i % 7) + 1, pts[j].tolist()) for i, j in enumerate(rng.permutation(1000))]
+    train, queries = rows[:700], rows[700:]
+    got, _, _ = _pruned(spark, train, queries, 6, 2, 3)
+    brute = neighbors.knn_join(_samples(spark, queries), _samples(spark, train), 6)
+    cols = ["query_id", "neighbor_id", "rank", "distance2"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, brute.select(cols).collect()))
+    assert stored["queries_of_other_cells"].count() < 8 * len(queries)  # of 32 cells
+
+
 def test_pruned_job_sql(spark, sf0001):
     con = duck(sf0001)
     assert_same(plans.knn_join_pruned(spark, sf0001), con, plans.KNN_JOIN_PRUNED_SQL)
