@@ -6,8 +6,8 @@ derived labeled / LIBSVM / indexed text formats), prepares feature vectors
 trains and applies naive Bayes, decision-tree and random-forest models, runs
 exact distributed k-nearest-neighbour joins (brute force and pruned through
 spatial cells), and reports holdout accuracy.  Every step is a DataFrame
-transformation planned by Catalyst; Python runs inside tasks only in the
-vectorised kNN tile kernel.
+transformation planned by Catalyst; Python runs inside tasks only in
+vectorised kernels, such as the kNN tiles and the votes of cut forests.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

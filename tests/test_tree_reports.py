@@ -97,3 +97,12 @@ def test_cover_map(spark, sf001, split):
         assert r.prediction is None or seen.setdefault(tuple(p.x), r.prediction) == r.prediction
     test = split[1].collect()
     assert sum(rows[r.id].prediction == r.label for r in test) / len(test) > majority(test)
+
+
+def test_cut_forest_predicts_as_one_fitted_less_deep(spark, split):
+    train, test = split
+    forest = operators.forest_fit(train, 5, 9)
+    rows = operators.forest_predict_by_depth(forest, operators.nodes_table(forest), test, [3, 6, 9]).collect()
+    for k, depth in enumerate((3, 6, 9)):
+        plain = operators.forest_predict(operators.forest_fit(train, 5, depth), test).collect()
+        assert {(r.id, r.label, r.predictions[k]) for r in rows} == {tuple(r) for r in plain}

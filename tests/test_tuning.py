@@ -50,6 +50,18 @@ def test_best_settings_are_refitted_and_stored(spark, sf0001, split):
     assert right / test.count() == best.test_accuracy
 
 
+def test_one_forest_per_fold_serves_all_depths(spark, sf0001, monkeypatch):
+    depths = []
+
+    def fit(*args, whole=trees.forest_fit, **kwargs):
+        depths.append(args[2])
+        return whole(*args, **kwargs)
+
+    monkeypatch.setattr(trees, "forest_fit", fit)
+    best = tuning.tune_forest_job(spark, sf0001).where("chosen").first()
+    assert depths == [18] * 6 + [best.max_depth]
+
+
 def test_classes_weigh_the_same(spark):
     rows = spark.createDataFrame([(1,)] * 6 + [(4,)] * 2 + [(7,)], "label INT")
     counts, weight = class_weights(rows)
